@@ -14,7 +14,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dabbalake.plans import cleaning, reports
+from dabbalake.plans import (
+    cleaning,
+    customers,
+    distribution,
+    kpis,
+    payments,
+    reports,
+    restaurants,
+    riders,
+    trends,
+)
 from dabbalake.session import new_work_dir
 from dabbalake.sources.lake import read_parquet, read_raw, write_parquet, zone_path
 
@@ -97,3 +107,139 @@ def top10_riders(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_growth(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_growth(processed(spark, root, "orders"))
+
+
+# --------------------------------------------------------------------------
+# Curated KPI tables.
+
+
+def _curated(spark: SparkSession, root: str, name: str, out: str | None) -> DataFrame:
+    orders = processed(spark, root, "orders")
+    if name == "top_restaurants":
+        df = kpis.top_restaurants(orders, processed(spark, root, "restaurants"))
+    elif name == "rider_performance":
+        df = kpis.rider_performance(orders, processed(spark, root, "riders"))
+    else:
+        df = getattr(kpis, name)(orders)
+    path = zone_path(_out(spark, out, name), "curated", kpis.CURATED_NAMES[name])
+    write_parquet(df, path)
+    return kpis.sort_curated(name, read_parquet(spark, path))
+
+
+def daily_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Builds and stores the curated daily_revenue table."""
+    return _curated(spark, root, "daily_revenue", out)
+
+
+def top_restaurants(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Builds and stores the curated top_restaurants table."""
+    return _curated(spark, root, "top_restaurants", out)
+
+
+def rider_performance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Builds and stores the curated rider_performance table."""
+    return _curated(spark, root, "rider_performance", out)
+
+
+def cancellation_analysis(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Builds and stores the curated cancellation table."""
+    return _curated(spark, root, "cancellation_analysis", out)
+
+
+def payment_analysis(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Builds and stores the curated payment_analysis table."""
+    return _curated(spark, root, "payment_analysis", out)
+
+
+# --------------------------------------------------------------------------
+# Trends, restaurants, riders, customers, distributions and payments.
+
+
+def city_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return trends.city_monthly_revenue(processed(spark, root, "orders"))
+
+
+def daily_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
+    return trends.daily_revenue_growth(processed(spark, root, "orders"))
+
+
+def hourly_demand(spark: SparkSession, root: str) -> DataFrame:
+    return trends.hourly_demand(processed(spark, root, "orders"))
+
+
+def top_items_per_city(spark: SparkSession, root: str) -> DataFrame:
+    return trends.top_items_per_city(processed(spark, root, "orders"))
+
+
+def status_mix_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return trends.status_mix_by_city(processed(spark, root, "orders"))
+
+
+def restaurant_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return restaurants.restaurant_daily_kpis(processed(spark, root, "orders"))
+
+
+def cuisine_revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return restaurants.cuisine_revenue_by_city(processed(spark, root, "orders"), processed(spark, root, "restaurants"))
+
+
+def restaurant_rank_in_city(spark: SparkSession, root: str) -> DataFrame:
+    return restaurants.restaurant_rank_in_city(processed(spark, root, "orders"), processed(spark, root, "restaurants"))
+
+
+def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return restaurants.rating_distribution(processed(spark, root, "orders"))
+
+
+def inactive_restaurant_orders(spark: SparkSession, root: str) -> DataFrame:
+    return restaurants.inactive_restaurant_orders(
+        processed(spark, root, "orders"), processed(spark, root, "restaurants")
+    )
+
+
+def rider_daily_load(spark: SparkSession, root: str) -> DataFrame:
+    return riders.rider_daily_load(processed(spark, root, "orders"))
+
+
+def customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_summary(processed(spark, root, "orders"), processed(spark, root, "customers"))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_cohort_retention(processed(spark, root, "orders"))
+
+
+def new_vs_returning_customers(spark: SparkSession, root: str) -> DataFrame:
+    return customers.new_vs_returning_customers(processed(spark, root, "orders"))
+
+
+def delivery_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return distribution.delivery_time_percentiles(processed(spark, root, "orders"))
+
+
+def approx_delivery_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return distribution.approx_delivery_time_percentiles(processed(spark, root, "orders"))
+
+
+def approx_unique_customers(spark: SparkSession, root: str) -> DataFrame:
+    return distribution.approx_unique_customers(processed(spark, root, "orders"))
+
+
+def stratified_order_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    return distribution.stratified_order_sample(processed(spark, root, "orders"), fraction, seed)
+
+
+def derive_payments(spark: SparkSession, root: str) -> DataFrame:
+    return payments.derive_payments(processed(spark, root, "orders"))
+
+
+def price_check(spark: SparkSession, root: str) -> DataFrame:
+    return payments.price_check(processed(spark, root, "orders"))
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return payments.payment_reconciliation(processed(spark, root, "orders"), processed(spark, root, "payments"))
+
+
+def payment_gateway_summary(spark: SparkSession, root: str) -> DataFrame:
+    return payments.payment_gateway_summary(processed(spark, root, "payments"))

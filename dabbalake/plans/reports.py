@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from dabbalake.functions import round_half_up, to_int_minutes, wall_clock_date
 from dabbalake.operators import ordered, share_of_total, sum_if, top_k
 from dabbalake.plans import sqlparts as q
+from dabbalake.plans.common import cancelled, delivered
 from dabbalake.plans.cleaning import CLEAN_ORDERS_SQL, CLEAN_RESTAURANTS_SQL, CLEAN_RIDERS_SQL
 
-DELIVERED = F.col("status") == "delivered"
-CANCELLED = F.col("status") == "cancelled"
 
 
 def revenue_by_city(orders: DataFrame) -> DataFrame:
     """Delivered orders, revenue, average order value and customers per city."""
-    agg = orders.where(DELIVERED).groupBy("city").agg(
+    agg = orders.where(delivered()).groupBy("city").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("total_amount").alias("total_revenue_rs"),
         round_half_up(F.avg("total_amount"), 2).alias("avg_order_value"),
@@ -51,7 +50,7 @@ def _rated_delivered_by(orders: DataFrame, key: str) -> DataFrame:
     row per id. Means are rebuilt from sums and counts afterwards.
     """
     return (
-        orders.where(DELIVERED & F.col("customer_rating").isNotNull() & F.col(key).isNotNull())
+        orders.where(delivered() & F.col("customer_rating").isNotNull() & F.col(key).isNotNull())
         .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -96,7 +95,7 @@ LIMIT 10
 def delivery_speed_by_city(orders: DataFrame) -> DataFrame:
     """Average, fastest and slowest delivery minutes per city, fastest first."""
     agg = (
-        orders.where(DELIVERED & F.col("delivery_mins").isNotNull())
+        orders.where(delivered() & F.col("delivery_mins").isNotNull())
         .groupBy("city")
         .agg(
             round_half_up(F.avg("delivery_mins"), 1).alias("avg_del_mins"),
@@ -123,7 +122,7 @@ ORDER BY avg_del_mins ASC, city ASC NULLS LAST
 
 def popular_items(orders: DataFrame, k: int = 10) -> DataFrame:
     """The k most often delivered menu items, with revenue and average price."""
-    agg = orders.where(DELIVERED).groupBy("item_name").agg(
+    agg = orders.where(delivered()).groupBy("item_name").agg(
         F.count(F.lit(1)).alias("times_ordered"),
         F.sum("total_amount").alias("total_revenue_rs"),
         round_half_up(F.avg("item_price"), 2).alias("avg_price_rs"),
@@ -170,8 +169,8 @@ def cancellation_rate_by_city(orders: DataFrame) -> DataFrame:
     """Orders, cancellations, deliveries and cancellation rate per city, worst first."""
     agg = orders.groupBy("city").agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.count_if(CANCELLED).alias("cancelled"),
-        F.count_if(DELIVERED).alias("delivered"),
+        F.count_if(cancelled()).alias("cancelled"),
+        F.count_if(delivered()).alias("delivered"),
     )
     rated = agg.withColumn(
         "cancel_rate_pct", round_half_up(F.col("cancelled") * 100.0 / F.col("total_orders"), 2)
@@ -182,9 +181,9 @@ def cancellation_rate_by_city(orders: DataFrame) -> DataFrame:
 CANCELLATION_RATE_BY_CITY_SQL = q.with_tables(
     f"""
 SELECT city, count(*) AS total_orders,
-       CAST(count_if(status = 'cancelled') AS BIGINT) AS cancelled,
-       CAST(count_if(status = 'delivered') AS BIGINT) AS delivered,
-       {q.rhu("count_if(status = 'cancelled') * 100.0 / count(*)", 2)} AS cancel_rate_pct
+       count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+       count(*) FILTER (WHERE status = 'delivered') AS delivered,
+       {q.rhu("count(*) FILTER (WHERE status = 'cancelled') * 100.0 / count(*)", 2)} AS cancel_rate_pct
 FROM orders GROUP BY city
 ORDER BY cancel_rate_pct DESC, city ASC NULLS LAST
 """,
@@ -228,9 +227,9 @@ def daily_growth(orders: DataFrame) -> DataFrame:
     )
     agg = dated.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("orders_placed"),
-        F.count_if(DELIVERED).alias("delivered"),
-        F.count_if(CANCELLED).alias("cancelled"),
-        sum_if(DELIVERED, F.col("total_amount")).cast("double").alias("daily_revenue_rs"),
+        F.count_if(delivered()).alias("delivered"),
+        F.count_if(cancelled()).alias("cancelled"),
+        sum_if(delivered(), F.col("total_amount")).cast("double").alias("daily_revenue_rs"),
     )
     return agg.orderBy("order_date")
 
@@ -238,8 +237,8 @@ def daily_growth(orders: DataFrame) -> DataFrame:
 DAILY_GROWTH_SQL = q.with_tables(
     f"""
 SELECT CAST({q.wall_ts('placed_at')} AS DATE) AS order_date, count(*) AS orders_placed,
-       CAST(count_if(status = 'delivered') AS BIGINT) AS delivered,
-       CAST(count_if(status = 'cancelled') AS BIGINT) AS cancelled,
+       count(*) FILTER (WHERE status = 'delivered') AS delivered,
+       count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
        CAST(sum(CASE WHEN status = 'delivered' THEN total_amount ELSE 0 END) AS DOUBLE) AS daily_revenue_rs
 FROM orders WHERE {q.wall_ts('placed_at')} IS NOT NULL
 GROUP BY 1 ORDER BY 1
