@@ -13,11 +13,13 @@ Every job returns a DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dabbalake.plans import (
     cleaning,
     customers,
     distribution,
+    feed,
     kpis,
     payments,
     reports,
@@ -25,8 +27,16 @@ from dabbalake.plans import (
     riders,
     trends,
 )
+from dabbalake.schemas import FEED_ROWS
 from dabbalake.session import new_work_dir
-from dabbalake.sources.lake import read_parquet, read_raw, write_parquet, zone_path
+from dabbalake.sources.lake import (
+    read_parquet,
+    read_raw,
+    read_table,
+    require_columns,
+    write_parquet,
+    zone_path,
+)
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -243,3 +253,38 @@ def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_gateway_summary(spark: SparkSession, root: str) -> DataFrame:
     return payments.payment_gateway_summary(processed(spark, root, "payments"))
+
+
+# --------------------------------------------------------------------------
+# The live order feed.
+
+
+def order_events(spark: SparkSession, root: str) -> DataFrame:
+    """Landed feed rows, one per event copy, in the declared feed schema."""
+    df = read_table(spark, root, "order_events")
+    require_columns(df, FEED_ROWS.names, "order_events")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_ROWS.fields])
+
+
+def expand_order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return feed.expand_order_lifecycle(processed(spark, root, "orders"))
+
+
+def latest_order_state(spark: SparkSession, root: str) -> DataFrame:
+    return feed.latest_order_state(order_events(spark, root))
+
+
+def event_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return feed.event_funnel(order_events(spark, root))
+
+
+def lifecycle_step_durations(spark: SparkSession, root: str) -> DataFrame:
+    return feed.lifecycle_step_durations(order_events(spark, root))
+
+
+def stalled_feed_orders(spark: SparkSession, root: str, stall_minutes: float = 120.0) -> DataFrame:
+    return feed.stalled_feed_orders(order_events(spark, root), stall_minutes)
+
+
+def event_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    return feed.event_arrival_lag(order_events(spark, root))
