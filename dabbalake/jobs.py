@@ -12,6 +12,8 @@ Every job returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +24,16 @@ from dabbalake.plans import (
     feed,
     kpis,
     payments,
+    quality,
+    refresh,
     reports,
     restaurants,
     riders,
+    storage,
     trends,
 )
-from dabbalake.schemas import FEED_ROWS
+from dabbalake.schemas import FEED_ROWS, RAW_COLUMNS, raw_schema
+from dabbalake.sources import csv, events_json, files
 from dabbalake.session import new_work_dir
 from dabbalake.sources.lake import (
     read_parquet,
@@ -288,3 +294,160 @@ def stalled_feed_orders(spark: SparkSession, root: str, stall_minutes: float = 1
 
 def event_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     return feed.event_arrival_lag(order_events(spark, root))
+
+
+def event_json_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Packs each order's events into one JSON array, writes them one per line, reads them back."""
+    path = f"{_out(spark, out, 'event_json_sink')}/feed_arrays"
+    events_json.write_event_arrays(events_json.pack_event_arrays(order_events(spark, root)), path)
+    return events_json.read_event_arrays_text(spark, path)
+
+
+# --------------------------------------------------------------------------
+# Upload folder, CSV exports and landing.
+
+
+def upload_listing(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "upload_files")
+
+
+def discover_files(spark: SparkSession, root: str, folder: str = "incoming") -> DataFrame:
+    return files.discover_files(upload_listing(spark, root), folder)
+
+
+def route_files(spark: SparkSession, root: str) -> DataFrame:
+    return files.route_files(upload_listing(spark, root))
+
+
+def upload_volume_by_table(spark: SparkSession, root: str) -> DataFrame:
+    return files.upload_volume_by_table(upload_listing(spark, root))
+
+
+def land_raw_batch(
+    spark: SparkSession,
+    root: str,
+    folder: str = "incoming",
+    batch_ts: dt.datetime | None = None,
+    source_root: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Lands the discovered upload files under one batch stamp and returns the manifest.
+
+    The manifest is appended to ``<out>/raw/_manifest`` (partitioned by batch,
+    earlier batches kept). When ``source_root`` holds the listed files, each
+    routed CSV is also landed as raw text rows under ``<out>/raw/<table>``.
+    Without ``batch_ts`` the stamp is the newest listed modification time, so
+    landing the same listing twice reuses one stamp.
+    """
+    listing = upload_listing(spark, root)
+    if batch_ts is None:
+        batch_ts = listing.agg(F.max("modified_at")).first()[0]
+    stamp = files.batch_stamp(batch_ts)
+    lake = _out(spark, out, "land_raw_batch")
+    manifest = files.land_manifest(listing, stamp, folder)
+    (
+        manifest.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(f"{lake}/raw/_manifest")
+    )
+    stored = read_parquet(spark, f"{lake}/raw/_manifest").where(F.col("batch") == stamp)
+    if source_root:
+        routed = stored.where(F.col("landed_key").isNotNull()).select("path", "table_name").collect()
+        for table in sorted({r["table_name"] for r in routed}):
+            paths = [f"{source_root.rstrip('/')}/{r['path']}" for r in routed if r["table_name"] == table]
+            csv.land_csv(spark, paths, RAW_COLUMNS[table], stamp, f"{lake}/raw/{table}")
+    return stored.select("path", "file_name", "table_name", "size_kb", "batch", "landed_key")
+
+
+def csv_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes raw order rows as header CSV and reads them back with the raw schema."""
+    path = f"{_out(spark, out, 'csv_roundtrip')}/order_rows_csv"
+    csv.write_csv(read_raw(spark, root, "orders"), path)
+    return csv.read_csv(spark, path, raw_schema("orders"))
+
+
+# --------------------------------------------------------------------------
+# Data quality.
+
+
+def _raws(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {t: read_raw(spark, root, t) for t in refresh.TABLES}
+
+
+def quarantine_bad_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Sets aside dropped or coerced raw order rows in a table beside processed orders."""
+    path = zone_path(_out(spark, out, "quarantine"), "processed", "orders_quarantine")
+    write_parquet(quality.quarantine_bad_orders(read_raw(spark, root, "orders")), path)
+    return read_parquet(spark, path)
+
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_key_report(_raws(spark, root))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.column_profile(_raws(spark, root))
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    dims = {t: processed(spark, root, t) for t in ("customers", "restaurants", "riders")}
+    return quality.orphan_references(processed(spark, root, "orders"), dims)
+
+
+def conform_types(spark: SparkSession, root: str) -> DataFrame:
+    return quality.conform_types(spark, {t: processed(spark, root, t) for t in refresh.TABLES})
+
+
+def restaurant_change_history(spark: SparkSession, root: str) -> DataFrame:
+    return quality.restaurant_change_history(read_raw(spark, root, "restaurants"))
+
+
+# --------------------------------------------------------------------------
+# Refresh runs and the catalog.
+
+
+def run_full_refresh(spark: SparkSession, root: str, out: str | None = None, db: str = "delivery_db") -> DataFrame:
+    """Full refresh: raw → processed → curated, processed tables registered in ``db``."""
+    return refresh.full_refresh(spark, _raws(spark, root), _out(spark, out, "full_refresh"), db)
+
+
+def stage_row_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Row counts per zone and table for one refresh run (tables are stored, not registered)."""
+    lake = _out(spark, out, "stage_row_counts")
+    raws = _raws(spark, root)
+    for t in refresh.TABLES:
+        write_parquet(cleaning.CLEANERS[t](raws[t]), zone_path(lake, "processed", t))
+    stored = {t: read_parquet(spark, zone_path(lake, "processed", t)) for t in refresh.TABLES}
+    curated = {n: refresh.build_curated(n, stored) for n in refresh.CURATED}
+    return refresh.stage_row_counts(raws, stored, curated)
+
+
+def catalog_tables(spark: SparkSession, root: str, out: str | None = None, db: str = "delivery_db") -> DataFrame:
+    """Stores the processed tables and registers them as db.processed_<table>."""
+    lake = _out(spark, out, "catalog_tables")
+    for t in refresh.TABLES:
+        write_parquet(processed(spark, root, t), zone_path(lake, "processed", t))
+    return refresh.register_processed(spark, lake, db)
+
+
+def incremental_clean_orders(
+    spark: SparkSession, root: str, out: str | None = None, batches_per_step: int = 16
+) -> DataFrame:
+    """Applies pending raw order batches in ascending order to a stored processed orders table.
+
+    A catch-up over a backlog commits ``batches_per_step`` batches at a time;
+    each batch's partition holds exactly what applying it alone would add.
+    A scheduled run after each landing applies its one new batch.
+    """
+    return refresh.incremental_clean_orders(
+        spark, read_raw(spark, root, "orders"), _out(spark, out, "incremental"), batches_per_step
+    )
+
+
+# --------------------------------------------------------------------------
+# Storage monitoring.
+
+
+def threshold_monitor(spark: SparkSession, root: str, threshold: float = 1.0) -> DataFrame:
+    return storage.threshold_monitor(read_table(spark, root, "storage_metrics"), threshold=threshold)

@@ -38,7 +38,11 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     rows = blank_missing(raw, "orders").where(
         F.col("order_id").isNotNull() & F.col("total_amount").isNotNull()
     )
-    first = keep_first(rows, ["order_id"])
+    return clean_orders_typed(keep_first(rows, ["order_id"])).drop("_batch")
+
+
+def clean_orders_typed(first: DataFrame) -> DataFrame:
+    """Types de-duplicated order rows; the source batch is kept as ``_batch``."""
     return first.select(
         "order_id", "customer_id", "restaurant_id", "rider_id", "item_name",
         to_whole("quantity").alias("quantity"),
@@ -49,6 +53,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
         "status", "placed_at",
         to_number("delivery_mins").alias("delivery_mins"),
         to_number("customer_rating").alias("customer_rating"),
+        F.col("batch").alias("_batch"),
     )
 
 
