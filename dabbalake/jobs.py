@@ -18,17 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dabbalake.plans import (
+    accounts,
     cleaning,
     customers,
     distribution,
     feed,
     kpis,
+    models,
     payments,
     quality,
     refresh,
     reports,
     restaurants,
     riders,
+    segments,
     storage,
     trends,
 )
@@ -451,3 +454,23 @@ def incremental_clean_orders(
 
 def threshold_monitor(spark: SparkSession, root: str, threshold: float = 1.0) -> DataFrame:
     return storage.threshold_monitor(read_table(spark, root, "storage_metrics"), threshold=threshold)
+
+
+# --------------------------------------------------------------------------
+# Customer graph, segments and models.
+
+
+def linked_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.linked_customer_accounts(read_raw(spark, root, "customers"))
+
+
+def customer_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    return segments.customer_segments(processed(spark, root, "orders"), k)
+
+
+def delivery_time_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.delivery_time_model(processed(spark, root, "orders"), processed(spark, root, "restaurants"))
+
+
+def cancel_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.cancel_risk_model(processed(spark, root, "orders"))
