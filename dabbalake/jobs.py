@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dabbalake.plans import (
     accounts,
+    building_blocks,
     cleaning,
     customers,
     distribution,
@@ -35,7 +36,7 @@ from dabbalake.plans import (
     storage,
     trends,
 )
-from dabbalake.schemas import FEED_ROWS, RAW_COLUMNS, raw_schema
+from dabbalake.schemas import FEED_ROWS, PROCESSED, RAW_COLUMNS, export_schema, raw_schema
 from dabbalake.sources import csv, events_json, files
 from dabbalake.session import new_work_dir
 from dabbalake.sources.lake import (
@@ -474,3 +475,195 @@ def delivery_time_model(spark: SparkSession, root: str) -> DataFrame:
 
 def cancel_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return models.cancel_risk_model(processed(spark, root, "orders"))
+
+
+# --------------------------------------------------------------------------
+# Building blocks run alone over the lake tables.
+
+
+def _orders(spark: SparkSession, root: str) -> DataFrame:
+    return processed(spark, root, "orders")
+
+
+def csv_scan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes raw order exports as CSV files (no lineage) and scans them by header name."""
+    path = f"{_out(spark, out, 'csv_scan')}/raw/orders"
+    csv.write_csv(read_raw(spark, root, "orders").drop("batch", "file_name", "line_no"), path)
+    return csv.read_csv(spark, path, export_schema("orders"))
+
+
+def csv_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes processed orders as header CSV and reads them back typed."""
+    path = f"{_out(spark, out, 'csv_sink')}/export/orders"
+    csv.write_csv(_orders(spark, root), path)
+    return csv.read_csv(spark, path, PROCESSED["orders"])
+
+
+def parquet_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Scans raw order rows with a pushed-down filter and a two-column projection."""
+    return read_raw(spark, root, "orders").where(F.col("status") == "delivered").select("order_id", "total_amount")
+
+
+def parquet_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replaces the processed restaurants table and reads it back."""
+    return clean_restaurants(spark, root, out)
+
+
+def catalog_table(spark: SparkSession, root: str, out: str | None = None, db: str = "delivery_db") -> DataFrame:
+    """Registers processed orders as db.processed_orders and reads the rows back by name."""
+    lake = _out(spark, out, "catalog_table")
+    write_parquet(_orders(spark, root), zone_path(lake, "processed", "orders"))
+    refresh.register_processed(spark, lake, db, tables=("orders",))
+    return spark.table(f"`{db}`.`processed_orders`")
+
+
+def project(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.project(_orders(spark, root))
+
+
+def filter_equal(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_equal_delivered(_orders(spark, root))
+
+
+def filter_not_equal(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_not_equal_cancelled(_orders(spark, root))
+
+
+def filter_distinct_from(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_distinct_from_cancelled(_orders(spark, root))
+
+
+def filter_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_not_null_minutes(_orders(spark, root))
+
+
+def filter_not_blank(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_not_blank_rider(_orders(spark, root))
+
+
+def filter_range(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_range_minutes(_orders(spark, root))
+
+
+def drop_missing(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.drop_missing_orders(read_raw(spark, root, "orders"))
+
+
+def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.dedup_keep_first_customers(read_raw(spark, root, "customers"))
+
+
+def join_inner(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.join_inner_restaurants(_orders(spark, root), processed(spark, root, "restaurants"))
+
+
+def join_left(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.join_left_restaurants(_orders(spark, root), processed(spark, root, "restaurants"))
+
+
+def group_by(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.group_by_city_status(_orders(spark, root))
+
+
+def group_by_non_null(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.group_by_non_null_city_status(_orders(spark, root))
+
+
+def group_by_expression(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.group_by_order_date(_orders(spark, root))
+
+
+def agg_count(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.agg_count(_orders(spark, root))
+
+
+def agg_sum(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.agg_sum(_orders(spark, root))
+
+
+def agg_avg(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.agg_avg(_orders(spark, root))
+
+
+def agg_min_max(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.agg_min_max(_orders(spark, root))
+
+
+def agg_count_distinct(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.agg_count_distinct(_orders(spark, root))
+
+
+def agg_count_if(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.agg_count_if(_orders(spark, root))
+
+
+def agg_sum_if(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.agg_sum_if(_orders(spark, root))
+
+
+def having(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.having_busy_restaurants(_orders(spark, root))
+
+
+def share_of_total(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.share_of_status(_orders(spark, root))
+
+
+def sort(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.sort_cities_by_revenue(_orders(spark, root))
+
+
+def top_k(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.top_k_customers(_orders(spark, root))
+
+
+def null_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.null_tokens_amount(read_raw(spark, root, "orders"))
+
+
+def normalize_text(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.normalize_city(read_raw(spark, root, "orders"))
+
+
+def to_number(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.to_number_amount(read_raw(spark, root, "orders"))
+
+
+def fill_null(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.fill_null_amount(read_raw(spark, root, "orders"))
+
+
+def to_int(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.to_int_minutes_col(_orders(spark, root))
+
+
+def round_half_up(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.round_half_up_value(_orders(spark, root))
+
+
+def round_half_even(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.round_half_even_value(_orders(spark, root))
+
+
+def percentage(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.percentage_cancelled(_orders(spark, root))
+
+
+def case_when(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.case_when_size(_orders(spark, root))
+
+
+def parse_timestamp_strict(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.parse_placed_strict(_orders(spark, root))
+
+
+def parse_timestamp_lenient(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.parse_placed_lenient(_orders(spark, root))
+
+
+def to_date(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.to_date_placed(_orders(spark, root))
+
+
+def format_datetime(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.format_placed(_orders(spark, root))

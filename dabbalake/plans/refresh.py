@@ -69,7 +69,9 @@ def _stage_sql() -> str:
 STAGE_ROW_COUNTS_SQL = _stage_sql()
 
 
-def register_processed(spark: SparkSession, out: str, db: str = "delivery_db") -> DataFrame:
+def register_processed(
+    spark: SparkSession, out: str, db: str = "delivery_db", tables: tuple[str, ...] = TABLES
+) -> DataFrame:
     """Registers the stored processed tables as db.processed_<table> over their locations.
 
     Registering again replaces the entries. Returns each registered table's
@@ -77,7 +79,7 @@ def register_processed(spark: SparkSession, out: str, db: str = "delivery_db") -
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     parts = []
-    for t in TABLES:
+    for t in tables:
         name = f"`{db}`.`processed_{t}`"
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{zone_path(out, 'processed', t)}'")

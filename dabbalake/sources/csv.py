@@ -138,3 +138,14 @@ def _roundtrip_sql() -> str:
 
 # Raw order rows as they must read back from CSV: missing tokens become NULL.
 CSV_ROUNDTRIP_SQL = _roundtrip_sql()
+
+
+def _scan_sql() -> str:
+    from dabbalake.plans import sqlparts as q
+    from dabbalake.schemas import RAW_COLUMNS
+
+    return "SELECT " + ", ".join(f"{q.miss(c)} AS {c}" for c in RAW_COLUMNS["orders"]) + " FROM order_rows"
+
+
+# Order export columns as a CSV scan returns them.
+CSV_SCAN_SQL = _scan_sql()

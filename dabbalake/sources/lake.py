@@ -58,6 +58,9 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+PARQUET_SCAN_SQL = "SELECT order_id, total_amount FROM order_rows WHERE status = 'delivered'"
+
+
 def zone_path(out: str, zone: str, table: str) -> str:
     """Location of a table in the processed or curated zone."""
     return f"{out.rstrip('/')}/{zone}/{table}"
