@@ -57,14 +57,25 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 # Processed tables, computed from the raw zone.
 
 
+PROCESSED_LAKE_CONF = "dabbalake.processed.lake"
+
+
 def processed(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A processed table computed on the fly from its raw table."""
+    """A processed table: cleaned on the fly from its raw table under ``root``.
+
+    When the session sets ``dabbalake.processed.lake`` to a lake folder that a
+    refresh has filled, the stored processed table is read instead, so
+    reports over a large lake do not clean the raw rows again.
+    """
+    lake = spark.conf.get(PROCESSED_LAKE_CONF, None)
+    if lake:
+        return read_parquet(spark, zone_path(lake, "processed", table))
     return cleaning.CLEANERS[table](read_raw(spark, root, table))
 
 
 def _clean_and_store(spark: SparkSession, root: str, table: str, out: str | None) -> DataFrame:
     path = zone_path(_out(spark, out, f"clean_{table}"), "processed", table)
-    write_parquet(processed(spark, root, table), path)
+    write_parquet(cleaning.CLEANERS[table](read_raw(spark, root, table)), path)
     return read_parquet(spark, path)
 
 

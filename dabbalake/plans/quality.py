@@ -222,6 +222,19 @@ def conform_types(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFram
     return spark.createDataFrame(rows, schema)
 
 
+def _conform_sql() -> str:
+    from dabbalake.schemas import PROCESSED
+
+    values = ", ".join(
+        f"('{t}', '{f.name}', '{catalog_type(f.dataType)}')" for t, s in PROCESSED.items() for f in s.fields
+    )
+    return f"SELECT * FROM (VALUES {values}) AS v(table_name, column_name, data_type)"
+
+
+# The catalog types of the processed tables follow from their fixed schemas.
+CONFORM_TYPES_SQL = _conform_sql()
+
+
 def restaurant_change_history(raw: DataFrame) -> DataFrame:
     """Every version of each restaurant's attributes across raw batches.
 

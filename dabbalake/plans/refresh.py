@@ -69,6 +69,19 @@ def _stage_sql() -> str:
 STAGE_ROW_COUNTS_SQL = _stage_sql()
 
 
+def _catalog_sql() -> str:
+    from dabbalake.plans import cleaning as c
+
+    return "\nUNION ALL\n".join(
+        f"SELECT 'processed_{t}' AS table_name, count(*) AS row_count FROM ({getattr(c, f'CLEAN_{t.upper()}_SQL')})"
+        for t in TABLES
+    )
+
+
+# Row counts read back through the catalog equal those of the cleaned tables.
+CATALOG_TABLES_SQL = _catalog_sql()
+
+
 def register_processed(
     spark: SparkSession, out: str, db: str = "delivery_db", tables: tuple[str, ...] = TABLES
 ) -> DataFrame:

@@ -108,6 +108,16 @@ def land_manifest(listing: DataFrame, batch: str, folder: str = "incoming") -> D
     )
 
 
+LAND_RAW_BATCH_SQL = f"""
+WITH stamp AS (SELECT strftime(timezone('UTC', max(modified_at)), '%Y%m%d_%H%M%S') AS batch FROM upload_files)
+SELECT path, file_name, {_route_sql('file_name')} AS table_name, size_bytes / 1024.0 AS size_kb, stamp.batch,
+       CASE WHEN {_route_sql('file_name')} <> '{MISC}'
+            THEN 'raw/' || {_route_sql('file_name')} || '/' || stamp.batch || '_' || file_name END AS landed_key
+FROM upload_files, stamp
+WHERE path = 'incoming/' || file_name AND suffix(file_name, '.csv')
+"""
+
+
 def upload_volume_by_table(listing: DataFrame) -> DataFrame:
     """Files and bytes waiting in the listing per destination raw table."""
     return listing.groupBy(route_table("file_name").alias("table_name")).agg(

@@ -109,6 +109,19 @@ def test_full_refresh_is_repeatable_and_registered(spark, data_dir, tmp_path):
     assert os.path.isdir(f"{out}/curated/cancellation")
 
 
+def test_reports_can_read_the_stored_processed_tables(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    out = str(tmp_path / "lake")
+    jobs.stage_row_counts(spark, root, out).collect()
+    fresh = [tuple(r) for r in jobs.revenue_by_city(spark, root).collect()]
+    spark.conf.set(jobs.PROCESSED_LAKE_CONF, out)
+    try:
+        stored = [tuple(r) for r in jobs.revenue_by_city(spark, root).collect()]
+    finally:
+        spark.conf.unset(jobs.PROCESSED_LAKE_CONF)
+    assert stored == fresh
+
+
 def test_missing_raw_column_is_an_error(spark, tmp_path):
     df = spark.createDataFrame([("b", "f", 1, "x")], "batch string, file_name string, line_no long, rider_id string")
     df.write.parquet(str(tmp_path / "rider_rows.parquet"))
