@@ -14,14 +14,16 @@ MISSING_TOKENS: tuple[str, ...] = (
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Characters with the Unicode White_Space property, as a Java regex class.
-# Spark's trim() removes only the ASCII space, so tabs, newlines and no-break
-# spaces around a value need this class.
-WHITE_SPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r \\u0085\\u00A0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
+# The characters with the Unicode White_Space property: tab, newline, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham
+# space mark, U+2000 to U+200A, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space. Spark's
+# one-argument trim() removes only the ASCII space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
-_OUTER_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,8 +43,11 @@ def is_missing(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Removes outer Unicode white space (tabs, newlines, no-break spaces)."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    """Removes outer Unicode white space (tabs, newlines, no-break spaces).
+
+    ``trim(BOTH chars FROM s)`` strips a character set without a regex.
+    """
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_text(c: Column | str) -> Column:

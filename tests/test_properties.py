@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from dabbalake import jobs
 from dabbalake.functions import to_number
+from dabbalake.functions.text import WHITE_SPACE as WS
 from dabbalake.plans import cleaning, kpis, reports
 from dabbalake.schemas import RAW_COLUMNS
 from dabbalake.sources.lake import read_raw
 
-WS = "\t\n\x0b\x0c\r \x85\xa0                　"
-
 
 def _sorted(rows):
     return sorted((tuple(r) for r in rows), key=lambda r: tuple((x is None, str(x)) for x in r))
