@@ -414,8 +414,32 @@ def conform_types(spark: SparkSession, root: str) -> DataFrame:
     return quality.conform_types(spark, {t: processed(spark, root, t) for t in refresh.TABLES})
 
 
-def restaurant_change_history(spark: SparkSession, root: str) -> DataFrame:
-    return quality.restaurant_change_history(read_raw(spark, root, "restaurants"))
+def restaurant_change_history(
+    spark: SparkSession, root: str, out: str | None = None, batches_per_step: int = 16
+) -> DataFrame:
+    """Merges raw restaurant batches, in ascending order, into a stored version history.
+
+    The first step builds the history from the earliest batches; each later
+    step merges the next batches, closing versions that changed. Every step
+    writes a new table under ``<out>/curated/restaurant_history/step=<n>``
+    and the next step reads it, so no step overwrites what it reads.
+    """
+    raw = read_raw(spark, root, "restaurants")
+    lake = _out(spark, out, "restaurant_history")
+    batches = sorted(r["batch"] for r in raw.select("batch").distinct().collect())
+    history = None
+    for step, i in enumerate(range(0, len(batches), batches_per_step)):
+        rows = raw.where(F.col("batch").isin(*batches[i : i + batches_per_step]))
+        merged = (
+            quality.restaurant_change_history(rows) if history is None
+            else quality.merge_restaurant_history(history, rows)
+        )
+        path = zone_path(lake, "curated", f"restaurant_history/step={step}")
+        write_parquet(merged, path)
+        history = read_parquet(spark, path)
+    if history is None:
+        return quality.restaurant_change_history(raw)
+    return history
 
 
 # --------------------------------------------------------------------------

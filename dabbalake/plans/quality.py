@@ -263,6 +263,54 @@ def restaurant_change_history(raw: DataFrame) -> DataFrame:
     )
 
 
+HISTORY_ATTRS = tuple(c for c in RAW_COLUMNS["restaurants"] if c != "restaurant_id")
+
+
+def merge_restaurant_history(history: DataFrame, raw_new: DataFrame) -> DataFrame:
+    """Merges raw restaurant rows from later batches into a stored history.
+
+    Only restaurants present in the new rows change: their current version
+    is replayed ahead of the new rows, so an unchanged first row extends it,
+    a changed one closes it (its ``valid_to_batch`` becomes the new
+    version's first batch) and opens the next version number. Closed
+    versions and untouched restaurants are carried over as they are.
+    """
+    new_rows = raw_new.select(*LINEAGE, *[null_tokens(c).alias(c) for c in RAW_COLUMNS["restaurants"]]).where(
+        F.col("restaurant_id").isNotNull()
+    )
+    touched = new_rows.select("restaurant_id").distinct()
+    current = history.where(F.col("is_current")).join(touched, "restaurant_id", "left_semi")
+    seeds = current.select(
+        F.col("valid_from_batch").alias("batch"), F.lit("").alias("file_name"), F.lit(-1).cast("long").alias("line_no"),
+        "restaurant_id", *HISTORY_ATTRS, F.col("version").alias("_base"), F.lit(0).alias("_seed_last"),
+    )
+    rows = seeds.unionByName(
+        new_rows.withColumn("_base", F.lit(None).cast("int")).withColumn("_seed_last", F.lit(1))
+    )
+    w = Window.partitionBy("restaurant_id").orderBy("_seed_last", *LINEAGE)
+    cur = F.struct(*[F.col(c) for c in HISTORY_ATTRS])
+    flagged = rows.withColumn("_prev", F.lag(cur).over(w)).withColumn(
+        "_new", F.when(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(cur), 1).otherwise(0)
+    )
+    base = F.coalesce(F.max("_base").over(Window.partitionBy("restaurant_id")), F.lit(0))
+    has_seed = F.max(1 - F.col("_seed_last")).over(Window.partitionBy("restaurant_id"))
+    versioned = flagged.withColumn(
+        "version",
+        (base + F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)) - has_seed).cast("int"),
+    ).where(F.col("_new") == 1)
+    w_v = Window.partitionBy("restaurant_id").orderBy("version")
+    redone = versioned.select(
+        "restaurant_id", "version", *HISTORY_ATTRS,
+        F.col("batch").alias("valid_from_batch"),
+        F.lead("batch").over(w_v).alias("valid_to_batch"),
+        F.lead("version").over(w_v).isNull().alias("is_current"),
+    )
+    kept = history.join(touched, "restaurant_id", "left_anti").unionByName(
+        history.where(~F.col("is_current")).join(touched, "restaurant_id", "left_semi")
+    )
+    return kept.unionByName(redone)
+
+
 RESTAURANT_CHANGE_HISTORY_SQL = f"""
 SELECT restaurant_id, CAST(version AS INTEGER) AS version, name, city, cuisine, rating, avg_prep_mins,
        is_active, joined_date, batch AS valid_from_batch,
