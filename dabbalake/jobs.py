@@ -276,6 +276,14 @@ def payment_gateway_summary(spark: SparkSession, root: str) -> DataFrame:
     return payments.payment_gateway_summary(processed(spark, root, "payments"))
 
 
+def payment_retry_chains(spark: SparkSession, root: str) -> DataFrame:
+    return payments.payment_retry_chains(processed(spark, root, "payments"))
+
+
+def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_landing_report(read_raw(spark, root, "orders"))
+
+
 # --------------------------------------------------------------------------
 # The live order feed.
 

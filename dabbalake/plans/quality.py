@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dabbalake.functions import is_missing, null_tokens, to_number
+from dabbalake.functions import is_missing, null_tokens, parse_wall_clock_utc, to_number
 from dabbalake.plans import sqlparts as q
 from dabbalake.plans.cleaning import (
     CLEAN_CUSTOMERS_SQL,
@@ -56,6 +56,32 @@ SELECT batch, file_name, line_no, order_id, total_amount, reason FROM (
 """
 
 
+def late_landing_report(raw_orders: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """Per landing batch: raw order rows, those with a valid placed_at, and those
+    landing more than ``late_after_hours`` after they were placed, with the
+    largest delay. The batch stamp is the UTC landing time."""
+    landed = F.try_to_timestamp(F.concat("batch", F.lit("Z")), F.lit("yyyyMMdd_HHmmssX"))
+    placed = parse_wall_clock_utc(null_tokens("placed_at"))
+    delay = (F.unix_micros(landed) - F.unix_micros(placed)) / 3.6e9
+    rows = raw_orders.select("batch", delay.alias("delay_h"))
+    return rows.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("delay_h").alias("dated_rows"),
+        F.count_if(F.col("delay_h") > late_after_hours).alias("late_rows"),
+        F.max("delay_h").alias("max_delay_hours"),
+    )
+
+
+LATE_LANDING_REPORT_SQL = f"""
+SELECT batch, count(*) AS rows, count(delay_h) AS dated_rows,
+       count(*) FILTER (WHERE delay_h > 24) AS late_rows, max(delay_h) AS max_delay_hours
+FROM (
+  SELECT batch, (epoch_us(strptime(batch, '%Y%m%d_%H%M%S')) - epoch_us({q.wall_ts(q.miss('placed_at'))})) / 3.6e9 AS delay_h
+  FROM order_rows
+) GROUP BY batch
+"""
+
+
 def duplicate_keys(raw: DataFrame, table: str) -> DataFrame:
     """Keys of one raw table held by more than one row, with versions and batch span."""
     key = KEYS[table]
