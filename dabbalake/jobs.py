@@ -38,7 +38,7 @@ from dabbalake.plans import (
 )
 from dabbalake.schemas import FEED_ROWS, PROCESSED, RAW_COLUMNS, export_schema, raw_schema
 from dabbalake.sources import csv, events_json, files
-from dabbalake.session import new_work_dir
+from dabbalake.session import ensure_checkpoint_dir, new_work_dir
 from dabbalake.sources.lake import (
     read_parquet,
     read_raw,
@@ -505,10 +505,12 @@ def threshold_monitor(spark: SparkSession, root: str, threshold: float = 1.0) ->
 
 
 def linked_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return accounts.linked_customer_accounts(read_raw(spark, root, "customers"))
 
 
 def customer_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return segments.customer_segments(processed(spark, root, "orders"), k)
 
 

@@ -12,18 +12,26 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that materialise a table (to cut lineage, or because writing it is
     part of the job) put it under this folder, which every executor can reach.
+    When the session names no checkpoint folder, the catalog's warehouse
+    folder (``spark.sql.warehouse.dir``, where managed tables already live)
+    is used instead, and registered as the checkpoint folder.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every "
-            "executor can reach (for example an object-store prefix)"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        path = f"{warehouse.rstrip('/')}/_dabbalake_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Makes sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
+    shared_dir(spark)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/dabbalake/{name}-{uuid.uuid4().hex[:12]}"
