@@ -268,6 +268,11 @@ def price_check(spark: SparkSession, root: str) -> DataFrame:
     return payments.price_check(processed(spark, root, "orders"))
 
 
+def price_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders priced again from the surcharge and discount that explain their totals."""
+    return payments.explain_pricing(processed(spark, root, "orders"))
+
+
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return payments.payment_reconciliation(processed(spark, root, "orders"), processed(spark, root, "payments"))
 

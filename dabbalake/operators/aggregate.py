@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,13 +27,16 @@ def top_k(df: DataFrame, by: str, tiebreak: Sequence[str], k: int = 10) -> DataF
     return ordered(df, [F.col(by).desc()], tiebreak).limit(k)
 
 
-def share_of_total(count_col: str) -> Column:
-    """A grouped count as a percentage of all groups' counts.
+def with_share_of_total(grouped: DataFrame, count_col: str, name: str) -> DataFrame:
+    """Adds ``name`` = each group's count as a percentage of all groups' counts.
 
-    The window has no partition keys, so it runs in one task; use it only
-    over an aggregate whose row count is bounded (one row per category).
+    The total is a global aggregate, exactly one row, joined back on a
+    constant key; broadcasting one row is safe at any scale, and unlike an
+    unpartitioned window it never moves the groups into a single task.
     """
-    return F.col(count_col) * 100.0 / F.sum(count_col).over(Window.partitionBy())
+    total = grouped.agg(F.sum(count_col).alias("_total")).withColumn("_k", F.lit(1))
+    joined = grouped.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+    return joined.withColumn(name, F.col(count_col) * 100.0 / F.col("_total")).drop("_k", "_total")
 
 
 def sum_if(pred: Column, value: Column) -> Column:

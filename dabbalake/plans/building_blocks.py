@@ -37,9 +37,9 @@ from dabbalake.operators import (
     group_by_non_null,
     keep_first,
     ordered,
-    share_of_total,
     sum_if,
     top_k,
+    with_share_of_total,
 )
 from dabbalake.plans import sqlparts as q
 from dabbalake.plans.cleaning import CLEAN_ORDERS_SQL, CLEAN_RESTAURANTS_SQL, blank_missing
@@ -292,7 +292,7 @@ HAVING_SQL = _sql(
 def share_of_status(orders: DataFrame) -> DataFrame:
     """Each status's order count as a percentage of all orders (unrounded)."""
     agg = orders.groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
-    return agg.withColumn("pct", share_of_total("orders"))
+    return with_share_of_total(agg, "orders", "pct")
 
 
 SHARE_OF_TOTAL_SQL = _sql(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dabbalake.functions import round_half_up, to_int_minutes, wall_clock_date
-from dabbalake.operators import ordered, share_of_total, sum_if, top_k
+from dabbalake.operators import ordered, sum_if, top_k, with_share_of_total
 from dabbalake.plans import sqlparts as q
 from dabbalake.plans.common import cancelled, delivered
 from dabbalake.plans.cleaning import CLEAN_ORDERS_SQL, CLEAN_RESTAURANTS_SQL, CLEAN_RIDERS_SQL
@@ -150,7 +150,8 @@ def payment_method_split(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transactions"),
         F.sum("total_amount").alias("total_value_rs"),
     )
-    with_share = agg.withColumn("pct_share", round_half_up(share_of_total("transactions"), 1))
+    shared = with_share_of_total(agg, "transactions", "pct_share")
+    with_share = shared.withColumn("pct_share", round_half_up("pct_share", 1))
     return ordered(with_share, [F.col("transactions").desc()], ["payment_method"])
 
 
