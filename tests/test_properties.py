@@ -64,6 +64,26 @@ def test_daily_revenue_adds_up_to_city_revenue(spark, data_dir):
     orders.unpersist()
 
 
+def _instants(df):
+    """Rows with timestamps as epoch microseconds, so they compare across zones."""
+    cols = [F.unix_micros(c.name).alias(c.name) if c.dataType.typeName() == "timestamp" else F.col(c.name)
+            for c in df.schema.fields]
+    return _sorted(df.select(*cols).collect())
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    names = ("daily_growth", "customer_summary", "event_arrival_lag", "threshold_monitor", "hourly_demand",
+             "lifecycle_step_durations", "daily_revenue_growth", "late_landing_report")
+    in_utc = {n: _instants(getattr(jobs, n)(spark, root)) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for n in names:
+            assert _instants(getattr(jobs, n)(spark, root)) == in_utc[n], n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 @settings(max_examples=3, deadline=None)
 @given(st.lists(st.one_of(
     st.text(alphabet="0123456789+-.eEd, \t\xa0", max_size=8),
