@@ -1,6 +1,13 @@
 """DataFrame operators shared by the jobs."""
 
-from dabbalake.operators.aggregate import group_by_non_null, ordered, sum_if, top_k, with_share_of_total
+from dabbalake.operators.aggregate import (
+    group_by_non_null,
+    ordered,
+    rank_desc_within,
+    sum_if,
+    top_k,
+    with_share_of_total,
+)
 from dabbalake.operators.rows import (
     drop_missing,
     filter_distinct_from,
@@ -23,6 +30,7 @@ __all__ = [
     "group_by_non_null",
     "keep_first",
     "ordered",
+    "rank_desc_within",
     "sum_if",
     "top_k",
     "with_share_of_total",

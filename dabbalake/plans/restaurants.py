@@ -7,10 +7,11 @@ on the raw fact rows would send that share to a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dabbalake.functions import normalize_text, parse_wall_clock_utc, wall_clock_date
+from dabbalake.operators import rank_desc_within
 from dabbalake.plans import sqlparts as q
 from dabbalake.plans.cleaning import CLEAN_ORDERS_SQL, CLEAN_RESTAURANTS_SQL
 from dabbalake.plans.common import delivered
@@ -79,15 +80,17 @@ WHERE o.status = 'delivered' GROUP BY 1, 2
 def restaurant_rank_in_city(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Ranks every restaurant with delivered orders by GMV within its own city.
 
-    The rank window runs over one row per restaurant, not over orders.
+    Ranking runs over one row per restaurant, not over orders, and uses a
+    bucketed rank, so a city holding a large share of all restaurants is not
+    ranked in a single task.
     """
     per_id = orders.where(delivered()).groupBy("restaurant_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("gmv")
     )
     dims = restaurants.select("restaurant_id", normalize_text("city").alias("city"))
     joined = per_id.join(dims, "restaurant_id", "inner")
-    w = Window.partitionBy("city").orderBy(F.col("gmv").desc())
-    return joined.select("restaurant_id", "city", "orders", "gmv", F.rank().over(w).alias("city_rank"))
+    ranked = rank_desc_within(joined, "city", "gmv", "city_rank")
+    return ranked.select("restaurant_id", "city", "orders", "gmv", "city_rank")
 
 
 RESTAURANT_RANK_IN_CITY_SQL = q.with_tables(

@@ -111,3 +111,23 @@ def test_lifecycle_expression_order(spark):
 
     df = _one_col(spark, ["placed", "confirmed", "preparing", "out_for_delivery", "delivered", "cancelled", None])
     assert [r[0] for r in df.select(lifecycle_step(F.col("v"))).collect()] == [0, 1, 2, 3, 4, None, None]
+
+
+def test_bucketed_rank_equals_window_rank(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from dabbalake.operators import rank_desc_within
+
+    rng = random.Random(5)
+    # Made-up groups: one huge group, ties, a NULL group and a NULL value.
+    rows = [("big" if i % 3 else rng.choice(["x", "y", None]), float(rng.randint(0, 400))) for i in range(5000)]
+    rows.append(("x", None))
+    df = spark.createDataFrame(rows, "g string, v double").withColumn("id", F.monotonically_increasing_id())
+    got = rank_desc_within(df, "g", "v", "r", buckets=16)
+    want = df.where(F.col("v").isNotNull()).withColumn(
+        "w", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc()))
+    )
+    pairs = got.join(want.select("id", "w"), "id", "left").select("r", "w").collect()
+    assert len(pairs) == len(rows) and all(p.r == p.w for p in pairs)
