@@ -29,7 +29,6 @@ from dabbalake.functions.times import (
     parse_wall_clock_utc,
     seconds_between,
     utc_date,
-    utc_hour_start,
     wall_clock_date,
     wall_clock_hour,
 )
@@ -59,7 +58,6 @@ __all__ = [
     "to_number",
     "to_whole",
     "utc_date",
-    "utc_hour_start",
     "wall_clock_date",
     "wall_clock_hour",
 ]

@@ -68,14 +68,6 @@ def utc_date(ts: Column | str) -> Column:
     return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))
 
 
-def utc_hour_start(ts: Column | str) -> Column:
-    """An instant truncated to the start of its UTC hour."""
-    # Whole hours of UTC and of every zone used in practice line up only
-    # when the offset is whole; epoch arithmetic is exact for any zone.
-    secs = F.unix_seconds(_col(ts))
-    return F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
-
-
 def format_utc(ts: Column | str, fmt: str) -> Column:
     """Renders an instant in UTC with a datetime pattern."""
     return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), fmt)

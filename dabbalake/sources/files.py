@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dabbalake.functions import BATCH_STAMP_FORMAT, format_utc
 
 # Routing rules, tried in this order: the first keyword found anywhere in the
 # lower-cased file name picks the raw table; a name with none goes to misc.
@@ -135,9 +134,4 @@ SELECT {_route_sql('file_name')} AS table_name, count(*) AS files,
        sum(size_bytes) AS total_bytes, count(*) FILTER (WHERE size_bytes = 0) AS empty_files,
        max(modified_at) AS latest_modified_at
 FROM upload_files GROUP BY 1
-"""
-
-
-def stamp_of(ts: Column | str) -> Column:
-    """Landing stamp of an instant, as text."""
-    return format_utc(ts, BATCH_STAMP_FORMAT)
+"""
\ No newline at end of file

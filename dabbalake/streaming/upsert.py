@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,13 +37,3 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
     """All rows of an append-only epoch table, without the epoch column."""
     return spark.read.parquet(path).drop("epoch")
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-    return True
