@@ -21,9 +21,10 @@ def delivery_time_percentiles(orders: DataFrame) -> DataFrame:
     """Exact nearest-rank median, 90th and 99th percentile delivery minutes per city.
 
     The nearest-rank value for q is the smallest v with at least q × n values
-    <= v, compared in whole numbers (100 × count >= percent × n). Rows are first counted per (city, minutes) value, so the cumulative
-    window runs over distinct values rather than over every order; a city
-    with many orders but few distinct minute values stays small.
+    <= v, compared in whole numbers (100 × count >= percent × n). Rows are
+    first counted per (city, minutes) value, so the cumulative window runs
+    over distinct values rather than over every order; a city with many
+    orders but few distinct minute values stays small.
     """
     counts = _delivered_minutes(orders).groupBy("city", "delivery_mins").agg(F.count(F.lit(1)).alias("c"))
     w_cum = Window.partitionBy("city").orderBy("delivery_mins").rowsBetween(Window.unboundedPreceding, 0)
