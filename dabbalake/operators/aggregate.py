@@ -39,7 +39,7 @@ def with_share_of_total(grouped: DataFrame, count_col: str, name: str) -> DataFr
     return joined.withColumn(name, F.col(count_col) * 100.0 / F.col("_total")).drop("_k", "_total")
 
 
-def rank_desc_within(df: DataFrame, group: str, value: str, name: str, buckets: int = 256) -> DataFrame:
+def rank_desc_within(df: DataFrame, group: str, value: str, name: str, buckets: int = 64) -> DataFrame:
     """Adds ``name`` = 1 + the number of rows of the same group with a larger value.
 
     This equals ``rank()`` over (partition by group order by value desc), but
