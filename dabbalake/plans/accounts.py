@@ -22,6 +22,35 @@ def phone_links(raw_customers: DataFrame) -> DataFrame:
     return rows.where(F.col("customer_id").isNotNull() & F.col("link_key").isNotNull()).distinct()
 
 
+def _linked_sql() -> str:
+    from dabbalake.plans import sqlparts as q
+
+    digits = f"regexp_replace({q.miss('phone')}, '[^0-9]', '', 'g')"
+    return f"""
+WITH RECURSIVE rows AS (
+  SELECT {q.miss('customer_id')} AS customer_id,
+         CASE WHEN length({digits}) >= 10 THEN right({digits}, 10) END AS link_key
+  FROM customer_rows
+),
+ids AS (SELECT DISTINCT customer_id FROM rows WHERE customer_id IS NOT NULL),
+links AS (SELECT DISTINCT customer_id, link_key FROM rows WHERE customer_id IS NOT NULL AND link_key IS NOT NULL),
+pairs AS (SELECT DISTINCT a.customer_id AS src, b.customer_id AS dst FROM links a JOIN links b USING (link_key)),
+reach(src, dst) AS (
+  SELECT src, dst FROM pairs
+  UNION
+  SELECT r.src, p.dst FROM reach r JOIN pairs p ON r.dst = p.src
+),
+comp AS (SELECT src AS customer_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size FROM reach GROUP BY src)
+SELECT ids.customer_id, coalesce(comp.group_id, ids.customer_id) AS group_id,
+       coalesce(comp.group_size, 1) AS group_size
+FROM ids LEFT JOIN comp USING (customer_id)
+"""
+
+
+# Every id reaches the ids of its component through chains of shared link keys.
+LINKED_CUSTOMER_ACCOUNTS_SQL = _linked_sql()
+
+
 def linked_customer_accounts(raw_customers: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Each customer id with the smallest id of its component and the component's size.
 
