@@ -26,23 +26,25 @@ ROUTES = (
 MISC = "misc"
 
 
-def list_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Lists the files directly in a folder (not recursive) as a listing.
 
-    Only file metadata is selected, so the binaryFile source reads no content.
+    The storage's own listing is used (the Hadoop FileSystem of the path, so
+    local disks and object stores alike), because Spark's file sources leave
+    zero-length files out and an empty upload must still be listed. Only the
+    folder's metadata is read, one row per file.
     """
-    df = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "false")
-        .load(folder)
-    )
-    return df.select(
-        F.col("path"),
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    rows = [
+        (str(st.getPath().toString()), str(st.getPath().getName()), int(st.getLen()),
+         dt.datetime.fromtimestamp(st.getModificationTime() / 1000.0, tz=dt.timezone.utc))
+        for st in fs.listStatus(path)
+        if st.isFile()
+    ]
+    schema = "path string, file_name string, size_bytes long, modified_at timestamp"
+    return spark.createDataFrame(rows, schema)
 
 
 def discover_files(listing: DataFrame, folder: str = "incoming") -> DataFrame:

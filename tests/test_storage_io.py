@@ -127,3 +127,20 @@ def test_missing_raw_column_is_an_error(spark, tmp_path):
     df.write.parquet(str(tmp_path / "rider_rows.parquet"))
     with pytest.raises(MissingColumnError):
         jobs.read_raw(spark, str(tmp_path), "riders")
+
+
+def test_list_folder_feeds_discovery(spark, tmp_path):
+    from dabbalake.sources import files
+
+    folder = tmp_path / "incoming"
+    (folder / "archive").mkdir(parents=True)
+    # Upload names made up for the test.
+    for name, body in (("orders_1.csv", "a,b\n1,2\n"), ("notes.CSV", "x"), ("menu.json", "{}"), ("empty.csv", "")):
+        (folder / name).write_text(body)
+    (folder / "archive" / "old.csv").write_text("a\n")
+    listing = files.list_folder(spark, str(folder))
+    got = {r.file_name: r.size_bytes for r in listing.collect()}
+    assert got == {"orders_1.csv": 8, "notes.CSV": 1, "menu.json": 2, "empty.csv": 0}
+    prefix = listing.first().path.rsplit("/", 1)[0]
+    found = files.discover_files(listing, prefix)
+    assert sorted(r.file_name for r in found.collect()) == ["empty.csv", "orders_1.csv"]
