@@ -144,3 +144,33 @@ def test_list_folder_feeds_discovery(spark, tmp_path):
     prefix = listing.first().path.rsplit("/", 1)[0]
     found = files.discover_files(listing, prefix)
     assert sorted(r.file_name for r in found.collect()) == ["empty.csv", "orders_1.csv"]
+
+
+def test_land_raw_batch_lands_routed_files(spark, tmp_path):
+    import datetime as dt
+
+    src = tmp_path / "uploads"
+    (src / "incoming").mkdir(parents=True)
+    header = ",".join(RAW_COLUMNS["orders"])
+    # Export lines made up for the test.
+    line = "o{},c1,r1,d1,Dosa,1,120,120,UPI,Pune,delivered,2025-01-01T10:00:00,30,4"
+    (src / "incoming" / "orders_a.csv").write_text("\n".join([header] + [line.format(i) for i in range(3)]) + "\n")
+    (src / "incoming" / "menu.csv").write_text("item\nDosa\n")
+    listing = spark.createDataFrame(
+        [("incoming/orders_a.csv", "orders_a.csv", 100, dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc)),
+         ("incoming/menu.csv", "menu.csv", 10, dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc))],
+        "path string, file_name string, size_bytes long, modified_at timestamp",
+    )
+    root = tmp_path / "raw_zone"
+    listing.write.parquet(str(root / "upload_files.parquet"))
+    out = str(tmp_path / "lake")
+    stamp = dt.datetime(2025, 1, 3, 4, 5, 6, tzinfo=dt.timezone.utc)
+    manifest = jobs.land_raw_batch(spark, str(root), batch_ts=stamp, source_root=str(src), out=out)
+    rows = {r.file_name: r.landed_key for r in manifest.collect()}
+    assert rows == {"orders_a.csv": "raw/orders/20250103_040506_orders_a.csv", "menu.csv": None}
+    landed = spark.read.parquet(f"{out}/raw/orders")
+    assert sorted((r.batch, r.line_no, r.order_id) for r in landed.collect()) == [
+        ("20250103_040506", i + 1, f"o{i}") for i in range(3)
+    ]
+    jobs.land_raw_batch(spark, str(root), batch_ts=stamp + dt.timedelta(days=1), source_root=str(src), out=out)
+    assert spark.read.parquet(f"{out}/raw/orders").select("batch").distinct().count() == 2
