@@ -324,6 +324,10 @@ def event_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     return feed.event_arrival_lag(order_events(spark, root))
 
 
+def rider_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    return feed.rider_utilisation(order_events(spark, root))
+
+
 def event_json_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Packs each order's events into one JSON array, writes them one per line, reads them back."""
     path = f"{_out(spark, out, 'event_json_sink')}/feed_arrays"

@@ -223,6 +223,40 @@ WHERE status IS DISTINCT FROM 'delivered' AND (epoch_us(as_of) - epoch_us(event_
 )
 
 
+def rider_utilisation(events: DataFrame) -> DataFrame:
+    """Busy minutes per rider and UTC hour, from each order's pickup to its delivery.
+
+    Per order: pickup is the earliest out_for_delivery event, delivery the
+    earliest delivered event, and the rider the one named on that delivered
+    event (a rider can change mid-order). The busy interval is split at UTC
+    hour boundaries with ``sequence`` over the hours it touches, a handful
+    per order, and the overlaps are summed per (rider, hour).
+    """
+    timed = with_event_time(distinct_events(events))
+    per_order = timed.groupBy("order_id").agg(
+        F.min(F.when(F.col("status") == "out_for_delivery", F.col("event_time"))).alias("pickup"),
+        F.min(F.when(F.col("status") == "delivered", F.struct("event_time", "rider_id"))).alias("d"),
+    )
+    trips = per_order.select(
+        "pickup", F.col("d.event_time").alias("dropoff"), F.col("d.rider_id").alias("rider_id")
+    ).where(
+        F.col("pickup").isNotNull() & F.col("dropoff").isNotNull() & (F.col("dropoff") > F.col("pickup"))
+        & F.col("rider_id").isNotNull() & (F.col("rider_id") != "")
+    )
+    first_hour = F.unix_seconds("pickup") - F.pmod(F.unix_seconds("pickup"), F.lit(3600))
+    last_hour = F.unix_seconds("dropoff") - F.pmod(F.unix_seconds("dropoff"), F.lit(3600))
+    hours = trips.select(
+        "rider_id", "pickup", "dropoff",
+        F.explode(F.sequence(first_hour, last_hour, F.lit(3600))).alias("h"),
+    )
+    start = F.greatest(F.unix_micros("pickup"), F.col("h") * 1_000_000)
+    end = F.least(F.unix_micros("dropoff"), (F.col("h") + 3600) * 1_000_000)
+    busy = hours.select("rider_id", F.timestamp_seconds("h").alias("hour_start"), ((end - start) / 60e6).alias("m"))
+    return busy.where(F.col("m") > 0).groupBy("rider_id", "hour_start").agg(
+        F.sum("m").alias("busy_minutes"), F.count(F.lit(1)).alias("trips")
+    )
+
+
 def event_arrival_lag(events: DataFrame, late_after_secs: float = 600.0) -> DataFrame:
     """How late feed rows land after they happen, per UTC landing day (repeats included)."""
     lag = seconds_between("landed_at", "event_time")
