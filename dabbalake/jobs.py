@@ -109,34 +109,42 @@ def clean_payments(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders, revenue, average order value and customers per city."""
     return reports.revenue_by_city(processed(spark, root, "orders"))
 
 
 def top10_restaurants(spark: SparkSession, root: str) -> DataFrame:
+    """Restaurant groups (name, city, cuisine) with the most rated delivered orders."""
     return reports.top10_restaurants(processed(spark, root, "orders"), processed(spark, root, "restaurants"))
 
 
 def delivery_speed_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Average, fastest and slowest delivery minutes per city, fastest first."""
     return reports.delivery_speed_by_city(processed(spark, root, "orders"))
 
 
 def popular_items(spark: SparkSession, root: str) -> DataFrame:
+    """The k most often delivered menu items, with revenue and average price."""
     return reports.popular_items(processed(spark, root, "orders"))
 
 
 def payment_method_split(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions, value and share of transactions per payment method."""
     return reports.payment_method_split(processed(spark, root, "orders"))
 
 
 def cancellation_rate_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, cancellations, deliveries and cancellation rate per city, worst first."""
     return reports.cancellation_rate_by_city(processed(spark, root, "orders"))
 
 
 def top10_riders(spark: SparkSession, root: str) -> DataFrame:
+    """The k riders with the most rated deliveries, each with at least min_deliveries."""
     return reports.top10_riders(processed(spark, root, "orders"), processed(spark, root, "riders"))
 
 
 def daily_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Orders placed, delivered, cancelled and delivered revenue per calendar day."""
     return reports.daily_growth(processed(spark, root, "orders"))
 
 
@@ -187,84 +195,104 @@ def payment_analysis(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def city_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered revenue per city and calendar month, with month-over-month growth."""
     return trends.city_monthly_revenue(processed(spark, root, "orders"))
 
 
 def daily_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered revenue for every calendar day in range, empty days as 0, with day-over-day growth."""
     return trends.daily_revenue_growth(processed(spark, root, "orders"))
 
 
 def hourly_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per city, ISO weekday and wall-clock hour, with delivered and cancelled counts."""
     return trends.hourly_demand(processed(spark, root, "orders"))
 
 
 def top_items_per_city(spark: SparkSession, root: str) -> DataFrame:
+    """The k most often delivered items of each city, ranked."""
     return trends.top_items_per_city(processed(spark, root, "orders"))
 
 
 def status_mix_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per status per city in one wide row; other statuses, NULL included, apart."""
     return trends.status_mix_by_city(processed(spark, root, "orders"))
 
 
 def restaurant_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders, GMV, delivery time and ratings per restaurant and day."""
     return restaurants.restaurant_daily_kpis(processed(spark, root, "orders"))
 
 
 def cuisine_revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders, revenue, restaurants and rating per cuisine and order city."""
     return restaurants.cuisine_revenue_by_city(processed(spark, root, "orders"), processed(spark, root, "restaurants"))
 
 
 def restaurant_rank_in_city(spark: SparkSession, root: str) -> DataFrame:
+    """Ranks every restaurant with delivered orders by GMV within its own city."""
     return restaurants.restaurant_rank_in_city(processed(spark, root, "orders"), processed(spark, root, "restaurants"))
 
 
 def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders per whole customer rating 1 to 5, per restaurant."""
     return restaurants.rating_distribution(processed(spark, root, "orders"))
 
 
 def inactive_restaurant_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders still reaching restaurants marked inactive, per restaurant."""
     return restaurants.inactive_restaurant_orders(
         processed(spark, root, "orders"), processed(spark, root, "restaurants")
     )
 
 
 def rider_daily_load(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries, delivery minutes and cities covered per rider and day."""
     return riders.rider_daily_load(processed(spark, root, "orders"))
 
 
 def customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per-customer orders, deliveries, spend, first and last order and restaurants used."""
     return customers.customer_summary(processed(spark, root, "orders"), processed(spark, root, "customers"))
 
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly retention of cohorts defined by the month of a customer's first delivery."""
     return customers.customer_cohort_retention(processed(spark, root, "orders"))
 
 
 def new_vs_returning_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, ordering customers split into new (first delivery that day) and returning."""
     return customers.new_vs_returning_customers(processed(spark, root, "orders"))
 
 
 def delivery_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact nearest-rank median, 90th and 99th percentile delivery minutes per city."""
     return distribution.delivery_time_percentiles(processed(spark, root, "orders"))
 
 
 def approx_delivery_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile delivery minutes per city."""
     return distribution.approx_delivery_time_percentiles(processed(spark, root, "orders"))
 
 
 def approx_unique_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct delivered customers per city and day (HyperLogLog++)."""
     return distribution.approx_unique_customers(processed(spark, root, "orders"))
 
 
 def stratified_order_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """A repeatable sample keeping each order with probability ``fraction`` in every city."""
     return distribution.stratified_order_sample(processed(spark, root, "orders"), fraction, seed)
 
 
 def derive_payments(spark: SparkSession, root: str) -> DataFrame:
+    """The one expected payment of each order not cancelled (a NULL status is kept)."""
     return payments.derive_payments(processed(spark, root, "orders"))
 
 
 def price_check(spark: SparkSession, root: str) -> DataFrame:
+    """Checks each order's total against the pricing rule."""
     return payments.price_check(processed(spark, root, "orders"))
 
 
@@ -274,18 +302,22 @@ def price_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Matches payments to orders and flags missing, orphan and mismatched payments."""
     return payments.payment_reconciliation(processed(spark, root, "orders"), processed(spark, root, "payments"))
 
 
 def payment_gateway_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Payment outcomes per gateway and status: counts, value and share of the gateway."""
     return payments.payment_gateway_summary(processed(spark, root, "payments"))
 
 
 def payment_retry_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with a failed payment: how many failed, whether and how fast a retry succeeded."""
     return payments.payment_retry_chains(processed(spark, root, "payments"))
 
 
 def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing batch: raw order rows, dated rows, rows landing over a day late, largest delay."""
     return quality.late_landing_report(read_raw(spark, root, "orders"))
 
 
@@ -301,30 +333,37 @@ def order_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expand_order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Each delivered order as its five status steps, placed to delivered."""
     return feed.expand_order_lifecycle(processed(spark, root, "orders"))
 
 
 def latest_order_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's latest whole event and its count of distinct events."""
     return feed.latest_order_state(order_events(spark, root))
 
 
 def event_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Orders reaching each lifecycle step, with conversion from placed and from the previous step."""
     return feed.event_funnel(order_events(spark, root))
 
 
 def lifecycle_step_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds from placement to each later status, per order with a placed event."""
     return feed.lifecycle_step_durations(order_events(spark, root))
 
 
 def stalled_feed_orders(spark: SparkSession, root: str, stall_minutes: float = 120.0) -> DataFrame:
+    """Orders whose latest status is not delivered and that have been quiet too long."""
     return feed.stalled_feed_orders(order_events(spark, root), stall_minutes)
 
 
 def event_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How late feed rows land after they happen, per UTC landing day (repeats included)."""
     return feed.event_arrival_lag(order_events(spark, root))
 
 
 def rider_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Busy minutes per rider and UTC hour, from each order's pickup to its delivery."""
     return feed.rider_utilisation(order_events(spark, root))
 
 
@@ -344,14 +383,17 @@ def upload_listing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discover_files(spark: SparkSession, root: str, folder: str = "incoming") -> DataFrame:
+    """CSV files waiting directly in ``folder``, with their size in KiB."""
     return files.discover_files(upload_listing(spark, root), folder)
 
 
 def route_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed file with the raw table its name routes it to."""
     return files.route_files(upload_listing(spark, root))
 
 
 def upload_volume_by_table(spark: SparkSession, root: str) -> DataFrame:
+    """Files and bytes waiting in the listing per destination raw table."""
     return files.upload_volume_by_table(upload_listing(spark, root))
 
 
@@ -415,19 +457,23 @@ def quarantine_bad_orders(spark: SparkSession, root: str, out: str | None = None
 
 
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated keys across the five raw tables."""
     return quality.duplicate_key_report(_raws(spark, root))
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls, missing values, exact distinct counts and longest text of every raw column."""
     return quality.column_profile(_raws(spark, root))
 
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Order references to customers, restaurants or riders missing from the dimensions."""
     dims = {t: processed(spark, root, t) for t in ("customers", "restaurants", "riders")}
     return quality.orphan_references(processed(spark, root, "orders"), dims)
 
 
 def conform_types(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog type of every column of the processed tables, from their schemas."""
     return quality.conform_types(spark, {t: processed(spark, root, t) for t in refresh.TABLES})
 
 
@@ -506,6 +552,7 @@ def incremental_clean_orders(
 
 
 def threshold_monitor(spark: SparkSession, root: str, threshold: float = 1.0) -> DataFrame:
+    """One verdict per (bucket, storage_type) and every day of the table's range."""
     return storage.threshold_monitor(read_table(spark, root, "storage_metrics"), threshold=threshold)
 
 
@@ -514,20 +561,24 @@ def threshold_monitor(spark: SparkSession, root: str, threshold: float = 1.0) ->
 
 
 def linked_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer id with the smallest id of its component and the component's size."""
     ensure_checkpoint_dir(spark)
     return accounts.linked_customer_accounts(read_raw(spark, root, "customers"))
 
 
 def customer_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Segments delivered customers into k groups forming a k-means fixed point."""
     ensure_checkpoint_dir(spark)
     return segments.customer_segments(processed(spark, root, "orders"), k)
 
 
 def delivery_time_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicts delivery minutes from city, hour, weekday, quantity, item and prep time."""
     return models.delivery_time_model(processed(spark, root, "orders"), processed(spark, root, "restaurants"))
 
 
 def cancel_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Estimates the chance that an order is cancelled from facts known at placement."""
     return models.cancel_risk_model(processed(spark, root, "orders"))
 
 
@@ -572,152 +623,190 @@ def catalog_table(spark: SparkSession, root: str, out: str | None = None, db: st
 
 
 def project(spark: SparkSession, root: str) -> DataFrame:
+    """Selects, renames and derives columns."""
     return building_blocks.project(_orders(spark, root))
 
 
 def filter_equal(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose status is exactly 'delivered' (case-sensitive, no trimming)."""
     return building_blocks.filter_equal_delivered(_orders(spark, root))
 
 
 def filter_not_equal(spark: SparkSession, root: str) -> DataFrame:
+    """SQL inequality: status <> 'cancelled' drops NULL statuses."""
     return building_blocks.filter_not_equal_cancelled(_orders(spark, root))
 
 
 def filter_distinct_from(spark: SparkSession, root: str) -> DataFrame:
+    """Null-safe inequality: NULL statuses are kept."""
     return building_blocks.filter_distinct_from_cancelled(_orders(spark, root))
 
 
 def filter_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders that have delivery minutes (non-NULL test AND-ed with another)."""
     return building_blocks.filter_not_null_minutes(_orders(spark, root))
 
 
 def filter_not_blank(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose rider_id is neither NULL nor ''; white space passes."""
     return building_blocks.filter_not_blank_rider(_orders(spark, root))
 
 
 def filter_range(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with 1 <= delivery_mins <= 180; NULL is dropped."""
     return building_blocks.filter_range_minutes(_orders(spark, root))
 
 
 def drop_missing(spark: SparkSession, root: str) -> DataFrame:
+    """Raw order rows left after dropping those missing order_id or total_amount."""
     return building_blocks.drop_missing_orders(read_raw(spark, root, "orders"))
 
 
 def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
+    """The first raw row (file order) of each customer_id; NULL ids count as one key."""
     return building_blocks.dedup_keep_first_customers(read_raw(spark, root, "customers"))
 
 
 def join_inner(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders joined to their restaurant; orders of unknown restaurants vanish."""
     return building_blocks.join_inner_restaurants(_orders(spark, root), processed(spark, root, "restaurants"))
 
 
 def join_left(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders per restaurant id, then the restaurant's name (NULL when unknown)."""
     return building_blocks.join_left_restaurants(_orders(spark, root), processed(spark, root, "restaurants"))
 
 
 def group_by(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per (city, status); NULL is a group of its own."""
     return building_blocks.group_by_city_status(_orders(spark, root))
 
 
 def group_by_non_null(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per (city, status) after dropping rows with a NULL key."""
     return building_blocks.group_by_non_null_city_status(_orders(spark, root))
 
 
 def group_by_expression(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per computed calendar day of a valid placed_at (NULL day is a group)."""
     return building_blocks.group_by_order_date(_orders(spark, root))
 
 
 def agg_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, and non-NULL ratings, per city."""
     return building_blocks.agg_count(_orders(spark, root))
 
 
 def agg_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of amounts per city (NULLs skipped)."""
     return building_blocks.agg_sum(_orders(spark, root))
 
 
 def agg_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Mean delivery minutes per city; NULL when a city has none."""
     return building_blocks.agg_avg(_orders(spark, root))
 
 
 def agg_min_max(spark: SparkSession, root: str) -> DataFrame:
+    """Smallest and largest delivery minutes per city."""
     return building_blocks.agg_min_max(_orders(spark, root))
 
 
 def agg_count_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct customers per city, ignoring NULL."""
     return building_blocks.agg_count_distinct(_orders(spark, root))
 
 
 def agg_count_if(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled orders per city; 0 when none."""
     return building_blocks.agg_count_if(_orders(spark, root))
 
 
 def agg_sum_if(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered revenue per city; 0, not NULL, when a city has no delivery."""
     return building_blocks.agg_sum_if(_orders(spark, root))
 
 
 def having(spark: SparkSession, root: str) -> DataFrame:
+    """Restaurants with at least ``min_orders`` delivered orders (a filter on an aggregate)."""
     return building_blocks.having_busy_restaurants(_orders(spark, root))
 
 
 def share_of_total(spark: SparkSession, root: str) -> DataFrame:
+    """Each status's order count as a percentage of all orders (unrounded)."""
     return building_blocks.share_of_status(_orders(spark, root))
 
 
 def sort(spark: SparkSession, root: str) -> DataFrame:
+    """Cities by delivered revenue, highest first, ties by city with NULL last."""
     return building_blocks.sort_cities_by_revenue(_orders(spark, root))
 
 
 def top_k(spark: SparkSession, root: str) -> DataFrame:
+    """The k customers with the most delivered orders, ties by customer_id."""
     return building_blocks.top_k_customers(_orders(spark, root))
 
 
 def null_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Raw amount text and the same value with missing-value tokens as NULL."""
     return building_blocks.null_tokens_amount(read_raw(spark, root, "orders"))
 
 
 def normalize_text(spark: SparkSession, root: str) -> DataFrame:
+    """Raw city text upper-cased and stripped of outer Unicode white space."""
     return building_blocks.normalize_city(read_raw(spark, root, "orders"))
 
 
 def to_number(spark: SparkSession, root: str) -> DataFrame:
+    """Raw amount text parsed as a number; junk and missing give NULL."""
     return building_blocks.to_number_amount(read_raw(spark, root, "orders"))
 
 
 def fill_null(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed raw amount with NULL replaced by 0."""
     return building_blocks.fill_null_amount(read_raw(spark, root, "orders"))
 
 
 def to_int(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery minutes rounded half away from zero to an INT."""
     return building_blocks.to_int_minutes_col(_orders(spark, root))
 
 
 def round_half_up(spark: SparkSession, root: str) -> DataFrame:
+    """Mean order value per city rounded half away from zero to 2 places."""
     return building_blocks.round_half_up_value(_orders(spark, root))
 
 
 def round_half_even(spark: SparkSession, root: str) -> DataFrame:
+    """Mean order value per city rounded half to even to 2 places."""
     return building_blocks.round_half_even_value(_orders(spark, root))
 
 
 def percentage(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled orders × 100 / orders per city, multiplying first, unrounded."""
     return building_blocks.percentage_cancelled(_orders(spark, root))
 
 
 def case_when(spark: SparkSession, root: str) -> DataFrame:
+    """Order size band; a NULL amount takes the ELSE branch."""
     return building_blocks.case_when_size(_orders(spark, root))
 
 
 def parse_timestamp_strict(spark: SparkSession, root: str) -> DataFrame:
+    """placed_at parsed strictly as yyyy-MM-ddTHH:mm:ss (UTC); anything else NULL."""
     return building_blocks.parse_placed_strict(_orders(spark, root))
 
 
 def parse_timestamp_lenient(spark: SparkSession, root: str) -> DataFrame:
+    """placed_at parsed with the order-time format, junk NULL, fraction-free only."""
     return building_blocks.parse_placed_lenient(_orders(spark, root))
 
 
 def to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar day of a valid placed_at, with no zone shift."""
     return building_blocks.to_date_placed(_orders(spark, root))
 
 
 def format_datetime(spark: SparkSession, root: str) -> DataFrame:
+    """A valid placed_at rendered as an ISO day and as a compact landing stamp."""
     return building_blocks.format_placed(_orders(spark, root))
