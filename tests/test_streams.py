@@ -51,10 +51,14 @@ def test_ingest_reads_indented_arrays_and_resumes(spark, tmp_path):
     _write_file(src, "b.json", [_event("e3", "o2", "placed", "2025-01-01T11:00:00")],
                 dt.datetime(2025, 1, 1, 11, 5, tzinfo=UTC))
     _run(fs.start_event_ingest(spark, src, table, ck))
-    got = spark.read.parquet(table)
+    got = fs.ingested_events(spark, table)
     assert got.count() == 3 and got.where(F.col("event_time").isNull()).count() == 0
     landed = {r.file_name: r.landed_at for r in got.select("file_name", "landed_at").distinct().collect()}
     assert landed["b.json"] == dt.datetime(2025, 1, 1, 11, 5)
+    # The ingested table feeds the de-duplicating stream directly.
+    once = str(tmp_path / "once")
+    _run(fs.start_event_dedup(spark, table, once, str(tmp_path / "ck_once")))
+    assert fs.deduped_events(spark, once).count() == 3
 
 
 def test_single_line_arrays_need_multiline_off(spark, tmp_path):
