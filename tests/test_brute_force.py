@@ -60,3 +60,41 @@ def test_clean_orders_matches_row_by_row_python(spark, data_dir, folder):
         g = got[k]
         for a, b in zip(g, w):
             assert a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b)), (k, g, w)
+
+
+def _first_rows(raw: pd.DataFrame, key: str) -> list[dict]:
+    rows = raw.sort_values(["batch", "file_name", "line_no"], kind="mergesort")
+    seen, out = set(), []
+    for rec in rows.to_dict("records"):
+        r = {k: (_missing(v) if k != "line_no" else v) for k, v in rec.items()}
+        if r[key] in seen:
+            continue
+        seen.add(r[key])
+        out.append(r)
+    return out
+
+
+def _flag(v):
+    return {"true": True, "false": False}.get(v.lower()) if v is not None else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_restaurants_and_payments_match_row_by_row_python(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    if not os.path.isdir(root):
+        pytest.skip("no such table folder")
+    want_r = {}
+    for r in _first_rows(pd.read_parquet(os.path.join(root, "restaurant_rows.parquet")), "restaurant_id"):
+        rating = _number(r["rating"])
+        if rating is not None and 1.0 <= rating <= 5.0:
+            want_r[r["restaurant_id"]] = (r["name"], r["city"], r["cuisine"], rating, _whole(r["avg_prep_mins"]),
+                                          _flag(r["is_active"]), r["joined_date"])
+    got_r = {r[0]: tuple(r[1:]) for r in jobs.processed(spark, root, "restaurants").collect()}
+    assert got_r == want_r
+    want_p = {
+        r["payment_id"]: (r["order_id"], r["customer_id"], _whole(r["amount"]), r["method"], r["status"],
+                          r["gateway"], r["time"], r["city"])
+        for r in _first_rows(pd.read_parquet(os.path.join(root, "payment_rows.parquet")), "payment_id")
+    }
+    got_p = {r[0]: tuple(r[1:]) for r in jobs.processed(spark, root, "payments").collect()}
+    assert got_p == want_p
