@@ -98,3 +98,82 @@ def test_restaurants_and_payments_match_row_by_row_python(spark, data_dir, folde
     }
     got_p = {r[0]: tuple(r[1:]) for r in jobs.processed(spark, root, "payments").collect()}
     assert got_p == want_p
+
+
+def _orders_frame(spark, root):
+    return pd.DataFrame([r.asDict() for r in jobs.processed(spark, root, "orders").collect()])
+
+
+WALL = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}")
+
+
+def _valid_day(text):
+    if text is None or not WALL.fullmatch(text):
+        return None
+    try:
+        return pd.Timestamp(text).strftime("%Y-%m-%d") if pd.Timestamp(text).strftime("%Y-%m-%dT%H:%M:%S") == text else None
+    except ValueError:
+        return None
+
+
+def _half_even(x, places):
+    import numpy as np
+
+    return None if x is None or (isinstance(x, float) and math.isnan(x)) else float(np.rint(x * 10**places) / 10**places)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_revenue_and_top10_restaurants_match_python(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    if not os.path.isdir(root):
+        pytest.skip("no such table folder")
+    orders = _orders_frame(spark, root)
+    d = orders[orders.status == "delivered"].copy()
+    d["order_date"] = d.placed_at.map(_valid_day)
+    d = d[d.city.notna() & d.order_date.notna()]
+    want = {}
+    for (city, day), g in d.groupby(["city", "order_date"]):
+        mins = g.delivery_mins.dropna()
+        want[(city, day)] = (
+            _half_even(g.total_amount.sum(), 2), len(g), _half_even(g.total_amount.mean(), 2),
+            _half_even(mins.mean(), 1) if len(mins) else None, g.customer_id.dropna().nunique(),
+        )
+    got = {(r.city, r.order_date): tuple(r[2:]) for r in jobs.daily_revenue(spark, root).collect()}
+    assert got == want
+
+    rest = {r.restaurant_id: (r.name, r.city, r.cuisine) for r in jobs.processed(spark, root, "restaurants").collect()}
+    rated = orders[(orders.status == "delivered") & orders.customer_rating.notna() & orders.restaurant_id.isin(rest)]
+    groups = {}
+    for rec in rated.to_dict("records"):
+        g = groups.setdefault(rest[rec["restaurant_id"]], [])
+        g.append(rec)
+    rows = []
+    for key, recs in groups.items():
+        mins = [r["delivery_mins"] for r in recs if r["delivery_mins"] is not None and not math.isnan(r["delivery_mins"])]
+        avg_r = sum(r["customer_rating"] for r in recs) / len(recs)
+        rows.append((*key, len(recs), float(sum(r["total_amount"] for r in recs)),
+                     float(math.floor(avg_r * 100 + 0.5)) / 100,
+                     float(math.floor(sum(mins) / len(mins) * 10 + 0.5)) / 10 if mins else None))
+    rows.sort(key=lambda r: (-r[3], *[(v is None, v or "") for v in r[:3]]))
+    got = [tuple(r) for r in jobs.top10_restaurants(spark, root).collect()]
+    assert got == rows[:10]
+
+
+def _event_step(status):
+    return {"placed": 0, "confirmed": 1, "preparing": 2, "out_for_delivery": 3, "delivered": 4}.get(status, -1)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_latest_order_state_matches_python(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    if not os.path.isdir(root):
+        pytest.skip("no such table folder")
+    ev = pd.read_parquet(os.path.join(root, "order_events.parquet")).drop_duplicates("event_id")
+    ev["t"] = pd.to_datetime(ev["timestamp"] + "Z", utc=True, format="ISO8601")
+    ev["k"] = ev.status.map(_event_step)
+    want = {}
+    for oid, g in ev.groupby("order_id"):
+        top = g.sort_values(["t", "k", "event_id"]).iloc[-1]
+        want[oid] = (top.event_id, top.status, len(g))
+    got = {r.order_id: (r.event_id, r.status, r.events_seen) for r in jobs.latest_order_state(spark, root).collect()}
+    assert got == want
