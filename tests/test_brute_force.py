@@ -177,3 +177,56 @@ def test_latest_order_state_matches_python(spark, data_dir, folder):
         want[oid] = (top.event_id, top.status, len(g))
     got = {r.order_id: (r.event_id, r.status, r.events_seen) for r in jobs.latest_order_state(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quarantine_and_reconciliation_match_python(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    if not os.path.isdir(root):
+        pytest.skip("no such table folder")
+    raw = pd.read_parquet(os.path.join(root, "order_rows.parquet")).sort_values(
+        ["batch", "file_name", "line_no"], kind="mergesort"
+    )
+    want_q, seen = {}, set()
+    for r in raw.to_dict("records"):
+        oid, amt = _missing(r["order_id"]), _missing(r["total_amount"])
+        key = (r["batch"], r["file_name"], r["line_no"])
+        if oid is None:
+            reason = "missing_order_id"
+        elif amt is None:
+            reason = "missing_amount"
+        elif oid in seen:
+            reason = "duplicate"
+        else:
+            seen.add(oid)
+            reason = "junk_amount" if _number(amt) is None else None
+        if reason:
+            want_q[key] = (r["order_id"], r["total_amount"], reason)
+    got_q = {(r.batch, r.file_name, r.line_no): (r.order_id, r.total_amount, r.reason)
+             for r in jobs.quarantine_bad_orders(spark, root).collect()}
+    assert got_q == want_q
+
+    orders = {r.order_id: (r.total_amount, r.status) for r in jobs.processed(spark, root, "orders").collect()}
+    pays = {}
+    for r in jobs.processed(spark, root, "payments").collect():
+        if r.order_id is not None:
+            pays.setdefault(r.order_id, []).append(r)
+    want_r = {}
+    for oid in set(orders) | set(pays):
+        amount, status = orders.get(oid, (None, None))
+        ps = pays.get(oid, [])
+        ok = [p for p in ps if p.status == "success"]
+        paid = sum(p.amount for p in ok if p.amount is not None)
+        if oid not in orders:
+            issue = "no_order"
+        elif status == "cancelled":
+            issue = "cancelled"
+        elif not ok:
+            issue = "no_payment"
+        elif float(paid) != amount:
+            issue = "amount_mismatch"
+        else:
+            issue = "ok"
+        want_r[oid] = (amount, status, len(ps), len(ok), sum(p.status == "refunded" for p in ps), paid, issue)
+    got_r = {r.order_id: tuple(r[1:]) for r in jobs.payment_reconciliation(spark, root).collect()}
+    assert got_r == want_r
