@@ -230,3 +230,70 @@ def test_quarantine_and_reconciliation_match_python(spark, data_dir, folder):
         want_r[oid] = (amount, status, len(ps), len(ok), sum(p.status == "refunded" for p in ps), paid, issue)
     got_r = {r.order_id: tuple(r[1:]) for r in jobs.payment_reconciliation(spark, root).collect()}
     assert got_r == want_r
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_customer_cohorts_match_python(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    if not os.path.isdir(root):
+        pytest.skip("no such table folder")
+    orders = _orders_frame(spark, root)
+    kept = orders[(orders.status == "delivered") & orders.customer_id.notna()].copy()
+    kept["day"] = kept.placed_at.map(_valid_day)
+    kept = kept[kept.day.notna()]
+    kept["month"] = kept.day.str[:7]
+    first_month = kept.groupby("customer_id").month.min()
+    cohort_size = first_month.value_counts()
+    want = {}
+    for (cust, month) in set(zip(kept.customer_id, kept.month)):
+        c = first_month[cust]
+        since = (int(month[:4]) - int(c[:4])) * 12 + int(month[5:]) - int(c[5:])
+        want[(c, since)] = want.get((c, since), 0) + 1
+    got = {(r.cohort_month.strftime("%Y-%m"), r.months_since): (r.active_customers, r.cohort_size, r.retention_pct)
+           for r in jobs.customer_cohort_retention(spark, root).collect()}
+    assert got == {k: (v, int(cohort_size[k[0]]), v * 100.0 / int(cohort_size[k[0]])) for k, v in want.items()}
+
+    first_day = kept.groupby("customer_id").day.min()
+    want_days = {}
+    for day, g in kept.groupby("day"):
+        active = set(g.customer_id)
+        new = sum(1 for c in active if first_day[c] == day)
+        want_days[day] = (len(g), len(active), new, len(active) - new)
+    got_days = {r.order_date.strftime("%Y-%m-%d"): tuple(r[1:]) for r in jobs.new_vs_returning_customers(spark, root).collect()}
+    assert got_days == want_days
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_funnel_and_step_durations_match_python(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    if not os.path.isdir(root):
+        pytest.skip("no such table folder")
+    ev = pd.read_parquet(os.path.join(root, "order_events.parquet")).drop_duplicates("event_id")
+    ev["t"] = pd.to_datetime(ev["timestamp"] + "Z", utc=True, format="ISO8601")
+    steps = ["placed", "confirmed", "preparing", "out_for_delivery", "delivered"]
+    reached = [ev[ev.status == s].order_id.nunique() for s in steps]
+    got = {r.status: (r.step, r.orders_reached, r.pct_of_placed, r.pct_of_previous) for r in jobs.event_funnel(spark, root).collect()}
+    for i, s in enumerate(steps):
+        step, n, placed_pct, prev_pct = got[s]
+        assert (step, n) == (i, reached[i])
+        assert math.isclose(placed_pct, n * 100.0 / reached[0])
+        assert prev_pct is None if i == 0 else math.isclose(prev_pct, n * 100.0 / reached[i - 1])
+
+    want = {}
+    for oid, g in ev.groupby("order_id"):
+        placed = g[g.status == "placed"].sort_values(["t", "city"])
+        if placed.empty:
+            continue
+        t0 = placed.t.iloc[0]
+        secs = []
+        for s in steps[1:]:
+            ts = g[g.status == s].t
+            secs.append(None if ts.empty else (ts.min() - t0).total_seconds())
+        want[oid] = (placed.city.iloc[0], *secs)
+    got = {r.order_id: tuple(r[1:]) for r in jobs.lifecycle_step_durations(spark, root).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert g[0] == w[0]
+        for a, b in zip(g[1:], w[1:]):
+            assert (a is None and b is None) or math.isclose(a, b, abs_tol=1e-6)
