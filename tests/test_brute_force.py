@@ -297,3 +297,42 @@ def test_funnel_and_step_durations_match_python(spark, data_dir, folder):
         assert g[0] == w[0]
         for a, b in zip(g[1:], w[1:]):
             assert (a is None and b is None) or math.isclose(a, b, abs_tol=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rankings_match_python(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    if not os.path.isdir(root):
+        pytest.skip("no such table folder")
+    orders = _orders_frame(spark, root)
+    delivered = orders[orders.status == "delivered"]
+    rest = {r.restaurant_id: r.city for r in jobs.processed(spark, root, "restaurants").collect()}
+    per = {}
+    for rec in delivered[delivered.restaurant_id.isin(rest)].to_dict("records"):
+        n, gmv = per.get(rec["restaurant_id"], (0, 0.0))
+        per[rec["restaurant_id"]] = (n + 1, gmv + rec["total_amount"])
+    city_of = {rid: (None if rest[rid] is None else rest[rid].upper().strip(WHITE_SPACE)) for rid in per}
+    want = {}
+    for rid, (n, gmv) in per.items():
+        larger = sum(1 for o, (_, g) in per.items() if city_of[o] == city_of[rid] and g > gmv)
+        want[rid] = (city_of[rid], n, gmv, 1 + larger)
+    got = {r.restaurant_id: (r.city, r.orders, r.gmv, r.city_rank) for r in jobs.restaurant_rank_in_city(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        assert got[k][0] == w[0] and got[k][1] == w[1] and math.isclose(got[k][2], w[2]) and got[k][3] == w[3]
+
+    items = {}
+    for rec in delivered.to_dict("records"):
+        key = (rec["city"], rec["item_name"])
+        n, rev = items.get(key, (0, 0.0))
+        items[key] = (n + 1, rev + rec["total_amount"])
+    want_top = {}
+    for city in {c for c, _ in items}:
+        ranked = sorted(((i, v) for (c, i), v in items.items() if c == city),
+                        key=lambda x: (-x[1][0], x[0] is None, x[0] or ""))
+        for pos, (item, (n, rev)) in enumerate(ranked[:3], start=1):
+            want_top[(city, pos)] = (item, n, rev)
+    got_top = {(r.city, r.item_rank): (r.item_name, r.times_ordered, r.revenue) for r in jobs.top_items_per_city(spark, root).collect()}
+    assert got_top.keys() == want_top.keys()
+    for k, w in want_top.items():
+        assert got_top[k][:2] == w[:2] and math.isclose(got_top[k][2], w[2])
