@@ -336,3 +336,36 @@ def test_rankings_match_python(spark, data_dir, folder):
     assert got_top.keys() == want_top.keys()
     for k, w in want_top.items():
         assert got_top[k][:2] == w[:2] and math.isclose(got_top[k][2], w[2])
+
+
+def _half_up(x, places):
+    return float(math.floor(x * 10**places + 0.5)) / 10**places if x >= 0 else -float(math.floor(-x * 10**places + 0.5)) / 10**places
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rider_reports_match_python(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    if not os.path.isdir(root):
+        pytest.skip("no such table folder")
+    orders = _orders_frame(spark, root)
+    riders = {r.rider_id: (r.name, r.city, r.vehicle_type) for r in jobs.processed(spark, root, "riders").collect()}
+    d = orders[(orders.status == "delivered") & orders.rider_id.notna()]
+    want = {}
+    for rid, g in d.groupby("rider_id"):
+        mins, rating = g.delivery_mins.dropna(), g.customer_rating.dropna()
+        want[rid] = (len(g), _half_even(mins.mean(), 1) if len(mins) else None,
+                     _half_even(rating.mean(), 2) if len(rating) else None, g.city.dropna().nunique(),
+                     *riders.get(rid, (None, None, None)))
+    got = {r.rider_id: tuple(r[1:]) for r in jobs.rider_performance(spark, root).collect()}
+    assert got == want
+
+    rated = d[d.customer_rating.notna() & d.rider_id.isin(riders)]
+    rows = []
+    for rid, g in rated.groupby("rider_id"):
+        if len(g) < 3:
+            continue
+        mins = g.delivery_mins.dropna()
+        rows.append((rid, *riders[rid], len(g), _half_up(mins.mean(), 1) if len(mins) else None,
+                     _half_up(g.customer_rating.mean(), 2)))
+    rows.sort(key=lambda r: (-r[4], r[0]))
+    assert [tuple(r) for r in jobs.top10_riders(spark, root).collect()] == rows[:10]
