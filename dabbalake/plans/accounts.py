@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dabbalake.functions import null_tokens
+from dabbalake.operators.components import connected_components
 
 
 def phone_links(raw_customers: DataFrame) -> DataFrame:
@@ -51,37 +52,21 @@ FROM ids LEFT JOIN comp USING (customer_id)
 LINKED_CUSTOMER_ACCOUNTS_SQL = _linked_sql()
 
 
-def linked_customer_accounts(raw_customers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def linked_customer_accounts(raw_customers: DataFrame) -> DataFrame:
     """Each customer id with the smallest id of its component and the component's size.
 
-    Components are found by min-label propagation over the bipartite graph of
-    ids and link keys: each round, every key takes the smallest label among
-    its ids and every id the smallest label among its keys. Both steps are
-    grouped aggregates (partial on each task, so a phone shared by a huge
-    number of accounts does not overload one task). Labels are checkpointed
-    every round to keep the plan short; the loop stops when no label changes,
-    which takes as many rounds as the longest chain of shared numbers.
+    Every phone number links its accounts to the smallest id among them, one
+    link per account however many share the number. Components of those links
+    take a number of rounds that grows with the logarithm of the longest chain.
     """
     ids = raw_customers.select(null_tokens("customer_id").alias("customer_id")).where(
         F.col("customer_id").isNotNull()
     ).distinct()
-    edges = phone_links(raw_customers).checkpoint()
-    labels = edges.select("customer_id", F.col("customer_id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "customer_id").groupBy("link_key").agg(F.min("label").alias("label"))
-        proposed = edges.join(key_label, "link_key").groupBy("customer_id").agg(F.min("label").alias("proposed"))
-        updated = labels.join(proposed, "customer_id", "left").select(
-            "customer_id",
-            F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            (F.coalesce("proposed", "label") < F.col("label")).alias("changed"),
-        ).checkpoint()
-        labels = updated.select("customer_id", "label")
-        if updated.where("changed").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"linked accounts did not settle within {max_rounds} rounds")
-    grouped = ids.join(labels, "customer_id", "left").select(
-        "customer_id", F.coalesce("label", "customer_id").alias("group_id")
+    links = phone_links(raw_customers)
+    first = links.groupBy("link_key").agg(F.min("customer_id").alias("first_id"))
+    components = connected_components(links.join(first, "link_key"), "customer_id", "first_id")
+    grouped = ids.join(components, F.col("customer_id") == F.col("node"), "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("group_id")
     )
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return grouped.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
