@@ -26,7 +26,7 @@ from dabbalake.llm.tokens import library_ids
 
 MAX_PIECE = 8  # bytes; such a piece fits a 64-bit integer
 MAX_WORD = 40
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 400_000
 #: Documents of each language that the piece counts come from.
 SAMPLE_PER_LANGUAGE = 1500
 _ASCII_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])

@@ -22,6 +22,9 @@ from dabbalake.llm import words
 from dabbalake.llm.elias_fano import EliasFano
 from dabbalake.llm.tokens import library_ids
 
+#: Text that one shard holds, about; a longer document has a shard to itself.
+SHARD_BYTES = 4 << 20
+
 CODE = "struct<count:long,width:int,lower:binary,upper:binary,samples:binary>"
 SHARD = f"part int, number int, n_ids long, id_bytes int, ids binary, ends {CODE}, n_null long, first_doc long, doc_ids {CODE}"
 
@@ -43,7 +46,7 @@ def write(docs: DataFrame, tokenizer_path: str, out: str, end_id: int, id_column
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, number = library_ids(tokenizer_path), 0
         for batch in batches:
-            for first, end, data, offsets in words.chunks(batch.column(1)):
+            for first, end, data, offsets in words.chunks(batch.column(1), SHARD_BYTES):
                 ids, at = with_end(*known.of(data, offsets), end_id)
                 kind = "<u2" if ids.max() < 1 << 16 else "<u4"
                 names = batch.column(0).slice(first, end - first)

@@ -10,6 +10,7 @@ pieces they have met, up to a bound, and look up whole chunks with numpy.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -17,7 +18,9 @@ from tokenizers import Tokenizer
 from dabbalake.llm import words
 
 #: Pieces that a worker keeps; beyond that it starts afresh.
-KEPT_PIECES = 2_000_000
+KEPT_PIECES = 500_000
+#: Pieces that the tokenizers library encodes in one call; each takes it about a kilobyte meanwhile.
+AT_ONCE = 4_000
 
 
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
@@ -98,9 +101,12 @@ def library_ids(path: str) -> PieceIds:
         tokenizer.no_padding()
 
         def encode(pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-            found = [x.ids for x in tokenizer.encode_batch_fast(list(pieces), add_special_tokens=False)]
-            counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-            return np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(counts.sum())), counts
+            ids, counts = [], []
+            for i in range(0, len(pieces), AT_ONCE):
+                found = [x.ids for x in tokenizer.encode_batch_fast(pieces[i : i + AT_ONCE], add_special_tokens=False)]
+                counts.append(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
+                ids.append(np.fromiter(chain.from_iterable(found), dtype=np.uint32))
+            return np.concatenate(ids), np.concatenate(counts)
 
         _WORKER[path] = PieceIds(encode)
     return _WORKER[path]

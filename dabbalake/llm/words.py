@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in groups of about this many bytes, to bound memory.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 #: Positions that one table of powers covers.
 BLOCK = 1 << 18
 #: Words of one shingle, as near-duplicate detection uses them.
