@@ -29,6 +29,7 @@ MAX_WORD = 40
 KEPT_WORDS = 400_000
 #: Documents of each language that the piece counts come from.
 SAMPLE_PER_LANGUAGE = 1500
+SHARES = 30
 _ASCII_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 
 
@@ -44,8 +45,11 @@ class Model:
 def train(labelled: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
     """Counts pieces in up to ``per_language`` documents of each language, chosen by a hash of their id."""
     rows = labelled.select(labelled[id_column].alias("doc_id"), labelled[text_column].alias("text"), labelled[lang_column].alias("lang")).where("lang is not null and text is not null")
-    rank = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("doc_id", "lang").withColumn("nth", F.row_number().over(rank)).where(F.col("nth") <= per_language).select("doc_id").distinct()
+    # each language is dealt into equal shares, so that a common one does not fill one task
+    share = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(SHARES))
+    rank = Window.partitionBy("lang", "share").orderBy(F.xxhash64("doc_id"), "doc_id")
+    ranked = rows.select("doc_id", "lang", share.alias("share")).withColumn("nth", F.row_number().over(rank))
+    chosen = ranked.where(F.col("nth") <= -(-per_language // SHARES)).select("doc_id").distinct()
     # at most per_language ids for each language
     sample = rows.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
 
