@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dabbalake.functions import format_utc
 from dabbalake.plans import (
     accounts,
     building_blocks,
@@ -73,6 +75,12 @@ def processed(spark: SparkSession, root: str, table: str) -> DataFrame:
     return cleaning.CLEANERS[table](read_raw(spark, root, table))
 
 
+def _is_processed_lake(spark: SparkSession, lake: str) -> bool:
+    """Whether ``processed`` reads the tables under ``lake``, which must then not be replaced from themselves."""
+    configured = spark.conf.get(PROCESSED_LAKE_CONF, None)
+    return bool(configured) and configured.rstrip("/").removeprefix("file:") == lake.rstrip("/").removeprefix("file:")
+
+
 def _clean_and_store(spark: SparkSession, root: str, table: str, out: str | None) -> DataFrame:
     path = zone_path(_out(spark, out, f"clean_{table}"), "processed", table)
     write_parquet(cleaning.CLEANERS[table](read_raw(spark, root, table)), path)
@@ -397,6 +405,17 @@ def upload_volume_by_table(spark: SparkSession, root: str) -> DataFrame:
     return files.upload_volume_by_table(upload_listing(spark, root))
 
 
+def _landed_batches(spark: SparkSession, manifest: str) -> set[str]:
+    """Stamps of the batches landed so far; none if there is no manifest yet."""
+    try:
+        found = read_parquet(spark, manifest)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    return {r["batch"] for r in found.select("batch").distinct().collect()}
+
+
 def land_raw_batch(
     spark: SparkSession,
     root: str,
@@ -408,17 +427,30 @@ def land_raw_batch(
     """Lands the discovered upload files under one batch stamp and returns the manifest.
 
     The manifest is appended to ``<out>/raw/_manifest`` (partitioned by batch,
-    earlier batches kept). When ``source_root`` holds the listed files, each
-    routed CSV is also landed as raw text rows under ``<out>/raw/<table>``.
-    Without ``batch_ts`` the stamp is the newest listed modification time, so
-    landing the same listing twice reuses one stamp.
+    earlier batches kept) once everything else is written. When
+    ``source_root`` holds the listed files, each routed CSV is also landed as
+    raw text rows under ``<out>/raw/<table>``. A stamp is used once: landing
+    under one that the manifest holds is an error. Without ``batch_ts`` the
+    stamp is the newest listed modification time, or the first free second
+    after it.
     """
     listing = upload_listing(spark, root)
+    lake = _out(spark, out, "land_raw_batch")
+    used = _landed_batches(spark, f"{lake}/raw/_manifest")
     if batch_ts is None:
-        batch_ts = listing.agg(F.max("modified_at")).first()[0]
+        newest = listing.agg(format_utc(F.max("modified_at"), "yyyy-MM-dd'T'HH:mm:ss")).first()[0]
+        batch_ts = dt.datetime.fromisoformat(newest) if newest else dt.datetime.fromtimestamp(0, dt.timezone.utc)
+        while files.batch_stamp(batch_ts) in used:
+            batch_ts += dt.timedelta(seconds=1)
     stamp = files.batch_stamp(batch_ts)
-    lake = _out(spark, out, "land_raw_batch")
+    if stamp in used:
+        raise ValueError(f"batch {stamp} has landed before")
     manifest = files.land_manifest(listing, stamp, folder)
+    if source_root:
+        routed = manifest.where(F.col("landed_key").isNotNull()).select("path", "table_name").collect()
+        for table in sorted({r["table_name"] for r in routed}):
+            paths = [f"{source_root.rstrip('/')}/{r['path']}" for r in routed if r["table_name"] == table]
+            csv.land_csv(spark, paths, RAW_COLUMNS[table], stamp, f"{lake}/raw/{table}")
     (
         manifest.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -426,14 +458,15 @@ def land_raw_batch(
         .parquet(f"{lake}/raw/_manifest")
     )
     stored = read_parquet(spark, f"{lake}/raw/_manifest").where(F.col("batch") == stamp)
-    if source_root:
-        routed = stored.where(F.col("landed_key").isNotNull()).select("path", "table_name").collect()
-        for table in sorted({r["table_name"] for r in routed}):
-            paths = [f"{source_root.rstrip('/')}/{r['path']}" for r in routed if r["table_name"] == table]
-            csv.land_csv(spark, paths, RAW_COLUMNS[table], stamp, f"{lake}/raw/{table}")
     return stored.select("path", "file_name", "table_name", "size_kb", "batch", "landed_key")
 
 
+def refresh_landed(spark: SparkSession, lake: str, db: str = "delivery_db") -> DataFrame:
+    """Full refresh of a lake from the exports landed in it by ``land_raw_batch``."""
+    raws = {t: read_parquet(spark, f"{lake}/raw/{t}") for t in refresh.TABLES}
+    return refresh.full_refresh(spark, raws, lake, db)
+
+
 def csv_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes raw order rows as header CSV and reads them back with the raw schema."""
     path = f"{_out(spark, out, 'csv_roundtrip')}/order_rows_csv"
@@ -528,8 +561,9 @@ def stage_row_counts(spark: SparkSession, root: str, out: str | None = None) ->
 def catalog_tables(spark: SparkSession, root: str, out: str | None = None, db: str = "delivery_db") -> DataFrame:
     """Stores the processed tables and registers them as db.processed_<table>."""
     lake = _out(spark, out, "catalog_tables")
-    for t in refresh.TABLES:
-        write_parquet(processed(spark, root, t), zone_path(lake, "processed", t))
+    if not _is_processed_lake(spark, lake):  # stored tables are registered where they lie
+        for t in refresh.TABLES:
+            write_parquet(processed(spark, root, t), zone_path(lake, "processed", t))
     return refresh.register_processed(spark, lake, db)
 
 
@@ -617,7 +651,8 @@ def parquet_sink(spark: SparkSession, root: str, out: str | None = None) -> Data
 def catalog_table(spark: SparkSession, root: str, out: str | None = None, db: str = "delivery_db") -> DataFrame:
     """Registers processed orders as db.processed_orders and reads the rows back by name."""
     lake = _out(spark, out, "catalog_table")
-    write_parquet(_orders(spark, root), zone_path(lake, "processed", "orders"))
+    if not _is_processed_lake(spark, lake):
+        write_parquet(_orders(spark, root), zone_path(lake, "processed", "orders"))
     refresh.register_processed(spark, lake, db, tables=("orders",))
     return spark.table(f"`{db}`.`processed_orders`")
 

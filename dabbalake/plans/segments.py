@@ -61,7 +61,7 @@ def _nearest(centers: list[tuple[float, float, float]]) -> Column:
     return best
 
 
-def customer_segments(orders: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def customer_segments(orders: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Segments delivered customers into k groups forming a k-means fixed point.
 
     Spark ML's k-means (k-means|| start) finds the clusters; Lloyd rounds then
@@ -73,7 +73,7 @@ def customer_segments(orders: DataFrame, k: int = 4, seed: int = 7, max_rounds:
     assembled = VectorAssembler(inputCols=list(_Z), outputCol="z").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-12, featuresCol="z", predictionCol="segment").fit(assembled)
     seg = model.transform(assembled).drop("z").withColumn("segment", F.col("segment").cast("int")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         means = seg.groupBy("segment").agg(*[F.avg(zc).alias(zc) for zc in _Z]).orderBy("segment").collect()
         if len(means) < k:
             raise RuntimeError("a k-means segment became empty; try another seed")

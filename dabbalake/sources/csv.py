@@ -89,6 +89,15 @@ def with_line_numbers(df: DataFrame, file_col: str = "file_name", name: str = "l
     )
 
 
+def _by_header(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """The files in groups of equal header lines, since Spark names the columns of all files it reads by one header."""
+    groups: dict[str, list[str]] = {}
+    for path in paths:
+        first = spark.read.text(path).limit(1).collect()
+        groups.setdefault(first[0][0] if first else "", []).append(path)
+    return [found for header, found in groups.items() if header]
+
+
 def land_csv(
     spark: SparkSession,
     paths: Sequence[str],
@@ -98,26 +107,30 @@ def land_csv(
 ) -> DataFrame:
     """Lands CSV export files as raw text rows with lineage under ``dest``.
 
-    Rows get ``batch``, ``file_name`` and ``line_no`` and are appended to
+    Columns are bound by each file's own header, in whatever order it has
+    them; a declared column that a file lacks is an error, an empty file has
+    no rows. Rows get ``batch``, ``file_name`` and ``line_no`` and are appended to
     ``dest`` partitioned by batch, so earlier batches are never overwritten;
     a rerun of the same batch replaces only that batch's partition.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    rows = (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(list(paths))
-    )
-    require_columns(rows, schema.names, "landed CSV")
-    rows = rows.select(
-        F.lit(batch).alias("batch"),
-        F.col("_metadata.file_name").alias("file_name"),
-        *[F.col(c) for c in columns],
-    )
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("batch", "file_name", *columns)])
+    rows = spark.createDataFrame([], schema)
+    for group in _by_header(spark, paths):
+        found = (
+            spark.read.option("header", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(group)
+        )
+        require_columns(found, columns, f"CSV at {', '.join(group)}")
+        rows = rows.unionByName(
+            found.select(
+                F.lit(batch).alias("batch"), F.col("_metadata.file_name").alias("file_name"), *[F.col(c) for c in columns]
+            )
+        )
     landed = with_line_numbers(rows).select("batch", "file_name", "line_no", *columns)
     (
         landed.write.mode("overwrite")

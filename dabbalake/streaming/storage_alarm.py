@@ -34,7 +34,7 @@ def start_threshold_monitor(
     Late samples update their own day; each micro-batch upserts the days it
     changed into the alert table. Repeated samples each count.
     """
-    rows = spark.readStream.schema(SAMPLES).parquet(source)
+    rows = spark.readStream.schema(SAMPLES).option("maxFileAge", "36500d").parquet(source)
     kept = rows.where((F.col("metric_name") == metric_name) & F.col("value").isNotNull())
     agg = kept.groupBy("bucket", "storage_type", F.window("ts", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("samples"), F.avg("value").alias("avg_value")

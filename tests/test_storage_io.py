@@ -174,3 +174,29 @@ def test_land_raw_batch_lands_routed_files(spark, tmp_path):
     ]
     jobs.land_raw_batch(spark, str(root), batch_ts=stamp + dt.timedelta(days=1), source_root=str(src), out=out)
     assert spark.read.parquet(f"{out}/raw/orders").select("batch").distinct().count() == 2
+    with pytest.raises(ValueError, match="landed before"):
+        jobs.land_raw_batch(spark, str(root), batch_ts=stamp, source_root=str(src), out=out)
+    first, second = (jobs.land_raw_batch(spark, str(root), out=out).first().batch for _ in range(2))
+    assert (first, second) == ("20250102_000000", "20250102_000001")
+
+
+def test_land_csv_binds_each_file_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n1,x\n")
+    (tmp_path / "b.csv").write_text("name,extra,id\ny,?,2\n")
+    (tmp_path / "c.csv").write_text("")
+    csv.land_csv(spark, [str(tmp_path / f) for f in ("a.csv", "b.csv", "c.csv")], ["id", "name"], "b1", str(tmp_path / "out"))
+    rows = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sorted((r.file_name, r.line_no, str(r.id), r["name"]) for r in rows) == [("a.csv", 1, "1", "x"), ("b.csv", 1, "2", "y")]
+
+
+def test_registering_a_lake_over_itself_keeps_its_rows(spark, data_dir, tmp_path):
+    lake = str(tmp_path / "lake")
+    for clean in (jobs.clean_orders, jobs.clean_customers, jobs.clean_restaurants, jobs.clean_riders, jobs.clean_payments):
+        clean(spark, f"{data_dir}/sf0.001", out=lake)
+    before = spark.read.parquet(f"{lake}/processed/orders").count()
+    spark.conf.set(jobs.PROCESSED_LAKE_CONF, lake)
+    try:
+        counts = {r.table_name: r.row_count for r in jobs.catalog_tables(spark, f"{data_dir}/sf0.001", out=lake, db="own_lake").collect()}
+    finally:
+        spark.conf.unset(jobs.PROCESSED_LAKE_CONF)
+    assert counts["processed_orders"] == before > 0

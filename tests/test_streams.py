@@ -140,3 +140,14 @@ def test_batch_alarm_fills_days_and_breaches_at_threshold(spark):
         ("b", "All", dt.date(2025, 1, 2), 0, None, False),
         ("b", "All", dt.date(2025, 1, 3), 1, 3.0, True),
     ]
+
+
+def test_ingest_takes_files_much_older_than_the_newest(spark, tmp_path):
+    source = tmp_path / "live"
+    source.mkdir()
+    for n, age in enumerate((0, 8, 400)):  # days; events made up for the test
+        (source / f"o{n}.json").write_text(f'[{{"event_id": "e{n}", "order_id": "o{n}", "timestamp": "2025-05-01T10:00:00"}}]')
+        os.utime(source / f"o{n}.json", (1_750_000_000 - 86_400 * age,) * 2)
+    for _ in range(2):
+        fs.start_event_ingest(spark, str(source), str(tmp_path / "t"), str(tmp_path / "c"), max_files_per_trigger=1).awaitTermination()
+    assert sorted(r.event_id for r in spark.read.parquet(str(tmp_path / "t")).collect()) == ["e0", "e1", "e2"]
