@@ -27,6 +27,7 @@ from dabbalake.plans import (
     distribution,
     feed,
     kpis,
+    live_orders,
     models,
     payments,
     quality,
@@ -239,6 +240,7 @@ def cuisine_revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
 
 def restaurant_rank_in_city(spark: SparkSession, root: str) -> DataFrame:
     """Ranks every restaurant with delivered orders by GMV within its own city."""
+    ensure_checkpoint_dir(spark)
     return restaurants.restaurant_rank_in_city(processed(spark, root, "orders"), processed(spark, root, "restaurants"))
 
 
@@ -284,6 +286,11 @@ def approx_delivery_time_percentiles(spark: SparkSession, root: str) -> DataFram
     return distribution.approx_delivery_time_percentiles(processed(spark, root, "orders"))
 
 
+def delivery_sla_breaches(spark: SparkSession, root: str, promised_mins: float = 60.0) -> DataFrame:
+    """Delivered orders over the promised delivery time, per city and hour of day."""
+    return distribution.delivery_sla_breaches(processed(spark, root, "orders"), promised_mins)
+
+
 def approx_unique_customers(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct delivered customers per city and day (HyperLogLog++)."""
     return distribution.approx_unique_customers(processed(spark, root, "orders"))
@@ -340,6 +347,18 @@ def order_events(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_ROWS.fields])
 
 
+def combined_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Exported and live orders in one stored table; an order in both keeps its exported row."""
+    path = zone_path(_out(spark, out, "combined_orders"), "processed", "combined_orders")
+    write_parquet(live_orders.combined_orders(processed(spark, root, "orders"), order_events(spark, root)), path)
+    return read_parquet(spark, path)
+
+
+def restaurant_prep_times(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes from confirmed to out for delivery, per restaurant and UTC hour of day."""
+    return live_orders.restaurant_prep_times(order_events(spark, root))
+
+
 def expand_order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """Each delivered order as its five status steps, placed to delivered."""
     return feed.expand_order_lifecycle(processed(spark, root, "orders"))
@@ -505,6 +524,11 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
     return quality.orphan_references(processed(spark, root, "orders"), dims)
 
 
+def late_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and payments whose status moved on after the row that cleaning keeps."""
+    return quality.late_status_changes(read_raw(spark, root, "orders"), read_raw(spark, root, "payments"))
+
+
 def conform_types(spark: SparkSession, root: str) -> DataFrame:
     """Catalog type of every column of the processed tables, from their schemas."""
     return quality.conform_types(spark, {t: processed(spark, root, t) for t in refresh.TABLES})
@@ -576,8 +600,17 @@ def incremental_clean_orders(
     each batch's partition holds exactly what applying it alone would add.
     A scheduled run after each landing applies its one new batch.
     """
-    return refresh.incremental_clean_orders(
-        spark, read_raw(spark, root, "orders"), _out(spark, out, "incremental"), batches_per_step
+    return refresh.incremental_clean(
+        spark, read_raw(spark, root, "orders"), _out(spark, out, "incremental"), "orders", batches_per_step
+    )
+
+
+def incremental_clean_payments(
+    spark: SparkSession, root: str, out: str | None = None, batches_per_step: int = 16
+) -> DataFrame:
+    """Applies pending raw payment batches, as ``incremental_clean_orders`` does for orders."""
+    return refresh.incremental_clean(
+        spark, read_raw(spark, root, "payments"), _out(spark, out, "incremental"), "payments", batches_per_step
     )
 
 
@@ -608,11 +641,13 @@ def customer_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
 
 def delivery_time_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicts delivery minutes from city, hour, weekday, quantity, item and prep time."""
+    ensure_checkpoint_dir(spark)
     return models.delivery_time_model(processed(spark, root, "orders"), processed(spark, root, "restaurants"))
 
 
 def cancel_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Estimates the chance that an order is cancelled from facts known at placement."""
+    ensure_checkpoint_dir(spark)
     return models.cancel_risk_model(processed(spark, root, "orders"))
 
 

@@ -99,11 +99,16 @@ def clean_riders(raw: DataFrame) -> DataFrame:
 
 def clean_payments(raw: DataFrame) -> DataFrame:
     """Processed payments: first row per payment_id; failed and refunded stay."""
-    first = keep_first(blank_missing(raw, "payments"), ["payment_id"])
+    return clean_payments_typed(keep_first(blank_missing(raw, "payments"), ["payment_id"])).drop("_batch")
+
+
+def clean_payments_typed(first: DataFrame) -> DataFrame:
+    """Types de-duplicated payment rows; the source batch is kept as ``_batch``."""
     return first.select(
         "payment_id", "order_id", "customer_id",
         to_whole("amount").alias("amount"),
         "method", "status", "gateway", "time", "city",
+        F.col("batch").alias("_batch"),
     )
 
 

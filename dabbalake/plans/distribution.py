@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dabbalake.functions import wall_clock_date
+from dabbalake.functions import wall_clock_date, wall_clock_hour
 from dabbalake.plans import sqlparts as q
 from dabbalake.plans.cleaning import CLEAN_ORDERS_SQL
 from dabbalake.plans.common import delivered
@@ -99,3 +99,36 @@ def stratified_order_sample(orders: DataFrame, fraction: float = 0.01, seed: int
     """
     u = (F.xxhash64(F.lit(seed), F.col("order_id")).bitwiseAND(F.lit((1 << 53) - 1))) / float(1 << 53)
     return orders.where(u < F.lit(fraction)).select("order_id", "city", "status", "total_amount", "placed_at")
+
+
+def delivery_sla_breaches(orders: DataFrame, promised_mins: float = 60.0) -> DataFrame:
+    """Delivered orders over the promised delivery time, per city and hour of day.
+
+    The hour is the wall-clock hour of placement. An order that takes exactly
+    the promised time is on time; hours without a breach are listed with 0.
+    """
+    over = F.col("delivery_mins") - promised_mins
+    kept = orders.where(delivered() & F.col("delivery_mins").isNotNull()).select(
+        "city", wall_clock_hour("placed_at").alias("hour"), over.alias("over")
+    )
+    late = F.when(F.col("over") > 0, F.col("over"))
+    return kept.where(F.col("hour").isNotNull()).groupBy("city", "hour").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count(late).alias("breached_orders"),
+        (F.count(late) * 100.0 / F.count(F.lit(1))).alias("breach_pct"),
+        F.avg(late).alias("avg_mins_over"),
+    )
+
+
+DELIVERY_SLA_BREACHES_SQL = q.with_tables(
+    f"""
+SELECT city, CAST(hour({q.wall_ts('placed_at')}) AS INTEGER) AS hour, count(*) AS delivered_orders,
+       count(*) FILTER (WHERE delivery_mins > 60) AS breached_orders,
+       count(*) FILTER (WHERE delivery_mins > 60) * 100.0 / count(*) AS breach_pct,
+       avg(delivery_mins - 60) FILTER (WHERE delivery_mins > 60) AS avg_mins_over
+FROM orders
+WHERE status = 'delivered' AND delivery_mins IS NOT NULL AND {q.wall_ts('placed_at')} IS NOT NULL
+GROUP BY 1, 2
+""",
+    orders=CLEAN_ORDERS_SQL,
+)

@@ -1,8 +1,8 @@
 """The live order feed: lifecycle steps, latest state per order, funnel and timings.
 
 Feed rows arrive at least once: a file may land twice unchanged, or be
-re-sent under a new name, so events are made distinct by ``event_id`` before
-anything is counted. Event times are the feed's UTC text read as instants.
+re-sent under a new name, so events are made distinct by ``event_id`` where
+they are counted; earliest times and steps reached are the same with repeats. Event times are the feed's UTC text read as instants.
 """
 
 from __future__ import annotations
@@ -113,8 +113,7 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_time DESC, step
 def event_funnel(events: DataFrame) -> DataFrame:
     """Orders reaching each lifecycle step, with conversion from placed and from the previous step."""
     reached = (
-        distinct_events(events)
-        .where(F.col("status").isin(*LIFECYCLE))
+        events.where(F.col("status").isin(*LIFECYCLE))
         .select("order_id", "status")
         .distinct()
         .groupBy("status")
@@ -163,7 +162,7 @@ FROM (
 
 def lifecycle_step_durations(events: DataFrame) -> DataFrame:
     """Seconds from placement to each later status, per order with a placed event."""
-    timed = with_event_time(distinct_events(events))
+    timed = with_event_time(events)
     first = F.struct("event_time", "city")
     per_order = timed.where(F.col("status").isin(*LIFECYCLE)).groupBy("order_id").agg(
         F.min(F.when(F.col("status") == "placed", first)).alias("placed"),
@@ -232,7 +231,7 @@ def rider_utilisation(events: DataFrame) -> DataFrame:
     hour boundaries with ``sequence`` over the hours it touches, a handful
     per order, and the overlaps are summed per (rider, hour).
     """
-    timed = with_event_time(distinct_events(events))
+    timed = with_event_time(events)
     per_order = timed.groupBy("order_id").agg(
         F.min(F.when(F.col("status") == "out_for_delivery", F.col("event_time"))).alias("pickup"),
         F.min(F.when(F.col("status") == "delivered", F.struct("event_time", "rider_id"))).alias("d"),

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dabbalake.functions import is_missing, null_tokens, parse_wall_clock_utc, to_number
+from dabbalake.functions import fill_zero, is_missing, null_tokens, parse_wall_clock_utc, to_number, to_whole
+from dabbalake.operators.aggregate import sum_if
 from dabbalake.plans import sqlparts as q
 from dabbalake.plans.cleaning import (
     CLEAN_CUSTOMERS_SQL,
@@ -22,22 +23,20 @@ def quarantine_bad_orders(raw: DataFrame) -> DataFrame:
 
     The first row per order_id is found with a partial aggregate (min over
     the lineage struct) and joined back, so an order_id that repeats many
-    times is reduced on each task before the shuffle.
+    times is reduced on each task before the shuffle. Rows lacking an id or an
+    amount need no join, so those without an id never gather on one key.
     """
     oid, amt = null_tokens("order_id"), null_tokens("total_amount")
     rows = raw.select(*LINEAGE, "order_id", "total_amount", oid.alias("_oid"), amt.alias("_amt"))
-    complete = rows.where(F.col("_oid").isNotNull() & F.col("_amt").isNotNull())
+    is_complete = F.col("_oid").isNotNull() & F.col("_amt").isNotNull()
+    complete = rows.where(is_complete)
     firsts = complete.groupBy("_oid").agg(F.min(F.struct(*LINEAGE)).alias("_first"))
-    flagged = rows.join(firsts, "_oid", "left")
     is_first = F.col("_first") == F.struct(*LINEAGE)
-    reason = (
-        F.when(F.col("_oid").isNull(), "missing_order_id")
-        .when(F.col("_amt").isNull(), "missing_amount")
-        .when(~is_first, "duplicate")
-        .when(to_number("_amt").isNull(), "junk_amount")
-    )
-    return flagged.select(*LINEAGE, "order_id", "total_amount", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
+    lacking = F.when(F.col("_oid").isNull(), "missing_order_id").otherwise("missing_amount")
+    coerced = F.when(~is_first, "duplicate").when(to_number("_amt").isNull(), "junk_amount")
+    shown = (*LINEAGE, "order_id", "total_amount")
+    return rows.where(~is_complete).select(*shown, lacking.alias("reason")).unionByName(
+        complete.join(firsts, "_oid").select(*shown, coerced.alias("reason")).where(F.col("reason").isNotNull())
     )
 
 
@@ -83,13 +82,17 @@ FROM (
 
 
 def duplicate_keys(raw: DataFrame, table: str) -> DataFrame:
-    """Keys of one raw table held by more than one row, with versions and batch span."""
+    """Keys of one raw table held by more than one row, with versions and batch span.
+
+    Versions are told apart by a SHA-256 digest of the row as JSON, so that
+    keys and digests are shuffled, not whole rows.
+    """
     key = KEYS[table]
-    values = [F.col(c) for c in RAW_COLUMNS[table]]
+    version = F.sha2(F.to_json(F.struct(*RAW_COLUMNS[table])), 256)
     rows = raw.where(~is_missing(key))
     agg = rows.groupBy(F.col(key).alias("key_value")).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(F.struct(*values)).alias("versions"),
+        F.count_distinct(version).alias("versions"),
         F.min("batch").alias("first_batch"),
         F.max("batch").alias("last_batch"),
     )
@@ -124,9 +127,9 @@ DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join(_dup_sql(t) for t in RAW_TABLES)
 def column_profile(raws: dict[str, DataFrame]) -> DataFrame:
     """Nulls, missing values, exact distinct counts and longest text of every raw column.
 
-    Each table is unpivoted to (column, value) rows so that one aggregation
-    profiles all columns; the exact distinct count is a two-level aggregate
-    on (column, value), which stays even when one value dominates a column.
+    Each table is unpivoted to (column, value) rows and these are counted per
+    distinct value first, so lengths and missing tokens are looked at once a
+    value and a value that dominates its column is one row by then.
     """
     out = None
     for table, raw in raws.items():
@@ -145,13 +148,13 @@ def column_profile(raws: dict[str, DataFrame]) -> DataFrame:
                 )
             ).alias("v")
         ).select("v.*")
-        agg = long.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_if(F.col("value").isNull()).alias("null_count"),
-            F.count_if(F.when(F.col("is_text"), is_missing("value")).otherwise(F.col("value").isNull())).alias(
-                "missing_count"
-            ),
-            F.count_distinct("value").alias("distinct_count"),
+        values = long.groupBy("column_name", "is_text", "value").agg(F.count(F.lit(1)).alias("n"))
+        is_null = F.col("value").isNull()
+        agg = values.groupBy("column_name").agg(
+            F.sum("n").alias("row_count"),
+            sum_if(is_null, F.col("n")).alias("null_count"),
+            sum_if(is_null | (F.col("is_text") & is_missing("value")), F.col("n")).alias("missing_count"),
+            F.count("value").alias("distinct_count"),
             F.max(F.when(F.col("is_text"), F.char_length("value"))).cast("long").alias("max_length"),
         )
         part = agg.select(F.lit(RAW_TABLES[table]).alias("table_name"), "*")
@@ -175,14 +178,69 @@ def _profile_sql(table: str) -> str:
 
 COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(t) for t in RAW_TABLES)
 
+
+def _moved_on(raw: DataFrame, table: str, amount: str, complete: Column) -> DataFrame:
+    key, status = KEYS[table], null_tokens("status")
+    place = [F.col(c) for c in LINEAGE]
+    first = F.struct(F.struct(*place).alias("at"), status.alias("status"), F.col(amount).alias("amount"))
+    last = F.struct(F.struct(*place).alias("at"), status.alias("status"))
+    per_key = raw.where(~is_missing(key)).groupBy(F.col(key).alias("key_value")).agg(
+        F.min(F.when(complete, first)).alias("p"), F.max(F.when(status.isNotNull(), last)).alias("l")
+    )
+    return per_key.where((F.col("l.at") > F.col("p.at")) & ~F.col("l.status").eqNullSafe(F.col("p.status"))).select(
+        F.lit(table).alias("table_name"), "key_value",
+        F.col("p.status").alias("processed_status"), F.col("l.status").alias("latest_status"),
+        F.col("p.amount").alias("amount"),
+        F.col("p.at.batch").alias("processed_batch"), F.col("l.at.batch").alias("latest_batch"),
+    )
+
+
+def late_status_changes(raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
+    """Orders and payments whose status moved on in a later export row.
+
+    Processed tables keep a key's first row. Here that row's status is compared
+    with the last one that any later row of the key gives; missing statuses
+    are passed over, and a status that changed and changed back is not listed.
+    Both rows come from one partial aggregate per key.
+    """
+    orders = _moved_on(raw_orders, "orders", "total_amount", ~is_missing("total_amount"))
+    payments = _moved_on(raw_payments, "payments", "amount", F.lit(True))
+    return orders.withColumn("amount", fill_zero(to_number("amount"))).unionByName(
+        payments.withColumn("amount", to_whole(null_tokens("amount")).cast("double"))
+    )
+
+
+def _moved_on_sql(table: str, view: str, key: str, complete: str, amount: str) -> str:
+    place = "batch, file_name, line_no"
+    return f"""
+SELECT '{table}' AS table_name, p.{key} AS key_value, p.status AS processed_status, l.status AS latest_status,
+       {amount} AS amount, p.batch AS processed_batch, l.batch AS latest_batch
+FROM (SELECT * REPLACE ({q.miss('status')} AS status) FROM {view} WHERE {complete}
+      QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {place}) = 1) p
+JOIN (SELECT * FROM {view} WHERE NOT {q.is_miss('status')}
+      QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY batch DESC, file_name DESC, line_no DESC) = 1) l
+  ON l.{key} = p.{key}
+WHERE NOT {q.is_miss(f'p.{key}')} AND (l.batch, l.file_name, l.line_no) > (p.batch, p.file_name, p.line_no)
+  AND l.status IS DISTINCT FROM p.status"""
+
+
+LATE_STATUS_CHANGES_SQL = (
+    _moved_on_sql("orders", "order_rows", "order_id", f"NOT {q.is_miss('total_amount')}",
+                  f"coalesce({q.num('p.total_amount')}, 0.0)")
+    + "\nUNION ALL\n"
+    + _moved_on_sql("payments", "payment_rows", "payment_id", "TRUE", f"CAST({q.whole(q.miss('p.amount'))} AS DOUBLE)")
+)
+
 REFERENCES = (("customer_id", "customers"), ("restaurant_id", "restaurants"), ("rider_id", "riders"))
 
 
 def orphan_references(orders: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Order references to customers, restaurants or riders missing from the dimensions.
 
-    The three references are unpivoted into (ref_column, ref_value) rows and
-    checked with a single anti-join against all dimension ids.
+    The three references are unpivoted into (ref_column, ref_value) rows. Their
+    distinct values are checked with a single anti-join against all dimension
+    ids, so a busy restaurant is one row there; only orders with an unknown
+    reference are then looked up.
     """
     refs = orders.select(
         "order_id",
@@ -194,8 +252,9 @@ def orphan_references(orders: DataFrame, dims: dict[str, DataFrame]) -> DataFram
     for c, table in REFERENCES:
         part = dims[table].select(F.lit(c).alias("ref_column"), F.col(KEYS[table]).alias("ref_value"))
         ids = part if ids is None else ids.unionByName(part)
-    orphans = refs.join(ids.where(F.col("ref_value").isNotNull()).distinct(), ["ref_column", "ref_value"], "left_anti")
-    return orphans.select("order_id", "ref_column", "ref_value")
+    reference = ["ref_column", "ref_value"]
+    unknown = refs.select(*reference).distinct().join(ids.where(F.col("ref_value").isNotNull()), reference, "left_anti")
+    return refs.join(unknown, reference).select("order_id", *reference)
 
 
 ORPHAN_REFERENCES_SQL = q.with_tables(

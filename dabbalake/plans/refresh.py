@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dabbalake.operators import keep_first
 from dabbalake.plans import cleaning, kpis
-from dabbalake.schemas import RAW_TABLES
+from dabbalake.schemas import KEYS, RAW_TABLES
 from dabbalake.sources.lake import read_parquet, write_parquet, zone_path
 
 TABLES = ("orders", "customers", "restaurants", "riders", "payments")
@@ -122,68 +122,70 @@ def full_refresh(spark: SparkSession, raws: dict[str, DataFrame], out: str, db:
 
 
 # --------------------------------------------------------------------------
-# Incremental cleaning of orders, one landing batch at a time.
+# Incremental cleaning of orders and payments, one landing batch at a time.
 
 
-def incremental_orders_path(out: str) -> str:
-    """Location of the incrementally cleaned orders table (partitioned by batch)."""
-    return zone_path(out, "processed", "orders_incremental")
+def incremental_path(out: str, table: str) -> str:
+    """Location of an incrementally cleaned table (partitioned by batch)."""
+    return zone_path(out, "processed", f"{table}_incremental")
 
 
-def _stored(spark: SparkSession, out: str) -> DataFrame | None:
+def _stored(spark: SparkSession, out: str, table: str) -> DataFrame | None:
     try:
-        return read_parquet(spark, incremental_orders_path(out))
+        return read_parquet(spark, incremental_path(out, table))
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
-def applied_batches(spark: SparkSession, out: str) -> set[str]:
+def applied_batches(spark: SparkSession, out: str, table: str = "orders") -> set[str]:
     """Batches already merged: the batch partitions of the stored table.
 
-    Each merge writes a marker row (NULL order_id) into the partition of every
-    batch it applies, in the same commit as the batch's orders, so a batch
-    that added no new order is still recorded, and a crash between writing
-    rows and recording the batch cannot happen.
+    Each merge writes a marker row into the partition of every batch it
+    applies, in the same commit as the batch's rows, so a batch that added no
+    new key is still recorded, and a crash between writing rows and recording
+    the batch cannot happen.
     """
-    stored = _stored(spark, out)
+    stored = _stored(spark, out, table)
     if stored is None:
         return set()
     return {r["batch"] for r in stored.select("batch").distinct().collect()}
 
 
-def apply_order_batches(spark: SparkSession, raw: DataFrame, out: str, batches: list[str]) -> None:
-    """Merges raw batches, in ascending order, into the stored processed orders.
+def apply_batches(spark: SparkSession, raw: DataFrame, out: str, table: str, batches: list[str]) -> None:
+    """Merges raw batches, in ascending order, into the stored processed table.
 
-    An order already stored keeps its earlier row (an anti-join on order_id),
-    and among the merged batches the first row in file order wins, exactly as
-    if the batches were applied one after another: batch b's partition gets
-    the orders whose first complete row is in b, so after b the table equals
-    a full clean of batches <= b. Partitions are written with dynamic
+    A key already stored keeps its earlier row (an anti-join on the key, all
+    missing keys being one), and among the merged batches the first row in file
+    order wins, exactly as if the batches were applied one after another: batch
+    b's partition gets the keys whose first row is in b, so after b the table
+    equals a full clean of batches <= b. Partitions are written with dynamic
     overwrite, so replaying a merge rewrites the same rows.
     """
-    rows = raw.where(F.col("batch").isin(*batches))
-    blank = cleaning.blank_missing(rows, "orders")
-    complete = blank.where(F.col("order_id").isNotNull() & F.col("total_amount").isNotNull())
-    first = keep_first(complete, ["order_id"])
-    stored = _stored(spark, out)
+    key = KEYS[table]
+    rows = cleaning.blank_missing(raw.where(F.col("batch").isin(*batches)), table)
+    if table == "orders":
+        rows = rows.where(F.col("order_id").isNotNull() & F.col("total_amount").isNotNull())
+    first = keep_first(rows, [key])
+    stored = _stored(spark, out, table)
     if stored is not None:
-        present = stored.where(F.col("order_id").isNotNull() & ~F.col("batch").isin(*batches)).select("order_id")
-        first = first.join(present, "order_id", "left_anti")
-    cleaned = cleaning.clean_orders_typed(first).withColumn("batch", F.col("_batch"))
-    markers = spark.createDataFrame([(b,) for b in batches], "batch string")
-    merged = cleaned.drop("_batch").unionByName(markers, allowMissingColumns=True)
+        present = stored.where(~F.col("is_marker") & ~F.col("batch").isin(*batches)).select(F.col(key).alias("_present"))
+        first = first.join(present, F.col(key).eqNullSafe(F.col("_present")), "left_anti")
+    typed = cleaning.clean_orders_typed if table == "orders" else cleaning.clean_payments_typed
+    cleaned = typed(first).withColumnRenamed("_batch", "batch").withColumn("is_marker", F.lit(False))
+    markers = spark.createDataFrame([(b, True) for b in batches], "batch string, is_marker boolean")
     (
-        merged.write.mode("overwrite")
+        cleaned.unionByName(markers, allowMissingColumns=True)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")
-        .parquet(incremental_orders_path(out))
+        .parquet(incremental_path(out, table))
     )
 
 
-def incremental_clean_orders(
-    spark: SparkSession, raw: DataFrame, out: str, batches_per_step: int = 1
+def incremental_clean(
+    spark: SparkSession, raw: DataFrame, out: str, table: str, batches_per_step: int = 1
 ) -> DataFrame:
     """Applies every not-yet-applied raw batch in ascending order, then returns the table.
 
@@ -191,9 +193,8 @@ def incremental_clean_orders(
     catch-up run over a long backlog may merge several per commit with the
     same result. Only batch stamps, one per landing, reach the driver.
     """
-    done = applied_batches(spark, out)
+    done = applied_batches(spark, out, table)
     pending = sorted(r["batch"] for r in raw.select("batch").distinct().collect() if r["batch"] not in done)
     for i in range(0, len(pending), batches_per_step):
-        apply_order_batches(spark, raw, out, pending[i : i + batches_per_step])
-    stored = read_parquet(spark, incremental_orders_path(out))
-    return stored.where(F.col("order_id").isNotNull()).drop("batch")
+        apply_batches(spark, raw, out, table, pending[i : i + batches_per_step])
+    return read_parquet(spark, incremental_path(out, table)).where(~F.col("is_marker")).drop("batch", "is_marker")

@@ -82,13 +82,15 @@ def restaurant_rank_in_city(orders: DataFrame, restaurants: DataFrame) -> DataFr
 
     Ranking runs over one row per restaurant, not over orders, and uses a
     bucketed rank, so a city holding a large share of all restaurants is not
-    ranked in a single task.
+    ranked in a single task. The totals are checkpointed first: ranks are joined
+    back on them, and a sum computed again in another order may differ in its
+    last digit.
     """
     per_id = orders.where(delivered()).groupBy("restaurant_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("gmv")
     )
     dims = restaurants.select("restaurant_id", normalize_text("city").alias("city"))
-    joined = per_id.join(dims, "restaurant_id", "inner")
+    joined = per_id.join(dims, "restaurant_id", "inner").checkpoint()
     ranked = rank_desc_within(joined, "city", "gmv", "city_rank")
     return ranked.select("restaurant_id", "city", "orders", "gmv", "city_rank")
 
