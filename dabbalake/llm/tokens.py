@@ -9,6 +9,7 @@ pieces they have met, up to a bound, and look up whole chunks with numpy.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Sequence
 from itertools import chain
 
@@ -36,9 +37,10 @@ def piece_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     # no cut after white space beyond ASCII: the run goes on there
     one, two, three = (data[np.maximum(at - k, 0)] for k in (1, 2, 3))
     wide = (two == 0xC2) & ((one == 0x85) | (one == 0xA0)) | (three >= 0xE1) & (three <= 0xE3)
-    text_starts = offsets[:-1][offsets[:-1] < offsets[1:]]
-    stops = np.flatnonzero(_STOP[data[1:]] & _LETTER[data[:-1]]) + 1
-    starts = np.unique(np.concatenate([at[~wide | (at == 0)], stops, text_starts])).astype(np.int64)
+    begins[at[wide & (at > 0)]] = False
+    begins[1:] |= _STOP[data[1:]] & _LETTER[data[:-1]]
+    begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+    starts = np.flatnonzero(begins)
     return starts, np.append(starts[1:], len(data)).astype(np.int64), np.searchsorted(starts, offsets)
 
 
@@ -96,6 +98,7 @@ _WORKER: dict[str, PieceIds] = {}
 def library_ids(path: str) -> PieceIds:
     """Ids by the tokenizers library for the vocabulary file at ``path``; one per worker process."""
     if path not in _WORKER:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
