@@ -85,13 +85,13 @@ def _orders_raw(spark):
 def test_incremental_equals_full_clean_and_replays_nothing(spark, tmp_path, per_step):
     raw = _orders_raw(spark)
     out = str(tmp_path / "lake")
-    got = refresh.incremental_clean_orders(spark, raw.where(F.col("batch") <= "20250102_000000"), out, per_step)
+    got = refresh.incremental_clean(spark, raw.where(F.col("batch") <= "20250102_000000"), out, "orders", per_step)
     partial = cleaning.clean_orders(raw.where(F.col("batch") <= "20250102_000000"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, partial.collect()))
-    got = refresh.incremental_clean_orders(spark, raw, out, per_step)
+    got = refresh.incremental_clean(spark, raw, out, "orders", per_step)
     full = sorted(map(tuple, cleaning.clean_orders(raw).collect()))
     assert sorted(map(tuple, got.collect())) == full
-    again = refresh.incremental_clean_orders(spark, raw, out, per_step)
+    again = refresh.incremental_clean(spark, raw, out, "orders", per_step)
     assert sorted(map(tuple, again.collect())) == full
     assert refresh.applied_batches(spark, out) == {f"2025010{b + 1}_000000" for b in range(4)}
 
