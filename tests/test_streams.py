@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dabbalake.plans import feed
 from dabbalake.sources import events_json
 from dabbalake.streaming import feed_streams as fs
-from dabbalake.streaming import storage_alarm
+from dabbalake.streaming import storage_alarm, upsert
 
 UTC = dt.timezone.utc
 
@@ -151,3 +151,30 @@ def test_ingest_takes_files_much_older_than_the_newest(spark, tmp_path):
     for _ in range(2):
         fs.start_event_ingest(spark, str(source), str(tmp_path / "t"), str(tmp_path / "c"), max_files_per_trigger=1).awaitTermination()
     assert sorted(r.event_id for r in spark.read.parquet(str(tmp_path / "t")).collect()) == ["e0", "e1", "e2"]
+
+
+def test_state_table_merges_and_outlives_its_checkpoint(spark, tmp_path):
+    """Made-up rows: changes merge into the next period, and a new checkpoint does not revive old rows."""
+    table = str(tmp_path / "state")
+
+    def write(checkpoint, epoch, rows):
+        folder = tmp_path / checkpoint
+        folder.mkdir(exist_ok=True)
+        (folder / "metadata").write_text(json.dumps({"id": checkpoint}))
+        upsert.write_changes(spark.createDataFrame(rows, "k string, v long"), epoch, table, ["k"], str(folder), merge_every=2)
+
+    def current():
+        return sorted((r.k or "", r.v) for r in upsert.read_current(spark, table, ["k"]).collect())
+
+    write("first", 0, [("a", 1), (None, 1)])
+    write("first", 1, [("a", 2)])
+    write("first", 1, [("a", 3)])  # a replay replaces the changes
+    assert current() == [("", 1), ("a", 3)]
+    for epoch in range(2, 5):
+        write("first", epoch, [("b", epoch)])
+    write("first", 5, [])
+    assert current() == [("", 1), ("a", 3), ("b", 4)]
+    write("second", 0, [("b", 9)])
+    write("second", 0, [("b", 10)])
+    assert current() == [("", 1), ("a", 3), ("b", 10)]
+    assert spark.read.parquet(f"{table}/periods").count() == 4
