@@ -4,8 +4,9 @@
 (``order_rows``, ``payment_rows``, ``restaurant_rows``, ``rider_rows``,
 ``customer_rows``, ``order_events``, ``upload_files``, ``storage_metrics``).
 Jobs that store tables take ``out``, the lake folder that receives the
-processed and curated zones; when it is omitted they write to a fresh folder
-under the session's shared ``spark.checkpoint.dir``.
+processed and curated zones. When it is omitted they use the lake that the
+session names in ``dabbalake.lake``, or else a fresh folder under its shared
+``spark.checkpoint.dir``.
 
 Every job returns a DataFrame; nothing is collected to the driver.
 """
@@ -14,7 +15,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,43 +43,46 @@ from dabbalake.schemas import FEED_ROWS, PROCESSED, RAW_COLUMNS, export_schema,
 from dabbalake.sources import csv, events_json, files
 from dabbalake.session import ensure_checkpoint_dir, new_work_dir
 from dabbalake.sources.lake import (
+    read_if_stored,
     read_parquet,
     read_raw,
     read_table,
     require_columns,
+    write_batch,
     write_parquet,
     zone_path,
 )
 
 
+#: Session setting that names the lake folder whose tables jobs replace, extend and read.
+LAKE_CONF = "dabbalake.lake"
+
+
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
-    return out if out else new_work_dir(spark, name)
+    return out or spark.conf.get(LAKE_CONF, None) or new_work_dir(spark, name)
 
 
 # --------------------------------------------------------------------------
-# Processed tables, computed from the raw zone.
+# Processed tables.
 
 
-PROCESSED_LAKE_CONF = "dabbalake.processed.lake"
+def _stored_processed(spark: SparkSession, table: str) -> DataFrame | None:
+    """The processed table in the session's lake; None without a lake, or before its first refresh."""
+    lake = spark.conf.get(LAKE_CONF, None)
+    return read_if_stored(spark, zone_path(lake, "processed", table)) if lake else None
 
 
 def processed(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A processed table: cleaned on the fly from its raw table under ``root``.
-
-    When the session sets ``dabbalake.processed.lake`` to a lake folder that a
-    refresh has filled, the stored processed table is read instead, so
-    reports over a large lake do not clean the raw rows again.
-    """
-    lake = spark.conf.get(PROCESSED_LAKE_CONF, None)
-    if lake:
-        return read_parquet(spark, zone_path(lake, "processed", table))
-    return cleaning.CLEANERS[table](read_raw(spark, root, table))
+    """A processed table: as stored in the session's lake, else cleaned now from its raw table under ``root``."""
+    stored = _stored_processed(spark, table)
+    return cleaning.CLEANERS[table](read_raw(spark, root, table)) if stored is None else stored
 
 
-def _is_processed_lake(spark: SparkSession, lake: str) -> bool:
-    """Whether ``processed`` reads the tables under ``lake``, which must then not be replaced from themselves."""
-    configured = spark.conf.get(PROCESSED_LAKE_CONF, None)
-    return bool(configured) and configured.rstrip("/").removeprefix("file:") == lake.rstrip("/").removeprefix("file:")
+def _store_processed(spark: SparkSession, root: str, table: str, lake: str) -> None:
+    """Stores a processed table in ``lake``, unless it is the stored table there that reports read."""
+    configured = (spark.conf.get(LAKE_CONF, None) or "").rstrip("/").removeprefix("file:")
+    if configured != lake.rstrip("/").removeprefix("file:") or _stored_processed(spark, table) is None:
+        write_parquet(processed(spark, root, table), zone_path(lake, "processed", table))
 
 
 def _clean_and_store(spark: SparkSession, root: str, table: str, out: str | None) -> DataFrame:
@@ -425,14 +428,9 @@ def upload_volume_by_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _landed_batches(spark: SparkSession, manifest: str) -> set[str]:
-    """Stamps of the batches landed so far; none if there is no manifest yet."""
-    try:
-        found = read_parquet(spark, manifest)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return set()
-    return {r["batch"] for r in found.select("batch").distinct().collect()}
+    """Stamps of the batches landed so far."""
+    found = read_if_stored(spark, manifest)
+    return set() if found is None else {r["batch"] for r in found.select("batch").distinct().collect()}
 
 
 def land_raw_batch(
@@ -448,7 +446,9 @@ def land_raw_batch(
     The manifest is appended to ``<out>/raw/_manifest`` (partitioned by batch,
     earlier batches kept) once everything else is written. When
     ``source_root`` holds the listed files, each routed CSV is also landed as
-    raw text rows under ``<out>/raw/<table>``. A stamp is used once: landing
+    raw text rows under ``<out>/raw/<table>``. A file that lacks a declared
+    column is not landed: its key in the manifest is NULL, and
+    ``<out>/raw/_rejected`` names the columns. A stamp is used once: landing
     under one that the manifest holds is an error. Without ``batch_ts`` the
     stamp is the newest listed modification time, or the first free second
     after it.
@@ -466,16 +466,18 @@ def land_raw_batch(
         raise ValueError(f"batch {stamp} has landed before")
     manifest = files.land_manifest(listing, stamp, folder)
     if source_root:
+        rejected = []
         routed = manifest.where(F.col("landed_key").isNotNull()).select("path", "table_name").collect()
         for table in sorted({r["table_name"] for r in routed}):
-            paths = [f"{source_root.rstrip('/')}/{r['path']}" for r in routed if r["table_name"] == table]
-            csv.land_csv(spark, paths, RAW_COLUMNS[table], stamp, f"{lake}/raw/{table}")
-    (
-        manifest.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(f"{lake}/raw/_manifest")
-    )
+            paths = {f"{source_root.rstrip('/')}/{r['path']}": r["path"] for r in routed if r["table_name"] == table}
+            lacking = csv.land_csv(spark, list(paths), RAW_COLUMNS[table], stamp, f"{lake}/raw/{table}")
+            rejected += [(paths[path], table, missing, stamp) for path, missing in lacking.items()]
+        if rejected:
+            refused = spark.createDataFrame(rejected, "path string, table_name string, missing array<string>, batch string")
+            write_batch(refused, f"{lake}/raw/_rejected")
+            landed = ~F.col("path").isin([r[0] for r in rejected])
+            manifest = manifest.withColumn("landed_key", F.when(landed, F.col("landed_key")))
+    write_batch(manifest, f"{lake}/raw/_manifest")
     stored = read_parquet(spark, f"{lake}/raw/_manifest").where(F.col("batch") == stamp)
     return stored.select("path", "file_name", "table_name", "size_kb", "batch", "landed_key")
 
@@ -537,29 +539,33 @@ def conform_types(spark: SparkSession, root: str) -> DataFrame:
 def restaurant_change_history(
     spark: SparkSession, root: str, out: str | None = None, batches_per_step: int = 16
 ) -> DataFrame:
-    """Merges raw restaurant batches, in ascending order, into a stored version history.
+    """Merges new raw restaurant batches, in ascending order, into a stored version history.
 
-    The first step builds the history from the earliest batches; each later
-    step merges the next batches, closing versions that changed. Every step
-    writes a new table under ``<out>/curated/restaurant_history/step=<n>``
-    and the next step reads it, so no step overwrites what it reads.
+    Each step merges the next batches, closing versions that changed, into a
+    new table ``<out>/curated/restaurant_history/step=<n>``, so no step
+    overwrites what it reads. ``restaurant_history_batches`` beside it lists the
+    batches of each finished step; a later run goes on from the last one.
     """
     raw = read_raw(spark, root, "restaurants")
     lake = _out(spark, out, "restaurant_history")
-    batches = sorted(r["batch"] for r in raw.select("batch").distinct().collect())
-    history = None
-    for step, i in enumerate(range(0, len(batches), batches_per_step)):
-        rows = raw.where(F.col("batch").isin(*batches[i : i + batches_per_step]))
-        merged = (
+    log = zone_path(lake, "curated", "restaurant_history_batches")
+    merged = read_if_stored(spark, log)
+    done = {} if merged is None else {r["batch"]: r["step"] for r in merged.collect()}
+    pending = sorted(r["batch"] for r in raw.select("batch").distinct().collect() if r["batch"] not in done)
+    last = max(done.values(), default=-1)
+    history = read_parquet(spark, zone_path(lake, "curated", f"restaurant_history/step={last}")) if done else None
+    for step, i in enumerate(range(0, len(pending), batches_per_step), start=last + 1):
+        batches = pending[i : i + batches_per_step]
+        rows = raw.where(F.col("batch").isin(*batches))
+        path = zone_path(lake, "curated", f"restaurant_history/step={step}")
+        write_parquet(
             quality.restaurant_change_history(rows) if history is None
-            else quality.merge_restaurant_history(history, rows)
+            else quality.merge_restaurant_history(history, rows),
+            path,
         )
-        path = zone_path(lake, "curated", f"restaurant_history/step={step}")
-        write_parquet(merged, path)
+        spark.createDataFrame([(b, step) for b in batches], "batch string, step int").write.mode("append").parquet(log)
         history = read_parquet(spark, path)
-    if history is None:
-        return quality.restaurant_change_history(raw)
-    return history
+    return quality.restaurant_change_history(raw) if history is None else history
 
 
 # --------------------------------------------------------------------------
@@ -585,9 +591,8 @@ def stage_row_counts(spark: SparkSession, root: str, out: str | None = None) ->
 def catalog_tables(spark: SparkSession, root: str, out: str | None = None, db: str = "delivery_db") -> DataFrame:
     """Stores the processed tables and registers them as db.processed_<table>."""
     lake = _out(spark, out, "catalog_tables")
-    if not _is_processed_lake(spark, lake):  # stored tables are registered where they lie
-        for t in refresh.TABLES:
-            write_parquet(processed(spark, root, t), zone_path(lake, "processed", t))
+    for t in refresh.TABLES:
+        _store_processed(spark, root, t, lake)
     return refresh.register_processed(spark, lake, db)
 
 
@@ -686,8 +691,7 @@ def parquet_sink(spark: SparkSession, root: str, out: str | None = None) -> Data
 def catalog_table(spark: SparkSession, root: str, out: str | None = None, db: str = "delivery_db") -> DataFrame:
     """Registers processed orders as db.processed_orders and reads the rows back by name."""
     lake = _out(spark, out, "catalog_table")
-    if not _is_processed_lake(spark, lake):
-        write_parquet(_orders(spark, root), zone_path(lake, "processed", "orders"))
+    _store_processed(spark, root, "orders", lake)
     refresh.register_processed(spark, lake, db, tables=("orders",))
     return spark.table(f"`{db}`.`processed_orders`")
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dabbalake.operators import keep_first
 from dabbalake.plans import cleaning, kpis
 from dabbalake.schemas import KEYS, RAW_TABLES
-from dabbalake.sources.lake import read_parquet, write_parquet, zone_path
+from dabbalake.sources.lake import read_if_stored, read_parquet, write_parquet, zone_path
 
 TABLES = ("orders", "customers", "restaurants", "riders", "payments")
 CURATED = ("daily_revenue", "top_restaurants", "rider_performance", "cancellation_analysis", "payment_analysis")
@@ -130,15 +129,6 @@ def incremental_path(out: str, table: str) -> str:
     return zone_path(out, "processed", f"{table}_incremental")
 
 
-def _stored(spark: SparkSession, out: str, table: str) -> DataFrame | None:
-    try:
-        return read_parquet(spark, incremental_path(out, table))
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def applied_batches(spark: SparkSession, out: str, table: str = "orders") -> set[str]:
     """Batches already merged: the batch partitions of the stored table.
 
@@ -147,7 +137,7 @@ def applied_batches(spark: SparkSession, out: str, table: str = "orders") -> set
     new key is still recorded, and a crash between writing rows and recording
     the batch cannot happen.
     """
-    stored = _stored(spark, out, table)
+    stored = read_if_stored(spark, incremental_path(out, table))
     if stored is None:
         return set()
     return {r["batch"] for r in stored.select("batch").distinct().collect()}
@@ -168,7 +158,7 @@ def apply_batches(spark: SparkSession, raw: DataFrame, out: str, table: str, bat
     if table == "orders":
         rows = rows.where(F.col("order_id").isNotNull() & F.col("total_amount").isNotNull())
     first = keep_first(rows, [key])
-    stored = _stored(spark, out, table)
+    stored = read_if_stored(spark, incremental_path(out, table))
     if stored is not None:
         present = stored.where(~F.col("is_marker") & ~F.col("batch").isin(*batches)).select(F.col(key).alias("_present"))
         first = first.join(present, F.col(key).eqNullSafe(F.col("_present")), "left_anti")

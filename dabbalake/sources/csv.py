@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dabbalake.functions import null_tokens
-from dabbalake.sources.lake import require_columns
+from dabbalake.sources.lake import require_columns, write_batch
 
 _ROW_BITS = 33  # monotonically_increasing_id() keeps the row index in the low 33 bits
 
@@ -104,17 +104,18 @@ def land_csv(
     columns: Sequence[str],
     batch: str,
     dest: str,
-) -> DataFrame:
+) -> dict[str, list[str]]:
     """Lands CSV export files as raw text rows with lineage under ``dest``.
 
     Columns are bound by each file's own header, in whatever order it has
-    them; a declared column that a file lacks is an error, an empty file has
-    no rows. Rows get ``batch``, ``file_name`` and ``line_no`` and are appended to
+    them. A file that lacks declared columns is left out and returned with
+    their names; an empty file has no rows. Rows get ``batch``, ``file_name`` and ``line_no`` and are appended to
     ``dest`` partitioned by batch, so earlier batches are never overwritten;
     a rerun of the same batch replaces only that batch's partition.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ("batch", "file_name", *columns)])
     rows = spark.createDataFrame([], schema)
+    lacking = {}
     for group in _by_header(spark, paths):
         found = (
             spark.read.option("header", True)
@@ -125,20 +126,17 @@ def land_csv(
             .option("ignoreTrailingWhiteSpace", False)
             .csv(group)
         )
-        require_columns(found, columns, f"CSV at {', '.join(group)}")
+        missing = [c for c in columns if c not in found.columns]
+        if missing:
+            lacking.update(dict.fromkeys(group, missing))
+            continue
         rows = rows.unionByName(
             found.select(
                 F.lit(batch).alias("batch"), F.col("_metadata.file_name").alias("file_name"), *[F.col(c) for c in columns]
             )
         )
-    landed = with_line_numbers(rows).select("batch", "file_name", "line_no", *columns)
-    (
-        landed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(dest)
-    )
-    return landed
+    write_batch(with_line_numbers(rows).select("batch", "file_name", "line_no", *columns), dest)
+    return lacking
 
 
 def _roundtrip_sql() -> str:

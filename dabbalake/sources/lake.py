@@ -54,6 +54,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def write_batch(df: DataFrame, path: str) -> None:
+    """Stores the rows of one landing batch, keeping those of all others."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Reads a processed or curated table."""
     return spark.read.parquet(path)

@@ -114,11 +114,11 @@ def test_reports_can_read_the_stored_processed_tables(spark, data_dir, tmp_path)
     out = str(tmp_path / "lake")
     jobs.stage_row_counts(spark, root, out).collect()
     fresh = [tuple(r) for r in jobs.revenue_by_city(spark, root).collect()]
-    spark.conf.set(jobs.PROCESSED_LAKE_CONF, out)
+    spark.conf.set(jobs.LAKE_CONF, out)
     try:
         stored = [tuple(r) for r in jobs.revenue_by_city(spark, root).collect()]
     finally:
-        spark.conf.unset(jobs.PROCESSED_LAKE_CONF)
+        spark.conf.unset(jobs.LAKE_CONF)
     assert stored == fresh
 
 
@@ -156,8 +156,10 @@ def test_land_raw_batch_lands_routed_files(spark, tmp_path):
     line = "o{},c1,r1,d1,Dosa,1,120,120,UPI,Pune,delivered,2025-01-01T10:00:00,30,4"
     (src / "incoming" / "orders_a.csv").write_text("\n".join([header] + [line.format(i) for i in range(3)]) + "\n")
     (src / "incoming" / "menu.csv").write_text("item\nDosa\n")
+    (src / "incoming" / "riders.csv").write_text("rider_id,name\nd1,Asha\n")  # lacks columns
     listing = spark.createDataFrame(
         [("incoming/orders_a.csv", "orders_a.csv", 100, dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc)),
+         ("incoming/riders.csv", "riders.csv", 10, dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc)),
          ("incoming/menu.csv", "menu.csv", 10, dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc))],
         "path string, file_name string, size_bytes long, modified_at timestamp",
     )
@@ -167,7 +169,9 @@ def test_land_raw_batch_lands_routed_files(spark, tmp_path):
     stamp = dt.datetime(2025, 1, 3, 4, 5, 6, tzinfo=dt.timezone.utc)
     manifest = jobs.land_raw_batch(spark, str(root), batch_ts=stamp, source_root=str(src), out=out)
     rows = {r.file_name: r.landed_key for r in manifest.collect()}
-    assert rows == {"orders_a.csv": "raw/orders/20250103_040506_orders_a.csv", "menu.csv": None}
+    assert rows == {"orders_a.csv": "raw/orders/20250103_040506_orders_a.csv", "menu.csv": None, "riders.csv": None}
+    refused = spark.read.parquet(f"{out}/raw/_rejected").first()
+    assert refused.path == "incoming/riders.csv" and refused.missing == [c for c in RAW_COLUMNS["riders"] if c not in ("rider_id", "name")]
     landed = spark.read.parquet(f"{out}/raw/orders")
     assert sorted((r.batch, r.line_no, r.order_id) for r in landed.collect()) == [
         ("20250103_040506", i + 1, f"o{i}") for i in range(3)
@@ -194,9 +198,39 @@ def test_registering_a_lake_over_itself_keeps_its_rows(spark, data_dir, tmp_path
     for clean in (jobs.clean_orders, jobs.clean_customers, jobs.clean_restaurants, jobs.clean_riders, jobs.clean_payments):
         clean(spark, f"{data_dir}/sf0.001", out=lake)
     before = spark.read.parquet(f"{lake}/processed/orders").count()
-    spark.conf.set(jobs.PROCESSED_LAKE_CONF, lake)
+    spark.conf.set(jobs.LAKE_CONF, lake)
     try:
         counts = {r.table_name: r.row_count for r in jobs.catalog_tables(spark, f"{data_dir}/sf0.001", out=lake, db="own_lake").collect()}
     finally:
-        spark.conf.unset(jobs.PROCESSED_LAKE_CONF)
+        spark.conf.unset(jobs.LAKE_CONF)
     assert counts["processed_orders"] == before > 0
+
+
+def test_jobs_share_the_lake_that_the_session_names(spark, data_dir, tmp_path):
+    """Reports read what a refresh stored, and jobs run again replace or extend the same tables."""
+    root, lake = f"{data_dir}/sf0.001", str(tmp_path / "lake")
+    spark.conf.set(jobs.LAKE_CONF, lake)
+    try:
+        raw_plan = jobs.revenue_by_city(spark, root).inputFiles()
+        first = jobs.clean_orders(spark, root).count()
+        assert jobs.clean_orders(spark, root).count() == first
+        assert all("order_rows" in f for f in raw_plan)
+        assert all(f"{lake}/processed/orders/" in f for f in jobs.revenue_by_city(spark, root).inputFiles())
+        whole = sorted(map(str, jobs.restaurant_change_history(spark, root).collect()))
+        steps = sorted(os.listdir(f"{lake}/curated/restaurant_history"))
+        assert sorted(map(str, jobs.restaurant_change_history(spark, root).collect())) == whole
+        assert sorted(os.listdir(f"{lake}/curated/restaurant_history")) == steps
+    finally:
+        spark.conf.unset(jobs.LAKE_CONF)
+
+
+def test_restaurant_history_takes_up_new_batches(spark, data_dir, tmp_path):
+    raw = jobs.read_raw(spark, f"{data_dir}/sf0.001", "restaurants")
+    batches = sorted(r.batch for r in raw.select("batch").distinct().collect())
+    half = batches[len(batches) // 2]
+    raw.where(F.col("batch") < half).write.parquet(str(tmp_path / "early" / "restaurant_rows.parquet"))
+    raw.write.parquet(str(tmp_path / "all" / "restaurant_rows.parquet"))
+    jobs.restaurant_change_history(spark, str(tmp_path / "early"), out=str(tmp_path / "lake"))
+    resumed = jobs.restaurant_change_history(spark, str(tmp_path / "all"), out=str(tmp_path / "lake"))
+    fresh = jobs.restaurant_change_history(spark, str(tmp_path / "all"), out=str(tmp_path / "other"))
+    assert sorted(map(str, resumed.collect())) == sorted(map(str, fresh.collect()))
