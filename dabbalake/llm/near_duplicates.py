@@ -7,8 +7,11 @@ copies (equal words) are taken together before, so they cost one signature row
 each and no comparison.
 
 Comparison goes on with further central members, twice as many each time,
-among those not yet in one class, until a step finds no new link. All pairs of
-a band are never listed.
+until a step finds no new link. This joins the large classes at little cost.
+Bands that still hold several classes then get an exact search: whatever two of
+their documents are similar enough share one of their rarest shingles, so those
+that do are compared as well. No two similar documents of a band stay apart, and
+all pairs of a band are never listed.
 
 A text of fewer than five words has one shingle, all of its words. Texts
 without words, null ones too, are copies of each other. A class is named by its
@@ -88,6 +91,51 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def elements(texts: DataFrame) -> DataFrame:
+    """doc, its number of shingles and a hash of each; the second and later copies of a shingle in a text have hashes of their own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, data, offsets in words.chunks(batch.column(1)):
+                starts, ends, edges = words.word_spans(data, offsets)
+                hashes = words.span_hashes(data, starts, ends)
+                for row, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True), first):
+                    distinct, counts = shingles(hashes[a:b])
+                    size = int(counts.sum())
+                    copy = np.arange(size) - np.repeat(np.cumsum(counts) - counts, counts)
+                    keys = words.mix(np.repeat(distinct, counts) + words.mix(copy.astype(np.uint64)))
+                    docs = np.full(size, batch.column(0)[row].as_py(), np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(np.full(size, size, np.int64)), pa.array(keys.view(np.int64))], ["doc", "size", "element"])
+
+    return texts.select("doc_id", "text").mapInArrow(run, "doc long, size long, element long")
+
+
+def apart(members: DataFrame, label: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different classes, among them every similar enough pair that shares a bucket.
+
+    With the shingles of all texts in one order, rarest first, the first one
+    that two similar texts share comes early in both: enough must follow it to
+    make up their overlap. Of two classes in a bucket one is not the largest
+    there, so only documents outside the largest class look for partners.
+    """
+    held = members.join(label, "doc").groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"))
+    mixed = held.groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("top"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    mixed = bounded(stored(mixed.select("bucket", F.col("top.class").alias("largest")), "mixed"))
+    left = members.join(label, "doc").join(mixed, "bucket").groupBy("doc", "class").agg(F.max(F.col("class") != F.col("largest")).alias("seeks"))
+    left = stored(left, "apart")
+    found = stored(elements(texts.join(bounded(left.select("doc")), F.col("doc_id") == F.col("doc"), "left_semi")), "elements")
+    common = found.groupBy("element").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    # shingles of one text only come first and find no partner
+    placed = found.join(common, "element", "left").withColumn("nth", F.row_number().over(Window.partitionBy("doc").orderBy(F.col("uses").asc_nulls_first(), "element")))
+    early = placed.where("uses > 1").where(F.col("nth") <= (1 - similarity) * F.col("size") + 1 + 1e-6)
+    early = stored(early.join(left, "doc").select("element", "doc", "class", "seeks", "size", (F.col("size") - F.col("nth")).alias("after")), "early")
+    x, y = early.where("seeks").alias("x"), early.alias("y")
+    shared = 1 + F.least("x.after", "y.after")
+    enough = shared * (1 + similarity) >= similarity * (F.col("x.size") + F.col("y.size")) - 1e-6
+    pairs = x.join(y, (F.col("x.element") == F.col("y.element")) & (F.col("x.class") != F.col("y.class")) & enough)
+    return pairs.select(F.greatest("x.doc", "y.doc").alias("a"), F.least("x.doc", "y.doc").alias("b")).distinct()
+
+
 def classes(docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """doc_id, class_id (the smallest id of its near-duplicates) and kept (it is that document) for each row."""
     sketched = stored(sketches(docs, id_column, text_column), "sketches")
@@ -106,8 +154,8 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "d
     texts = stored(source.join(wanted, F.col("doc_id") == F.col("doc"), "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")), "texts")
 
     label = members.select("doc").distinct().withColumn("class", F.col("doc"))
-    links, tested = None, 0
-    while True:
+    links, tested, last = None, 0, False
+    while not last:
         count = 2 * tested + 1
         order = Window.partitionBy("bucket").orderBy(F.desc("met"), "doc")
         # Spark keeps the first ``count`` members of each bucket on every task before it shuffles them
@@ -117,7 +165,10 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "d
         pairs = pairs.select(F.greatest("doc", "centre").alias("a"), F.least("doc", "centre").alias("b")).distinct()
         found = stored(verified(pairs, texts, similarity), "links")
         if found.isEmpty():
-            break
+            last = True
+            found = stored(verified(apart(members, label, texts, similarity), texts, similarity), "links")
+            if found.isEmpty():
+                break
         links = found if links is None else links.union(found)
         joined = stored(connected_components(links), "classes")
         label = members.select("doc").distinct().join(joined, F.col("doc") == F.col("node"), "left").select("doc", F.coalesce("component", "doc").alias("class"))

@@ -120,6 +120,19 @@ def test_hot_group_of_near_copies_is_one_class(spark):
     assert Counter(found.values()) == Counter({0: 450} | {450 + k: 1 for k in range(100)})
 
 
+def test_close_pair_beside_more_central_documents(spark):
+    base = [f"w{i}" for i in range(4000)]
+
+    def changed(*places: int) -> str:
+        return " ".join(f"x{i}" if i in places else word for i, word in enumerate(base))
+
+    texts = {i: changed(100 * i) for i in range(1, 20)} | {100: changed(2200), 101: changed(2200, 2250)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    # one changed word leaves 0.9975 in common, two leave 0.995
+    found = {r.doc_id: r.class_id for r in near_duplicates.classes(docs, similarity=0.996).collect()}
+    assert found == {i: i for i in texts} | {101: 100}
+
+
 def test_snapshot_filters_pass_every_known_text(spark):
     known = spark.range(3000).select(F.sha2(F.col("id").cast("string"), 256).alias("digest"))
     batch = spark.range(2500, 6000).select(F.sha2(F.col("id").cast("string"), 256).alias("digest"))
