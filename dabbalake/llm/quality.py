@@ -11,6 +11,7 @@ are by ``clean``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,13 +33,37 @@ class Rules:
     max_symbol_share: float = 0.2  # #*$%&|<> per word
     max_exclamation_share: float = 0.3
     max_upper_share: float = 0.5  # capitals among ASCII letters
+    max_notice_words: int = 25  # longer lines are prose, whatever they mention
     max_lost: float = 0.3  # share of a document's characters in failed lines
 
 
 VERDICT = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, n_lines long, n_failed_lines long, lost_chars long"
 
 
-def failed_lines(lines: stats.Lines, rules: Rules) -> np.ndarray:
+#: Boilerplate: rights, licence, cookie, subscription and script notices.
+_NOTICES = (
+    r"\ball rights reserved\b",
+    r"^\W*(copyright|\(c\)|\xc2\xa9)\W*(\(c\)\W*)?\d{4}\b",
+    r"^\W*(this [a-z]+ is |(all )?content is )?(licensed|released|distributed|available) under (the |an? )?.*\b(licen[sc]e|cc|gpl|public domain)\b",
+    r"\b(we|(this|our) (web)?site) uses? cookies\b",
+    r"^\W*(accept|manage|reject) (all )?cookies\b",
+    r"^\W*(please )?(subscribe|sign up) (to|for|now|today)\b",
+    r"^\W*(please )?(enable|turn on|activate) javascript\b",
+    r"\bjavascript (is|must be|has been) (disabled|enabled|required|turned off)\b",
+)
+_NOTICE = re.compile("|".join(_NOTICES).replace(" ", r"\s+").encode(), re.IGNORECASE)
+
+
+def notices(data: np.ndarray, lines: stats.Lines, rules: Rules) -> np.ndarray:
+    """Marks the short lines that are boilerplate, well punctuated or not."""
+    found = np.zeros(len(lines.n_words), dtype=bool)
+    text, edges = data.tobytes(), lines.edges.tolist()
+    for k in np.flatnonzero((lines.n_words > 0) & (lines.n_words <= rules.max_notice_words)).tolist():
+        found[k] = _NOTICE.search(text[edges[k] : edges[k + 1]]) is not None
+    return found
+
+
+def failed_lines(data: np.ndarray, lines: stats.Lines, rules: Rules) -> np.ndarray:
     """Marks the lines with words that break a rule."""
     n, count = lines.n_words, lines.counts
     unpunctuated = ~lines.ends_well & (count["stops"] * rules.words_per_stop < n)
@@ -47,14 +72,14 @@ def failed_lines(lines: stats.Lines, rules: Rules) -> np.ndarray:
     letters = count["upper"] + count["lower"]
     shouting = (count["exclamation"] > rules.max_exclamation_share * n) & (count["exclamation"] > 1)
     shouting |= (count["upper"] > rules.max_upper_share * letters) & (n > 2)
-    return (n > 0) & (unpunctuated | navigation | noise | shouting)
+    return (n > 0) & (unpunctuated | navigation | noise | shouting | notices(data, lines, rules))
 
 
 def verdicts(data: np.ndarray, offsets: np.ndarray, rules: Rules) -> tuple[dict[str, np.ndarray], stats.Documents, np.ndarray]:
     """Columns of ``VERDICT`` but doc_id, the counts behind them, and the failed lines."""
     found = stats.count(data, offsets)
     lines, rows = found.lines, len(offsets) - 1
-    failed = failed_lines(lines, rules)
+    failed = failed_lines(data, lines, rules)
     lost = np.bincount(lines.document[failed], weights=lines.word_chars[failed], minlength=rows).astype(np.int64)
     base = (found.n_words < rules.min_words) | (found.n_repeat_words > rules.max_repeat_share * found.n_words)
     return {

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dabbalake.llm import boosted_trees, bpe, exact_duplicates, language, near_duplicates, packing, tokens, words
+from dabbalake.llm import boosted_trees, bpe, exact_duplicates, language, near_duplicates, packing, quality, tokens, words
 from dabbalake.llm.bag_min_hash import signature
 from dabbalake.llm.elias_fano import EliasFano
 from dabbalake.llm.fuse_filter import FuseFilter
@@ -139,3 +139,18 @@ def test_snapshot_filters_pass_every_known_text(spark):
     maybe = exact_duplicates.screen(batch, exact_duplicates.build_filters(known, 5), 5)
     assert maybe.join(known, "digest").count() == 500
     assert maybe.count() < 560
+
+
+def test_punctuated_boilerplate_lines_fail():
+    # made-up notices, each after a line of prose that mentions the same thing
+    lines = [
+        "She said that the rights of the heirs were reserved.", "All rights reserved.",
+        "The library was released in May and soon had a new license.", "Released under the MIT License.",
+        "My aunt uses butter for her cookies.", "This website uses cookies.",
+        "They subscribe to the theory.", "Subscribe to our newsletter!",
+        "He learned JavaScript at school.", "Please enable JavaScript to continue.",
+    ]
+    text = "\n".join(lines).encode()
+    columns, _, failed = quality.verdicts(np.frombuffer(text, np.uint8), np.array([0, len(text)]), quality.Rules())
+    assert failed.tolist() == [False, True] * 5
+    assert columns["lost_chars"].tolist() == [sum(len(x.replace(" ", "")) for x in lines[1::2])] and not columns["kept"][0]
