@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dabbalake.llm import archive, bpe, classifier, exact_duplicates, language, near_duplicates, packing, quality, token_file
+from dabbalake.llm import alignment, archive, bpe, classifier, exact_duplicates, language, line_duplicates, near_duplicates, packing, quality, token_file
+from dabbalake.llm.tables import stored
 from dabbalake.session import new_work_dir
 
 
@@ -81,3 +82,18 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 0
     trees = classifier.train(described, spark.read.parquet(f"{root}/labels.parquet").where(~held_out))
     return classifier.score(described, trees).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each document, and how usual its links are in the corpus."""
+    found = alignment.align(documents(spark, root), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    found = stored(found.withColumn("groups_sha256", digest).withColumn("n_groups", F.col("n_links")).drop("groups"), "aligned")
+    scored = alignment.score(found, alignment.translations(found))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def unshared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's lines, those that ten or more documents share, and a digest of the text without them."""
+    found = line_duplicates.deduplicate(documents(spark, root), new_work_dir(spark, "lines"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

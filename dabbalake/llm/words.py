@@ -67,19 +67,23 @@ def chunks(column: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES) -> Itera
         first = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and where each text's words begin among them (one entry more than texts)."""
-    inside = ~IS_SPACE[data]
+def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of marked bytes, and where each text's runs begin among them (one entry more than texts)."""
     begins, closes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
-    edge = offsets[(offsets > 0) & (offsets < len(data))]
+    edge = offsets[(offsets > 0) & (offsets < len(inside))]
     begins[edge] = inside[edge]
     closes[edge - 1] = inside[edge - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and where each text's words begin among them."""
+    return spans(~IS_SPACE[data], offsets)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of ``data``; spans are in ascending order and do not overlap."""
     out = np.empty(len(starts), dtype=np.uint64)

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from dabbalake.llm import archive, bpe, classifier, exact_duplicates, language, near_duplicates, packing, quality, token_file, tool_calls
+from dabbalake.llm import alignment, archive, bpe, classifier, exact_duplicates, language, line_duplicates, near_duplicates, packing, quality, spelling, token_file, tool_calls
 
-BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+BYTE_BPE, PIECES = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string, bucket int, kept boolean"
 # texts made up for the test; the extra columns clash with names used inside the operators
 SENTENCE = "The lazy brown dog sleeps near the old river bank today. "
@@ -30,7 +30,14 @@ def token_shards(docs, folder):
     return token_file.read(docs.sparkSession, folder)
 
 
+def aligned(docs, _):
+    found = alignment.align(docs, BYTE_BPE, PIECES)
+    return alignment.score(found, alignment.translations(found))
+
+
 OPERATORS = {
+    "aligned tokens": aligned,
+    "unshared lines": lambda d, folder: line_duplicates.deduplicate(d, folder, min_documents=3),
     "near duplicates": lambda d, _: near_duplicates.classes(d),
     "exact duplicates": lambda d, _: exact_duplicates.find(d),
     "quality": lambda d, _: quality.judge(d),
@@ -47,6 +54,12 @@ def test_one_row_per_document(odd, tmp_path, name):
     assert OPERATORS[name](odd.limit(0), f"{tmp_path}/empty").count() == 0
 
 
+def test_spelling_variants(odd):
+    found = {r.word: tuple(r)[1:] for r in spelling.variants(spelling.count_words(odd)).collect()}
+    assert found["place"] == (None, "place", 241, 0, None) and "word" not in found
+    assert spelling.variants(spelling.count_words(odd.limit(0))).count() == 0
+
+
 def test_packing_holds_every_token(odd):
     found = packing.pack(packing.cut(odd, BYTE_BPE, end_id=0), pieces_per_task=20)
     lengths = bpe.encode(odd, BYTE_BPE).agg(F.sum(F.col("n_tokens") + 1)).first()[0]
