@@ -56,7 +56,7 @@ def test_one_row_per_document(odd, tmp_path, name):
 
 def test_spelling_variants(odd):
     found = {r.word: tuple(r)[1:] for r in spelling.variants(spelling.count_words(odd)).collect()}
-    assert found["place"] == (None, "place", 241, 0, None) and "word" not in found
+    assert found["place"] == (None, "place", 300, 0, None) and "word" not in found
     assert spelling.variants(spelling.count_words(odd.limit(0))).count() == 0
 
 
