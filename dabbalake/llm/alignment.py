@@ -22,7 +22,8 @@ columns are ignored, and an empty table gives an empty one.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -53,23 +54,32 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def token_ends(ends: Sequence[int], inside: Sequence[bool], sizes: Sequence[int]) -> list[int]:
-    """Where each token ends in bytes: at its coarse cut, or, if it ends inside a character, by its own size."""
-    out, last = [], 0
-    for end, within, size in zip(ends, inside, sizes, strict=True):
-        last = last + size if within else end
-        out.append(last)
-    return out
+def token_ends(coarse: np.ndarray, inside: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where each token ends in bytes: at its coarse cut, or, if it ends inside a character, by the sizes since the last cut."""
+    coarse, total = np.append(0, coarse), np.append(0, np.cumsum(sizes))
+    cut = np.maximum.accumulate(np.append(0, np.where(inside, 0, np.arange(1, len(coarse)))))
+    return (coarse[cut] + total - total[cut])[1:]
 
 
-def cut(ids: Sequence[int], ends: Sequence[int], common: set[int]) -> list[list[int]]:
-    """The ids in runs that end at ``common`` places."""
-    runs: list[list[int]] = [[]]
-    for i, end in zip(ids, ends, strict=True):
-        runs[-1].append(i)
-        if end in common:
-            runs.append([])
-    return runs[:-1]
+def flat(lists: Iterable[Sequence[int]], counts: np.ndarray) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), np.int64, int(counts.sum()))
+
+
+class Tokens:
+    """The bytes of each id of a vocabulary."""
+
+    def __init__(self, spelt: list[bytes]):
+        self.sizes = np.array(list(map(len, spelt)), np.int64)
+        self.starts, self.bytes = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(spelt), np.uint8)
+
+    def spell(self, ids: np.ndarray, owner: np.ndarray, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Marks the stretches of ``data`` that their ids spell out; ``owner`` is the stretch of each id."""
+        spelt = np.bincount(owner, weights=self.sizes[ids], minlength=len(edges) - 1) == np.diff(edges)
+        ids = ids[spelt[owner]]
+        same = gather(self.bytes, self.starts[ids], self.sizes[ids]) == data[np.repeat(spelt, np.diff(edges))]
+        whole = np.flatnonzero(spelt)
+        spelt[whole[np.repeat(np.arange(len(whole)), np.diff(edges)[whole])[~same]]] = False
+        return spelt
 
 
 class Aligner:
@@ -83,11 +93,12 @@ class Aligner:
         self.a.no_padding()
         vocabulary = Vocabulary(byte_bpe)
         raw = vocabulary.bytes.tobytes()
-        self.a_bytes = [raw[i : i + n] for i, n in zip(vocabulary.starts.tolist(), vocabulary.lengths.tolist(), strict=True)]
+        self.spelt_a = Tokens([raw[i : i + n] for i, n in zip(vocabulary.starts.tolist(), vocabulary.lengths.tolist(), strict=True)])
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         every = range(self.b.get_piece_size())
-        self.b_byte = [self.b.is_byte(i) for i in every]
-        self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b_byte[i] else self.b.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
+        self.is_byte = np.array([self.b.is_byte(i) for i in every])
+        self.spelt_b = Tokens([bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.is_byte[i] else self.b.id_to_piece(i).replace(SPACE, " ").encode() for i in every])
+        self.written = Tokens([b"%d," % i for i in range(max(len(self.spelt_a.sizes), len(every)))])
         self.clear()
 
     def clear(self) -> None:
@@ -96,44 +107,51 @@ class Aligner:
         self.sizes = np.zeros((0, 3), np.int64)  # tokens of either side and links; none if the tokens don't spell the stretch
         self.links = np.zeros(0, np.int64)
 
-    def groups_of(self, text: str, a, b) -> tuple[list[list[int]], list[list[int]]] | None:
-        """Groups of ids of both sides for a stretch that begins with a space; None if either side doesn't spell it out."""
-        raw, ids_a, ids_b = text.encode(), a.ids, [piece.id for piece in b.pieces]
-        if b"".join([self.a_bytes[i] for i in ids_a]) != raw or b"".join([self.b_bytes[i] for i in ids_b]) != raw:
-            return None
-        if len(ids_a) == len(ids_b) == 1:
-            return [ids_a], [ids_b]
-        spans = a.offsets
-        ends = [end for _, end in spans]
-        inside = [after[0] < end for (_, end), after in zip(spans[:-1], spans[1:], strict=True)] + [False]
-        if len(raw) > len(text):  # from characters to bytes
-            places = np.append(np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80), len(raw))
-            ends = places[ends].tolist()
-        ends_a = token_ends(ends, inside, [len(self.a_bytes[i]) for i in ids_a])
-        # the spans don't count the space that begins the stretch
-        ends_b = token_ends([piece.end + 1 for piece in b.pieces], [self.b_byte[i] for i in ids_b], [1] * len(ids_b))
-        common = set(ends_a).intersection(ends_b)
-        return cut(ids_a, ends_a, common), cut(ids_b, ends_b, common)
-
     def learn(self, texts: Sequence[str]) -> None:
-        """Adds what was found for new stretches, in order."""
-        sizes, links = [], []
+        """Adds what is found for new stretches, each of which begins with a space."""
         for i in range(0, len(texts), AT_ONCE):
-            part = texts[i : i + AT_ONCE]
-            found_a = self.a.encode_batch(part, add_special_tokens=False)
-            found_b = self.b.encode([text[1:] for text in part], return_type="proto", num_threads=1)
-            for text, a, b in zip(part, found_a, found_b, strict=True):
-                groups = self.groups_of(text, a, b)
-                if groups is None:
-                    self.groups.append(b"")
-                    sizes.append((0, 0, 0))
-                    continue
-                pairs = list(zip(*groups, strict=True))
-                self.groups.append(";".join([",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in pairs]).encode())
-                sizes.append((len(a.ids), len(b.pieces), len(pairs)))
-                links += [x[-1] << 32 | y[-1] for x, y in pairs]
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64).reshape(-1, 3)])
-        self.links = np.concatenate([self.links, np.array(links, np.int64)])
+            self._learn(texts[i : i + AT_ONCE])
+
+    def _learn(self, texts: Sequence[str]) -> None:
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # from characters to bytes
+        first = np.append(0, np.cumsum([len(text) for text in texts]))
+        edges, every = places[first], np.arange(len(texts))
+
+        found = self.a.encode_batch(texts, add_special_tokens=False)
+        ids = [x.ids for x in found]
+        n_a = np.array(list(map(len, ids)))
+        a, in_a = flat(ids, n_a), np.repeat(every, n_a)
+        spans = flat((chain.from_iterable(x.offsets) for x in found), 2 * n_a).reshape(-1, 2) + first[in_a][:, None]
+        inside = np.append(spans[1:, 0] < spans[:-1, 1], False)
+        ends_a = token_ends(places[spans[:, 1]], inside, self.spelt_a.sizes[a])
+
+        pieces = [x.pieces for x in self.b.encode([text[1:] for text in texts], return_type="proto", num_threads=1)]
+        n_b = np.array([len(x) for x in pieces])
+        b, in_b = flat(([piece.id for piece in x] for x in pieces), n_b), np.repeat(every, n_b)
+        # the spans don't count the space that begins a stretch
+        coarse = flat(([piece.end for piece in x] for x in pieces), n_b) + edges[in_b] + 1
+        ends_b = token_ends(coarse, self.is_byte[b], self.spelt_b.sizes[b])
+
+        spelt = self.spelt_a.spell(a, in_a, data, edges) & self.spelt_b.spell(b, in_b, data, edges)
+        a, in_a, ends_a = (x[spelt[in_a]] for x in (a, in_a, ends_a))
+        b, in_b, ends_b = (x[spelt[in_b]] for x in (b, in_b, ends_b))
+        is_end = np.zeros((2, len(data) + 1), bool)
+        is_end[0, ends_a] = is_end[1, ends_b] = True
+        last_a, last_b = is_end[1, ends_a], is_end[0, ends_b]  # tokens that end a group
+
+        # every id in decimal digits with a comma, group by group; then the other signs
+        order = np.argsort(np.concatenate([2 * (np.cumsum(last_a) - last_a), 2 * (np.cumsum(last_b) - last_b) + 1]), kind="stable")
+        ids = np.concatenate([a, b])[order]
+        sizes = self.written.sizes[ids]
+        text, closes = gather(self.written.bytes, self.written.starts[ids], sizes), np.cumsum(sizes) - 1
+        text[closes[np.concatenate([last_a, np.zeros(len(b), bool)])[order]]] = ord("|")
+        text[closes[np.concatenate([np.zeros(len(a), bool), last_b])[order]]] = ord(";")
+        cuts = np.append(0, np.cumsum(np.bincount(np.concatenate([in_a, in_b])[order], weights=sizes, minlength=len(texts)).astype(np.int64))).tolist()
+        raw = text.tobytes()
+        self.groups += [raw[i:j] for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+        self.sizes = np.concatenate([self.sizes, np.stack([np.bincount(x, minlength=len(texts)) for x in (in_a, in_b, in_a[last_a])], axis=1)])
+        self.links = np.concatenate([self.links, a[last_a] << 32 | b[last_b]])
 
     def of(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[bytes], list[bytes]]:
         """Tokens of either side and links of each text, its groups as text, and its links."""
@@ -165,7 +183,7 @@ class Aligner:
         ends = np.concatenate([[0], np.cumsum(sizes[:, 2])])[edges] * 8
         groups, linked, order = [], [], which.tolist()
         for total, i, j, k, n in zip(totals[:, 0].tolist(), edges[:-1].tolist(), edges[1:].tolist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True):
-            groups.append(b";".join([self.groups[s] for s in order[i:j]]) if total else b"")
+            groups.append(b"".join([self.groups[s] for s in order[i:j]])[:-1] if total else b"")
             linked.append(links[k:n] if total else b"")
         return totals, groups, linked
 

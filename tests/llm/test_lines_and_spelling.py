@@ -65,6 +65,10 @@ def test_groups_cover_the_same_bytes(spark):
     texts = ["The  cat", "日本𓀀 x", "a ", " ", "▁", "x\r\n y<|endoftext|>", "é  　 é"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     aligner = alignment.Aligner(open(BYTE_BPE, encoding="utf-8").read(), open(PIECES, "rb").read())
+
+    def spell(tokens, ids):
+        return b"".join(tokens.bytes[tokens.starts[i] :][: tokens.sizes[i]].tobytes() for i in ids)
+
     for r in alignment.align(docs, BYTE_BPE, PIECES).collect():
         text = texts[r.doc_id]
         if "▁" in text:  # read back as a space
@@ -74,6 +78,6 @@ def test_groups_cover_the_same_bytes(spark):
         spelt = b""
         for group in r.groups.split(";"):
             a, b = ([int(i) for i in side.split(",")] for side in group.split("|"))
-            assert b"".join(aligner.a_bytes[i] for i in a) == b"".join(aligner.b_bytes[i] for i in b)
-            spelt += b"".join(aligner.a_bytes[i] for i in a)
+            assert spell(aligner.spelt_a, a) == spell(aligner.spelt_b, b)
+            spelt += spell(aligner.spelt_a, a)
         assert spelt.decode() == f" {text}"
