@@ -1,17 +1,17 @@
 """Near-duplicate documents: weighted Jaccard similarity of five-word shingles.
 
 BagMinHash signatures are cut into bands. Documents that share a band are
-candidates; each is compared with the most central members of its band, whole
-text against whole text, and verified links are joined into classes. Exact
-copies (equal words) are taken together before, so they cost one signature row
-each and no comparison.
-
-Comparison goes on with further central members, twice as many each time,
-until a step finds no new link. This joins the large classes at little cost.
-Bands that still hold several classes then get an exact search: whatever two of
-their documents are similar enough share one of their rarest shingles, so those
-that do are compared as well. No two similar documents of a band stay apart, and
-all pairs of a band are never listed.
+candidates; each is compared with one central member of its band, whole text
+against whole text, and verified links are joined into classes. Exact copies
+(equal words) are taken together before, so they cost one signature row each
+and no comparison.
+
+Bands that still hold several classes are compared with another member once
+more. This joins the large classes, and no step lists more pairs than the bands
+have members. What is left gets an exact search: whatever two documents of a
+band are similar enough share one of their rarest shingles, so those that do are
+compared as well. No two similar documents of a band stay apart, and all pairs
+of a band are never listed.
 
 A text of fewer than five words has one shingle, all of its words. Texts
 without words, null ones too, are copies of each other. A class is named by its
@@ -36,6 +36,8 @@ from dabbalake.operators.components import connected_components
 
 SIMILARITY = 0.8
 BANDS, ROWS = 28, 7  # a pair at 0.8 shares no band once in 700 times, at 0.85 once in 40,000
+#: Comparisons with one member of each band before the exact search.
+STEPS = 2
 
 
 def shingles(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,9 +64,9 @@ def sketches(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     return docs.select(docs[id_column], docs[text_column]).mapInArrow(run, "doc_id long, digest binary, bands binary")
 
 
-def overlap(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two texts, from the hashes of their words."""
-    (x, n), (y, m) = shingles(a), shingles(b)
+def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Weighted Jaccard similarity of two texts, from their shingles."""
+    (x, n), (y, m) = a, b
     total = int(n.sum() + m.sum())
     if not total:
         return 1.0
@@ -73,24 +75,42 @@ def overlap(a: np.ndarray, b: np.ndarray) -> float:
     return both / (total - both)
 
 
+def _shingles_of(text: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = words.text_bytes(pa.array([text.as_py()], pa.string()))
+    starts, ends, _ = words.word_spans(data, offsets)
+    return shingles(words.span_hashes(data, starts, ends))
+
+
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose whole texts are similar enough; ``texts`` has doc_id and text."""
+    """The pairs (a, b) whose whole texts are similar enough; ``texts`` has doc_id and text.
+
+    The last join leaves the pairs of one b side by side, so its shingles are mostly computed once.
+    """
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = None, None
         for batch in batches:
             close = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                data, offsets = words.text_bytes(pa.array([x.as_py(), y.as_py()]))
-                starts, ends, edges = words.word_spans(data, offsets)
-                hashes = words.span_hashes(data, starts, ends)
-                close.append(overlap(hashes[: edges[1]], hashes[edges[1] :]) >= similarity)
+            for b, x, y in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3), strict=True):
+                if b != last:
+                    last, held = b, _shingles_of(y)
+                close.append(overlap(_shingles_of(x), held) >= similarity)
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def beside_centre(members: DataFrame, label: DataFrame, step: int) -> DataFrame:
+    """Pairs (a, b) of each bucket's documents and one member b of another class: first the one that meets most documents, later any other."""
+    rank = F.col("met") if step == 0 else F.xxhash64("doc", F.lit(step))
+    named = members.join(label, "doc")
+    centres = named.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.max(F.struct(rank.alias("rank"), "doc", "class")).alias("top"))
+    centres = centres.where("low < high").select("bucket", F.col("top.doc").alias("b"), F.col("top.class").alias("b_class"))
+    return named.join(centres, "bucket").where("class <> b_class").select(F.col("doc").alias("a"), "b").distinct()
+
+
 def elements(texts: DataFrame) -> DataFrame:
     """doc, its number of shingles and a hash of each; the second and later copies of a shingle in a text have hashes of their own."""
 
@@ -154,25 +174,15 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "d
     texts = stored(source.join(wanted, F.col("doc_id") == F.col("doc"), "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")), "texts")
 
     label = members.select("doc").distinct().withColumn("class", F.col("doc"))
-    links, tested, last = None, 0, False
-    while not last:
-        count = 2 * tested + 1
-        order = Window.partitionBy("bucket").orderBy(F.desc("met"), "doc")
-        # Spark keeps the first ``count`` members of each bucket on every task before it shuffles them
-        centre = members.withColumn("nth", F.row_number().over(order)).where((F.col("nth") <= count)).where(F.col("nth") > tested)
-        centre = centre.join(label, "doc").select("bucket", F.col("doc").alias("centre"), F.col("class").alias("centre_class"))
-        pairs = members.join(label, "doc").join(centre, "bucket").where("class <> centre_class")
-        pairs = pairs.select(F.greatest("doc", "centre").alias("a"), F.least("doc", "centre").alias("b")).distinct()
+    links = None
+    for step in range(STEPS + 1):
+        pairs = beside_centre(members, label, step) if step < STEPS else apart(members, label, texts, similarity)
         found = stored(verified(pairs, texts, similarity), "links")
         if found.isEmpty():
-            last = True
-            found = stored(verified(apart(members, label, texts, similarity), texts, similarity), "links")
-            if found.isEmpty():
-                break
+            continue
         links = found if links is None else links.union(found)
         joined = stored(connected_components(links), "classes")
         label = members.select("doc").distinct().join(joined, F.col("doc") == F.col("node"), "left").select("doc", F.coalesce("component", "doc").alias("class"))
-        tested = count
 
     named = copies.select("digest", "first_id")
     if links is not None:
