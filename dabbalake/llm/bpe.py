@@ -18,10 +18,10 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from dabbalake.llm import words
-from dabbalake.llm.tokens import PieceIds, gather
+from dabbalake.llm.tokens import PieceIds, gather, shared_file
 
 #: Contractions, letters, digits, other signs (each with at most one space before), white space.
 SPLIT = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -139,15 +139,9 @@ def _on_worker(text: str, name: str) -> tuple[Vocabulary, PieceIds]:
     return _WORKER[name]
 
 
-def _vocabulary(spark: SparkSession, path: str):
-    """The file's text, sent once to each executor (a vocabulary file has a few MB at most)."""
-    with open(path, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(file.read())
-
-
 def encode(docs: DataFrame, vocabulary_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, n_tokens and ids (little-endian unsigned 32-bit integers)."""
-    spec = _vocabulary(docs.sparkSession, vocabulary_path)
+    spec = shared_file(docs.sparkSession, vocabulary_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, known = _on_worker(spec.value, vocabulary_path)
@@ -164,7 +158,7 @@ def encode(docs: DataFrame, vocabulary_path: str, id_column: str = "doc_id", tex
 
 def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     """Adds to the rows of ``encode`` the text that their ids stand for."""
-    spec = _vocabulary(encoded.sparkSession, vocabulary_path)
+    spec = shared_file(encoded.sparkSession, vocabulary_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, _ = _on_worker(spec.value, vocabulary_path)

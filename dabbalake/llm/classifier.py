@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dabbalake.llm import boosted_trees, stats, words
+from dabbalake.llm.tables import in_sample
 from dabbalake.session import new_work_dir
 
-#: Labelled documents that the trees are fitted to, at most.
+#: Labelled documents that the trees are fitted to, about; fewer if fewer are labelled.
 TRAINING_ROWS = 20_000
 
 
@@ -54,9 +55,13 @@ def features(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
 
 
 def train(described: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> boosted_trees.Trees | None:
-    """Fits to at most ``max_rows`` labelled documents (doc_id, quality), chosen by a hash of their id."""
+    """Fits to about ``max_rows`` labelled documents (doc_id, quality), chosen by a hash of their id.
+
+    A document with several labels counts once for each.
+    """
     known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    rows = described.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_rows).select("features", "quality").toPandas()
+    known = known.where(in_sample(max_rows / max(known.count(), 1), "doc_id"))
+    rows = described.join(known, "doc_id").toPandas().sort_values(["doc_id", "quality"])
     if rows["quality"].nunique() < 2:
         return None
     return boosted_trees.fit(np.stack(rows["features"].to_numpy()).astype(np.float32), rows["quality"].to_numpy(dtype=np.float64))

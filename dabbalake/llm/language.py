@@ -3,11 +3,13 @@
 Each language has a probability for every piece of a fixed public vocabulary.
 A word's probability in a language is the sum over all ways to cut the word
 into pieces, found by a forward pass over its bytes; a text's is the product
-over its words. Words longer than ``MAX_WORD`` bytes are scored in stretches
-of that length.
+over its words. Pieces are looked up by a 64-bit hash of their bytes. Long words
+are first cut wherever no piece of the vocabulary lies across, which leaves the
+sum as it is.
 
 Null texts and texts without a letter are ``und`` with score 0. Rows without a
-language are never learned from. Without any labelled row every text is ``und``.
+language are never learned from. Without any labelled row every text is ``und``,
+and an empty table gives an empty one. Repeated rows get equal results.
 """
 
 from __future__ import annotations
@@ -17,44 +19,70 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dabbalake.llm import words
 from dabbalake.llm.bpe import Vocabulary
-from dabbalake.llm.tokens import library_ids
+from dabbalake.llm.tables import in_sample
+from dabbalake.llm.tokens import library_ids, shared_file
 
-MAX_PIECE = 8  # bytes; such a piece fits a 64-bit integer
-MAX_WORD = 40
+#: Longer words (in bytes) are cut, or else scored one by one.
+LONG_WORD = 40
 KEPT_WORDS = 400_000
-#: Documents of each language that the piece counts come from.
+#: Documents of each language that the piece counts come from, about.
 SAMPLE_PER_LANGUAGE = 1500
-SHARES = 30
+#: A piece's hash is a polynomial in this number, its last byte first.
+BASE = np.uint64(0x9E3779B97F4A7C15)
 _ASCII_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 
 
 @dataclass
 class Model:
-    """``share[k][i, l]``: probability of the i-th piece of k bytes in language l; ``keys[k]`` are those pieces, packed and sorted."""
+    """``share[k][i, l]``: probability of the i-th piece of k bytes in language l; ``keys[k]`` are the sorted hashes of those pieces."""
 
     languages: list[str]
     keys: list[np.ndarray]
     share: list[np.ndarray]
 
+    @classmethod
+    def of_pieces(cls, languages: list[str], pieces: list[bytes], share: np.ndarray) -> Model:
+        """A model of distinct pieces, each with its row of ``share``."""
+        lengths = np.array(list(map(len, pieces)))
+        keys, shares = [], []
+        for k in range(int(lengths.max()) + 1):
+            rows = np.flatnonzero(lengths == k)
+            held = np.frombuffer(b"".join(pieces[i] for i in rows), np.uint8).reshape(len(rows), k)
+            key = np.zeros(len(rows), np.uint64)
+            for column in held.T:
+                key = key * BASE + column + np.uint64(1)
+            order = np.argsort(key)
+            keys.append(key[order])
+            shares.append(share[rows[order]])
+        return cls(languages, keys, shares)
+
+    def find(self, k: int, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are pieces of k bytes, and their rows in ``share[k]``."""
+        known = self.keys[k]
+        if not len(known) or not len(key):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(known, key), len(known) - 1)
+        hit = np.flatnonzero(known[at] == key)
+        return hit, at[hit]
+
 
 def train(labelled: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
-    """Counts pieces in up to ``per_language`` documents of each language, chosen by a hash of their id."""
+    """Counts pieces in about ``per_language`` documents of each language, chosen by a hash of id and text."""
     rows = labelled.select(labelled[id_column].alias("doc_id"), labelled[text_column].alias("text"), labelled[lang_column].alias("lang")).where("lang is not null and text is not null")
-    # each language is dealt into equal shares, so that a common one does not fill one task
-    share = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(SHARES))
-    rank = Window.partitionBy("lang", "share").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = rows.select("doc_id", "lang", share.alias("share")).withColumn("nth", F.row_number().over(rank))
-    chosen = ranked.where(F.col("nth") <= -(-per_language // SHARES)).select("doc_id").distinct()
-    # at most per_language ids for each language
-    sample = rows.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
+    sizes = rows.groupBy("lang").count().collect()  # the model has a column for each language
+    if not sizes:
+        return Model([], [], [])
+    shares = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], per_language / row["count"])])
+    sample = rows.where(in_sample(shares[F.col("lang")], "doc_id", "text")).select("lang", "text")
+    spec = shared_file(labelled.sparkSession, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = library_ids(tokenizer_path)
+        known = library_ids(tokenizer_path, spec.value)
         for batch in batches:
             tags = np.asarray(batch.column(0))
             for first, end, data, offsets in words.chunks(batch.column(1)):
@@ -66,27 +94,26 @@ def train(labelled: DataFrame, tokenizer_path: str, id_column: str = "doc_id", t
 
     counted = sample.mapInArrow(run, "lang string, piece long, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
     found = counted.toPandas()  # languages x vocabulary at most
-    with open(tokenizer_path, encoding="utf-8") as file:
-        vocabulary = Vocabulary(file.read())
-    languages = sorted(found["lang"].unique())
+    vocabulary = Vocabulary(spec.value)
+    languages = sorted(row["lang"] for row in sizes)
     raw = vocabulary.bytes.tobytes()
     of_id = [raw[a : a + n].strip() for a, n in zip(vocabulary.starts.tolist(), vocabulary.lengths.tolist(), strict=True)]
-    pieces = {p for p in of_id if 0 < len(p) <= MAX_PIECE} | {bytes([b]) for b in range(256)}
-    row = {p: i for i, p in enumerate(sorted(pieces, key=lambda p: (len(p), p)))}
+    pieces = sorted({p for p in of_id if p} | {bytes([b]) for b in range(256)})
+    row = {p: i for i, p in enumerate(pieces)}
     counts = np.full((len(row), len(languages)), 0.5)
     for tag, piece, n in found.itertuples(index=False):
-        if of_id[piece] in row:
+        if of_id[piece]:
             counts[row[of_id[piece]], languages.index(tag)] += n
-    share = counts / counts.sum(axis=0, keepdims=True)
-    lengths = np.array([len(p) for p in row])
-    keys = np.array([int.from_bytes(p, "big") for p in row], dtype=np.uint64)
-    return Model(languages, [keys[lengths == k] for k in range(MAX_PIECE + 1)], [share[lengths == k] for k in range(MAX_PIECE + 1)])
+    return Model.of_pieces(languages, pieces, counts / counts.sum(axis=0, keepdims=True))
 
 
 def word_scores(model: Model, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Log probability of each word (at most ``MAX_WORD`` bytes) in each language."""
+    """Log probability of each word in each language."""
     out = np.zeros((len(starts), len(model.languages)))
-    order = np.argsort(-lengths, kind="stable")
+    long = lengths > LONG_WORD
+    for i in np.flatnonzero(long).tolist():
+        out[i] = _long_word_score(model, data[starts[i] : starts[i] + lengths[i]])
+    order = np.argsort(-np.where(long, 0, lengths), kind="stable")[: len(starts) - int(long.sum())]
     starts, lengths = starts[order], lengths[order]
     longest = int(lengths[0]) if len(lengths) else 0
     live = np.searchsorted(-lengths, -np.arange(longest + 1), side="right")  # words of at least j bytes
@@ -94,21 +121,59 @@ def word_scores(model: Model, data: np.ndarray, starts: np.ndarray, lengths: np.
     for j in range(1, longest + 1):
         n = int(live[j])
         total = np.zeros((n, len(model.languages)))
-        key = np.zeros(n, dtype=np.uint64)
-        for k in range(1, min(j, MAX_PIECE) + 1):
-            key |= data[starts[:n] + j - k].astype(np.uint64) << np.uint64(8 * (k - 1))
-            known = model.keys[k]
-            if not len(known):
-                continue
-            at = np.minimum(np.searchsorted(known, key), len(known) - 1)
-            hit = np.flatnonzero(known[at] == key)
-            total[hit] += ways[j - k][hit] * model.share[k][at[hit]]
+        key, power = np.zeros(n, dtype=np.uint64), np.uint64(1)
+        for k in range(1, min(j, len(model.keys) - 1) + 1):
+            key += (data[starts[:n] + j - k] + np.uint64(1)) * power
+            power = np.multiply(power, BASE, dtype=np.uint64) if k < j else power
+            hit, row = model.find(k, key)
+            total[hit] += ways[j - k][hit] * model.share[k][row]
         ways.append(total)
         done = slice(int(live[j + 1]) if j < longest else 0, n)
         out[order[done]] = np.log(np.maximum(total[done], 1e-300))
     return out
 
 
+def _pieces_within(model: Model, data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length k: where pieces of that length begin in ``data``, and their rows."""
+    key = np.zeros(len(data), np.uint64)
+    for k in range(1, min(len(data), len(model.keys) - 1) + 1):
+        key = key[: len(data) - k + 1] * BASE + data[k - 1 :] + np.uint64(1)
+        yield k, *model.find(k, key)
+
+
+def _long_word_score(model: Model, word: np.ndarray) -> np.ndarray:
+    """The same forward pass over one word, with the probability scaled at each byte."""
+    into: list[list[tuple[int, np.ndarray]]] = [[] for _ in range(len(word) + 1)]
+    for k, begin, row in _pieces_within(model, word):
+        for i, share in zip(begin.tolist(), model.share[k][row], strict=True):
+            into[i + k].append((i, share))
+    logs = np.zeros((len(word) + 1, len(model.languages)))
+    for j in range(1, len(word) + 1):
+        last = logs[j - 1]  # within reach of every way here, since each byte is a piece
+        logs[j] = last + np.log(sum(np.exp(logs[i] - last) * share for i, share in into[j]))
+    return logs[-1]
+
+
+def cut_long(model: Model, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words with long ones cut at every place that no piece lies across."""
+    long = np.flatnonzero(ends - starts > LONG_WORD)
+    if not len(long):
+        return starts, ends
+    begins, closes = [np.delete(starts, long)], [np.delete(ends, long)]
+    for a, b in zip(starts[long].tolist(), ends[long].tolist(), strict=True):
+        across = np.zeros(b - a + 1, np.int64)
+        for k, at, _ in _pieces_within(model, data[a:b]):
+            if k > 1:
+                across[: b - a] += np.bincount(at + 1, minlength=b - a)[: b - a]
+                across -= np.bincount(at + k, minlength=b - a + 1)
+        free = np.flatnonzero(np.cumsum(across)[1:-1] == 0) + 1 + a
+        begins.append(np.append(a, free))
+        closes.append(np.append(free, b))
+    starts = np.concatenate(begins)
+    order = np.argsort(starts)
+    return starts[order], np.concatenate(closes)[order]
+
+
 class Scorer:
     """Scores texts, keeping the scores of words met before up to a bound."""
 
@@ -123,11 +188,7 @@ class Scorer:
     def of(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Log probability of each text in each language."""
         starts, ends, _ = words.word_spans(data, offsets)
-        extra = (ends - starts - 1) // MAX_WORD  # cuts within very long words
-        if extra.any():
-            nth = np.arange(int((extra + 1).sum())) - np.repeat(np.cumsum(extra + 1) - extra - 1, extra + 1)
-            starts = np.repeat(starts, extra + 1) + nth * MAX_WORD
-            ends = np.minimum(np.repeat(ends, extra + 1), starts + MAX_WORD)
+        starts, ends = cut_long(self.model, data, starts, ends)
         if not len(starts):
             return np.zeros((len(offsets) - 1, len(self.model.languages)))
         keys, first, inverse = np.unique(words.span_hashes(data, starts, ends), return_index=True, return_inverse=True)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dabbalake.llm import words
 from dabbalake.llm.token_file import with_end
-from dabbalake.llm.tokens import library_ids
+from dabbalake.llm.tokens import library_ids, shared_file
 from dabbalake.session import new_work_dir
 
 WINDOW = 1024
@@ -36,7 +36,7 @@ def cut(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = WINDOW,
     """The pieces of every document: full windows and what remains, with a checksum of their ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = library_ids(tokenizer_path)
+        known = library_ids(tokenizer_path, spec.value)
         for batch in batches:
             for first, end, data, offsets in words.chunks(batch.column(1)):
                 ids, at = with_end(*known.of(data, offsets), end_id)

@@ -13,7 +13,9 @@ import numpy as np
 from dabbalake.llm import words
 
 SYMBOLS = b"#*$%&|<>"
-TERMINAL = b".!?:;)\"'\xbb\xa6"  # the last two end the characters » and …
+#: Marks that end a sentence, and those that may close a line, in all common scripts.
+STOPS = ".?。？！．।॥۔؟։።။។"
+CLOSING = STOPS + "!:;)\"'»…：；）」』”’›؛"
 #: Byte classes counted in lines and documents.
 CLASSES = {
     "symbols": SYMBOLS,
@@ -30,6 +32,30 @@ _CLASS = {name: np.isin(np.arange(256), list(members)) for name, members in CLAS
 _STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
 
 
+def _codes(characters: str) -> np.ndarray:
+    """The UTF-8 bytes of characters as integers."""
+    return np.array([int.from_bytes(c.encode(), "big") for c in characters])
+
+
+def characters_ending(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes of the characters whose last bytes lie at ``at``, as integers."""
+    one, two, three, four = (data[np.maximum(at - k, 0)].astype(np.int64) for k in range(4))
+    code = np.where(one < 0x80, one, two << 8 | one)
+    long = (one >= 0x80) & (two < 0xC0)
+    code[long] |= three[long] << 16
+    longer = long & (three < 0xC0)
+    code[longer] |= four[longer] << 24
+    return code
+
+
+def stops(data: np.ndarray) -> np.ndarray:
+    """Marks the last byte of every character that ends a sentence."""
+    found = _CLASS["stops"][data]
+    last = np.flatnonzero((data >= 0x80) & np.append(_STARTS_CHARACTER[data[1:]], True)) if len(data) else np.zeros(0, np.int64)
+    found[last[np.isin(characters_ending(data, last), _codes(STOPS))]] = True
+    return found
+
+
 def between(mask: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """How many elements of ``mask`` are true between each two successive edges."""
     total = np.zeros(len(mask) + 1, dtype=np.int64)
@@ -104,10 +130,10 @@ def count(data: np.ndarray, offsets: np.ndarray) -> Documents:
     last = np.searchsorted(starts, edges[1:]) - 1
     ends_well = np.zeros(len(line_of), dtype=bool)
     full = line_words > 0
-    ends_well[full] = np.isin(data[ends[last[full]] - 1], list(TERMINAL))
+    ends_well[full] = np.isin(characters_ending(data, ends[last[full]] - 1), _codes(CLOSING))
     lines = Lines(edges, line_of, line_words, between(character, edges), words.span_hashes(data, edges[:-1], closes), ends_well)
     for name, member in _CLASS.items():
-        lines.counts[name] = between(member[data], edges)
+        lines.counts[name] = between(stops(data) if name == "stops" else member[data], edges)
 
     def by_document(values: np.ndarray) -> np.ndarray:
         return np.bincount(line_of, weights=values, minlength=rows).astype(np.int64)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dabbalake.session import new_work_dir
@@ -23,6 +23,11 @@ def bounded(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def in_sample(share: float | Column, *columns: str) -> Column:
+    """True for about ``share`` of all rows, chosen by a hash of ``columns``; equal rows share one fate."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << 40)) < share * F.lit(float(1 << 40))
+
+
 def without(docs: DataFrame, dropped: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id is not in ``dropped`` (a stored table of doc_id); all columns stay."""
     gone = bounded(dropped.select(dropped["doc_id"].alias("_dropped_id")))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dabbalake.llm import words
 from dabbalake.llm.elias_fano import EliasFano
-from dabbalake.llm.tokens import library_ids
+from dabbalake.llm.tokens import library_ids, shared_file
 
 #: Text that one shard holds, about; a longer document has a shard to itself.
 SHARD_BYTES = 4 << 20
@@ -40,11 +40,12 @@ def with_end(ids: np.ndarray, at: np.ndarray, end_id: int) -> tuple[np.ndarray,
 
 def write(docs: DataFrame, tokenizer_path: str, out: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encodes every text and writes the shards to ``out``, a new folder."""
+    spec = shared_file(docs.sparkSession, tokenizer_path)
     source = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text"))
     ordered = source.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, number = library_ids(tokenizer_path), 0
+        known, number = library_ids(tokenizer_path, spec.value), 0
         for batch in batches:
             for first, end, data, offsets in words.chunks(batch.column(1), SHARD_BYTES):
                 ids, at = with_end(*known.of(data, offsets), end_id)

@@ -14,6 +14,8 @@ from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from dabbalake.llm import words
@@ -95,11 +97,17 @@ class PieceIds:
 _WORKER: dict[str, PieceIds] = {}
 
 
-def library_ids(path: str) -> PieceIds:
-    """Ids by the tokenizers library for the vocabulary file at ``path``; one per worker process."""
+def shared_file(spark: SparkSession, path: str) -> Broadcast[str]:
+    """The text of a vocabulary file (a few MB), sent once to each executor, so that only Spark's driver needs the file."""
+    with open(path, encoding="utf-8") as file:
+        return spark.sparkContext.broadcast(file.read())
+
+
+def library_ids(path: str, text: str) -> PieceIds:
+    """Ids by the tokenizers library for the vocabulary file at ``path``, which holds ``text``; one per worker process."""
     if path not in _WORKER:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
-        tokenizer = Tokenizer.from_file(path)
+        tokenizer = Tokenizer.from_str(text)
         tokenizer.no_truncation()
         tokenizer.no_padding()
 

@@ -68,7 +68,7 @@ def test_ids_equal_the_tokenizers_library():
     parts = [*"ab 'sstllre.,!? \n\t\xa0 　\x85\x1c12³éèà́ΣσΑ<|>", "<|endoftext|>", "'ll", "'re", "  ", "日本", "😀", "\r\n", "hello", " world"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 50))) for _ in range(3000)]
     vocabulary = bpe.Vocabulary(open(BYTE_BPE, encoding="utf-8").read())
-    for path, known in ((BYTE_BPE, tokens.PieceIds(vocabulary.encode, limit=5000)), (BYTE_BPE, tokens.library_ids(BYTE_BPE)), (WORD_BPE, tokens.library_ids(WORD_BPE))):
+    for path, known in ((BYTE_BPE, tokens.PieceIds(vocabulary.encode, limit=5000)), (BYTE_BPE, tokens.library_ids(BYTE_BPE, open(BYTE_BPE, encoding="utf-8").read())), (WORD_BPE, tokens.library_ids(WORD_BPE, open(WORD_BPE, encoding="utf-8").read()))):
         library = Tokenizer.from_file(path)
         for first, end, data, offsets in words.chunks(pa.array(texts), 10_000):
             ids, at = known.of(data, offsets)
@@ -87,17 +87,29 @@ def test_words_longer_than_a_block_have_stable_hashes():
     assert hashes[0] == hashes[3] and len(set(hashes.tolist())) == 3
 
 
+def all_segmentations(word: bytes, share: dict[bytes, float]) -> float:
+    """Probability of a word as the plain sum over every way to cut it."""
+    ways = [1.0]
+    for j in range(1, len(word) + 1):
+        ways.append(sum(ways[i] * share.get(word[i:j], 0) for i in range(j)))
+    return ways[-1]
+
+
 def test_word_scores_sum_over_all_segmentations():
-    pieces = {b"a": 0.5, b"b": 0.2, b"ab": 0.3}
-    keys = [np.zeros(0, np.uint64)] * (language.MAX_PIECE + 1)
-    share = [np.zeros((0, 1))] * (language.MAX_PIECE + 1)
-    for k in (1, 2):
-        held = sorted(p for p in pieces if len(p) == k)
-        keys[k] = np.array([int.from_bytes(p, "big") for p in held], dtype=np.uint64)
-        share[k] = np.array([[pieces[p]] for p in held])
-    data = np.frombuffer(b"aba", dtype=np.uint8)
-    scores = language.word_scores(language.Model(["x"], keys, share), data, np.array([0, 0, 2]), np.array([2, 3, 1]))
-    assert np.allclose(np.exp(scores[:, 0]), [0.5 * 0.2 + 0.3, (0.5 * 0.2 + 0.3) * 0.5, 0.5])
+    rng = random.Random(4)
+    pieces = sorted({bytes([b]) for b in range(256)} | {bytes(rng.choices(b"abc", k=rng.randint(2, 12))) for _ in range(300)} | {b"x" * 50, b"government"})
+    weights = np.array([[rng.random(), rng.random()] for _ in pieces])
+    weights /= weights.sum(axis=0)
+    model = language.Model.of_pieces(["p", "q"], pieces, weights)
+    held = [b"government", b"governments", "日本語".encode(), b"x" * 120, *(bytes(rng.choices(b"abcd", k=rng.randint(1, 90))) for _ in range(200))]
+    data, offsets = words.text_bytes(pa.array([" ".join(x.decode() for x in held)]))
+    starts, ends, _ = words.word_spans(data, offsets)
+    for column in (0, 1):
+        share = dict(zip(pieces, weights[:, column].tolist(), strict=True))
+        expected = np.log([all_segmentations(x, share) for x in held])
+        assert np.allclose(language.word_scores(model, data, starts, ends - starts)[:, column], expected)
+        # the whole text, with long words cut where no piece lies across
+        assert np.allclose(language.Scorer(model).of(data, offsets)[0, column], expected.sum())
 
 
 def test_trees_learn_an_interaction():
@@ -154,3 +166,18 @@ def test_punctuated_boilerplate_lines_fail():
     columns, _, failed = quality.verdicts(np.frombuffer(text, np.uint8), np.array([0, len(text)]), quality.Rules())
     assert failed.tolist() == [False, True] * 5
     assert columns["lost_chars"].tolist() == [sum(len(x.replace(" ", "")) for x in lines[1::2])] and not columns["kept"][0]
+
+
+def test_clean_lines_of_all_scripts_pass():
+    samples = {
+        "zh": ("今天 天气 很好， 我们 一起 去 公园 散步。", "首页 新闻 联系 我们"),
+        "ja": ("今日は とても 良い 天気 です から、 公園 へ 行き ます。", "ホーム ニュース お問い合わせ"),
+        "hi": ("आज मौसम बहुत अच्छा है और हम सब बगीचे में टहलने जा रहे हैं।", "मुख्य पृष्ठ समाचार संपर्क"),
+        "ar": ("هل تعرف أين تقع المكتبة الكبيرة التي زرناها معا في الصيف الماضي؟", "الرئيسية الأخبار اتصل بنا"),
+        "ur": ("آج موسم بہت اچھا ہے اور ہم سب مل کر باغ میں سیر کریں گے۔", "صفحہ اول خبریں رابطہ"),
+        "ru": ("Вчера мы долго гуляли по старому городу и говорили о новых книгах.", "Главная новости отдел"),
+    }
+    for tag, (sentence, menu) in samples.items():
+        text = "\n".join([sentence, f"{sentence} ({tag})", f"{tag} {sentence}", menu]).encode()
+        columns, _, failed = quality.verdicts(np.frombuffer(text, np.uint8), np.array([0, len(text)]), quality.Rules(max_repeat_share=1))
+        assert failed.tolist() == [False, False, False, True] and columns["kept"][0], tag
