@@ -13,6 +13,8 @@ largest. Extra columns are ignored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,13 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*parts), RADIX_DIGITS, BASE32_DIGITS)
 
 
-def write(pages: DataFrame, out: str, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html") -> None:
-    """Writes ``out``/headers (one exact record header per page) and ``out``/payloads (each distinct payload once)."""
+def write(pages: DataFrame, out: str, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html", captured: dt.datetime | None = None) -> None:
+    """Writes ``out``/headers (one exact record header per page) and ``out``/payloads (each distinct payload once).
+
+    ``captured`` is when the pages were fetched, now by default; a time without a zone is UTC.
+    """
+    captured = captured or dt.datetime.now(dt.timezone.utc)
+    date = (captured.astimezone(dt.timezone.utc) if captured.tzinfo else captured).strftime("%Y-%m-%dT%H:%M:%SZ")
     spark = pages.sparkSession
     rows = pages.select(
         pages[id_column].cast("long").alias("page_id"),
@@ -46,6 +53,7 @@ def write(pages: DataFrame, out: str, id_column: str = "page_id", url_column: st
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
+        F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", " ")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("response_id").cast("string"), F.lit(">"))),
@@ -87,3 +95,9 @@ def headers(spark: SparkSession, path: str) -> DataFrame:
 def records(spark: SparkSession, path: str) -> DataFrame:
     """Every record again: its fields, exact header and full payload (for revisits that of the response)."""
     return headers(spark, path).join(payloads(spark, path).dropDuplicates(["digest"]), "digest")
+
+
+def serialised(spark: SparkSession, path: str) -> DataFrame:
+    """page_id and record, the bytes of each whole WARC record: header, block and the two line ends that close it. A revisit has no block."""
+    block = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
+    return records(spark, path).select("page_id", F.concat(F.col("header").cast("binary"), block, F.lit(b"\r\n\r\n")).alias("record"))

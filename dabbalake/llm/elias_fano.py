@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,3 +60,7 @@ class EliasFano:
         part = np.unpackbits(np.frombuffer(self.upper, dtype=np.uint8)[block * SAMPLE // 8 : (block + 1) * SAMPLE // 8])
         place = block * SAMPLE + int(np.flatnonzero(part)[i - int(before[block])])
         return ((place - i) << self.width) + int(self._low(np.array([i]))[0])
+
+    def position(self, value: int) -> int:
+        """How many values are smaller than ``value``."""
+        return bisect_left(range(self.count), value, key=self.select)

@@ -21,19 +21,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dabbalake.llm import words
+from dabbalake.llm.tables import stored
 from dabbalake.llm.token_file import with_end
 from dabbalake.llm.tokens import library_ids, shared_file
-from dabbalake.session import new_work_dir
 
 WINDOW = 1024
 #: Pieces that one task packs in memory.
 PIECES_PER_TASK = 250_000
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+IDS = ", ids binary"
 
 
-def cut(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = WINDOW, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The pieces of every document: full windows and what remains, with a checksum of their ids."""
+def cut(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = WINDOW, id_column: str = "doc_id", text_column: str = "text", keep_ids: bool = False) -> DataFrame:
+    """The pieces of every document: full windows and what remains, with a checksum of their ids.
+
+    ``keep_ids`` adds the column ids: little-endian unsigned 32-bit integers.
+    """
+    spec = shared_file(docs.sparkSession, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = library_ids(tokenizer_path, spec.value)
@@ -49,9 +54,12 @@ def cut(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = WINDOW,
                 places = 4 * (at[owner] + start)
                 sums = [zlib.crc32(raw[a:b]) for a, b in zip(places.tolist(), (places + 4 * length).tolist(), strict=True)]
                 names = batch.column(0).slice(first, end - first).cast(pa.int64()).take(pa.array(owner))
-                yield pa.RecordBatch.from_arrays([names, pa.array(start), pa.array(length), pa.array(sums, pa.int64()), pa.array(size[owner])], ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                columns = {"doc_id": names, "start": pa.array(start), "length": pa.array(length), "ids_crc32": pa.array(sums, pa.int64()), "doc_tokens": pa.array(size[owner])}
+                if keep_ids:
+                    columns["ids"] = pa.array([raw[a:b].tobytes() for a, b in zip(places.tolist(), (places + 4 * length).tolist(), strict=True)], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(docs[id_column], docs[text_column]).mapInArrow(run, PIECE)
+    return docs.select(docs[id_column], docs[text_column]).mapInArrow(run, PIECE + IDS * keep_ids)
 
 
 class RoomTree:
@@ -106,13 +114,14 @@ def best_fit(lengths: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.
 
 
 def pack(pieces: DataFrame, window: int = WINDOW, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
-    """Adds sequence_id and offset to the rows of ``cut``; a sequence holds at most ``window`` ids."""
-    spark = pieces.sparkSession
-    path = new_work_dir(spark, "pieces")
-    pieces.write.parquet(path)  # tokens are counted once, and a lost task packs the same rows again
-    stored = spark.read.parquet(path)
-    tasks = max(1, -(-stored.count() // pieces_per_task))
-    dealt = stored.repartition(tasks).withColumn("part", F.spark_partition_id())
+    """Adds sequence_id and offset to the rows of ``cut``; a sequence holds at most ``window`` ids.
+
+    Ids that the rows carry stay on storage while their pieces are packed.
+    """
+    # tokens are counted once, and a lost task packs the same rows again
+    held = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    tasks = max(1, -(-held.count() // pieces_per_task))
+    dealt = held.drop("ids").repartition(tasks).withColumn("part", F.spark_partition_id())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = list(batches)
@@ -125,4 +134,12 @@ def pack(pieces: DataFrame, window: int = WINDOW, pieces_per_task: int = PIECES_
         out = table.drop_columns("part").append_column("sequence_id", pa.array((part << 32) + places)).append_column("offset", pa.array(offsets))
         yield from out.to_batches(max_chunksize=50_000)
 
-    return dealt.mapInArrow(run, PIECE + ", sequence_id long, offset long")
+    packed = dealt.mapInArrow(run, PIECE + ", piece long, sequence_id long, offset long")
+    return (packed.join(held.select("piece", "ids"), "piece") if "ids" in held.columns else packed).drop("piece")
+
+
+def sequences(packed: DataFrame) -> DataFrame:
+    """sequence_id and ids, its pieces one after the other, for each sequence of ``pack`` with ids; nothing is padded."""
+    held = F.array_sort(F.collect_list(F.struct("offset", "ids")))  # a window's pieces at most
+    joined = F.aggregate(held, F.lit(b""), lambda all_ids, piece: F.concat(all_ids, piece["ids"]))
+    return packed.groupBy("sequence_id").agg(joined.alias("ids"))

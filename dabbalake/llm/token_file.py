@@ -11,7 +11,7 @@ first. Rows that share a document id stand side by side, ordered by text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -98,3 +98,24 @@ def read(spark: SparkSession, path: str) -> DataFrame:
         .select("part", "number", (F.col("before") + F.col("before_part")).alias("before"))
     )
     return documents.join(before, ["part", "number"]).select("doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids", "ids_crc32")
+
+
+def fetch(spark: SparkSession, path: str, doc_ids: Sequence[int]) -> DataFrame:
+    """doc_id, n_tokens and ids of the documents named, found in each shard by a few selects; the rest stays encoded."""
+    wanted = sorted(set(doc_ids))
+    shards = spark.read.schema(SHARD).parquet(path).where(F.col("first_doc") <= (wanted[-1] if wanted else -1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch.to_pylist():
+                names, ends, found = EliasFano(**shard["doc_ids"]), EliasFano(**shard["ends"]), []
+                for doc_id in wanted:
+                    for i in range(names.position(doc_id - shard["first_doc"]), names.position(doc_id - shard["first_doc"] + 1)):
+                        at = i + shard["n_null"]
+                        start, end = ends.select(at - 1) if at else 0, ends.select(at)
+                        ids = np.frombuffer(shard["ids"], f"<u{shard['id_bytes']}", end - start, start * shard["id_bytes"])
+                        found.append((doc_id, end - start, ids.astype("<u4").tobytes()))
+                columns = zip(*found, strict=True) if found else ([], [], [])
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True)], ["doc_id", "n_tokens", "ids"])
+
+    return shards.mapInArrow(run, "doc_id long, n_tokens long, ids binary")

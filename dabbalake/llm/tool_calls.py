@@ -9,7 +9,9 @@ canonical JSON: keys in order, no white space.
 Only DataFrame functions are used. Of several results for a call the earliest
 turn counts; of several calls with one identifier others can rest on the
 earliest, and each keeps a row. A null identifier, tool or argument text gives
-the status that names what is missing. Extra columns are ignored.
+the status that names what is missing, as does a needed call that is not there.
+A result whose identifier no call has keeps a row too. Extra columns are
+ignored, and empty tables give an empty one.
 """
 
 from __future__ import annotations
@@ -53,16 +55,19 @@ def link(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     ``calls``: conv_id, turn, call_id, tool, arguments (JSON text), needs (a
     call_id or null). ``results``: conv_id, turn, call_id, content.
     ``schemas``: tool, field, type, required. Returns conv_id, turn, call_id,
-    depth, status and record; status is ``ok`` or the first fault found.
+    depth, status and record; status is ``ok`` or the first fault found. Results
+    without a call follow with their own turn, no depth and status ``no_call``.
     """
     fields = schemas.groupBy("tool").agg(F.map_from_entries(F.collect_list(F.struct("field", F.struct("type", "required")))).alias("fields"))
     answers = results.groupBy("conv_id", "call_id").agg(F.min_by("content", F.struct("turn", "content")).alias("result"), F.lit(True).alias("answered"))
     answers = answers.select(F.col("conv_id").alias("a_conv"), F.col("call_id").alias("a_call"), "result", "answered")
+    known = calls.where("call_id is not null").select(F.col("conv_id").alias("k_conv"), F.col("call_id").alias("k_call")).distinct().withColumn("known", F.lit(True))
     order = depths(calls).select(F.col("conv_id").alias("d_conv"), F.col("call_id").alias("d_call"), "depth")
     rows = (
         calls.select("conv_id", "turn", "call_id", "tool", "arguments", "needs")
         .join(answers, F.col("conv_id").eqNullSafe(F.col("a_conv")) & (F.col("call_id") == F.col("a_call")), "left")
         .join(order, F.col("conv_id").eqNullSafe(F.col("d_conv")) & (F.col("call_id") == F.col("d_call")), "left")
+        .join(known, F.col("conv_id").eqNullSafe(F.col("k_conv")) & (F.col("needs") == F.col("k_call")), "left")
         .join(fields, "tool", "left")
         .withColumn("parsed", F.try_parse_json("arguments"))
         .withColumn("given", F.from_json(F.when(F.schema_of_variant("parsed").startswith("OBJECT"), F.col("arguments")), "map<string,variant>"))
@@ -84,12 +89,15 @@ def link(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
         .when(unknown, "unknown_field")
         .when(F.exists(names, wrong), "wrong_type")
         .when(F.col("depth").isNull(), "circular")
+        .when(F.col("needs").isNotNull() & F.col("known").isNull(), "unknown_dependency")
         .when(F.col("answered").isNull(), "unanswered")
         .otherwise("ok")
     )
     record = F.to_json(F.struct(F.col("parsed").alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"), "needs", "result"))
-    return (
-        rows.withColumn("kinds", kinds)
-        .select("conv_id", "turn", "call_id", "depth", status.alias("status"), record.alias("record"))
-        .orderBy("conv_id", "depth", "turn", "call_id")
+    linked = rows.withColumn("kinds", kinds).select("conv_id", "turn", "call_id", "depth", status.alias("status"), record.alias("record"))
+    called = F.col("conv_id").eqNullSafe(F.col("k_conv")) & (F.col("call_id") == F.col("k_call"))
+    alone = results.select("conv_id", "turn", "call_id", "content").join(known, called, "left_anti").select(
+        "conv_id", "turn", "call_id", F.lit(None).cast("long").alias("depth"), F.lit("no_call").alias("status"),
+        F.to_json(F.struct(F.col("call_id").alias("id"), F.col("content").alias("result"))).alias("record"),
     )
+    return linked.union(alone).orderBy("conv_id", F.asc_nulls_last("depth"), "turn", "call_id")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import base64
+import datetime as dt
+import hashlib
 import os
 
 import pytest
@@ -78,6 +81,23 @@ def test_stages(spark, odd, stage):
     assert run(spark, odd.limit(0), "").count() == 0
 
 
+def test_sequences_hold_the_ids_of_their_pieces(odd):
+    found = packing.pack(packing.cut(odd, BYTE_BPE, end_id=0, keep_ids=True), pieces_per_task=20)
+    whole = {r.sequence_id: bytes(r.ids) for r in packing.sequences(found).collect()}
+    encoded = {(r.doc_id, r.n_tokens + 1): bytes(r.ids) + bytes(4) for r in bpe.encode(odd, BYTE_BPE).collect()}
+    for r in found.collect():
+        ids = encoded[r.doc_id, r.doc_tokens][4 * r.start : 4 * (r.start + r.length)]
+        assert bytes(r.ids) == ids == whole[r.sequence_id][4 * r.offset : 4 * (r.offset + r.length)]
+
+
+def test_single_documents_are_fetched_from_shards(odd, tmp_path):
+    token_file.write(odd, BYTE_BPE, f"{tmp_path}/shards", end_id=0)
+    every = [(r.doc_id, r.n_tokens, bytes(r.ids)) for r in token_file.read(odd.sparkSession, f"{tmp_path}/shards").collect()]
+    found = [(r.doc_id, r.n_tokens, bytes(r.ids)) for r in token_file.fetch(odd.sparkSession, f"{tmp_path}/shards", [7, 0, 11, 999, 7]).collect()]
+    assert sorted(found) == sorted(x for x in every if x[0] in (0, 7, 11)) and len(found) == 4
+    assert token_file.fetch(odd.sparkSession, f"{tmp_path}/shards", []).count() == 0
+
+
 def test_archive(spark, tmp_path):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u\r\nX: y", "", "x"), (None, "u", "", None), (3, "u", "é" * 100_000, "x"), (4, None, "é" * 100_000, None), (5, "v", "b", "x"), (5, "v", "b", "x")], "page_id long, url string, html string, digest string")
     archive.write(pages, f"{tmp_path}/full")
@@ -87,6 +107,13 @@ def test_archive(spark, tmp_path):
     ]
     (one,) = (r for r in rows if r.page_id == 1)
     assert (one.record_type, one.refers_to, bytes(one.payload)) == ("revisit", 2, b"")
+    archive.write(spark.createDataFrame([(1, "http://a", "é"), (2, "http://b", "é")], "page_id long, url string, html string"), f"{tmp_path}/two", captured=dt.datetime(2026, 5, 4, 3, 2, 1))
+    whole = {r.page_id: bytes(r.record).decode() for r in archive.serialised(spark, f"{tmp_path}/two").collect()}
+    sha1 = base64.b32encode(hashlib.sha1("é".encode()).digest()).decode()
+    assert whole == {
+        2: f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:2>\r\nWARC-Date: 2026-05-04T03:02:01Z\r\nWARC-Target-URI: http://b\r\nWARC-Payload-Digest: sha1:{sha1}\r\nContent-Length: 2\r\n\r\né\r\n\r\n",
+        1: f"WARC/1.1\r\nWARC-Type: revisit\r\nWARC-Record-ID: <urn:page:1>\r\nWARC-Date: 2026-05-04T03:02:01Z\r\nWARC-Target-URI: http://a\r\nWARC-Payload-Digest: sha1:{sha1}\r\nWARC-Refers-To: <urn:page:2>\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
+    }
     archive.write(pages.limit(0), f"{tmp_path}/empty")
     assert archive.records(spark, f"{tmp_path}/empty").count() == 0
 
@@ -96,17 +123,21 @@ def test_tool_calls(spark):
     calls = spark.createDataFrame(
         [(1, 5, "c", "add", '{"b":2, "a":1.50}', "b"), (1, 1, "a", "add", '{"a":1}', None), (1, 3, "b", "add", '{"a":1}', "a"), (1, 9, "a", "add", '{"a":7}', None)]
         + [(2, 1, "x", "add", '{"a":1}', "y"), (2, 2, "y", "add", '{"a":1}', "x"), (3, 1, "n", "add", '{"a":1}', None)]
-        + [(4, 1, None, "add", '{"a":1}', None), (4, 2, "p", None, "{}", None), (4, 3, "q", "add", "{", None), (4, 4, "r", "add", "{}", None), (4, 5, "s", "add", '{"a":"1"}', None), (4, 6, "t", "add", '{"a":1,"z":0}', None), (4, 7, "u", "add", None, "gone"), (None, None, "v", "add", "[1]", None)],
+        + [(4, 1, None, "add", '{"a":1}', None), (4, 2, "p", None, "{}", None), (4, 3, "q", "add", "{", None), (4, 4, "r", "add", "{}", None), (4, 5, "s", "add", '{"a":"1"}', None), (4, 6, "t", "add", '{"a":1,"z":0}', None), (4, 7, "u", "add", None, "gone"), (None, None, "v", "add", "[1]", None), (5, 1, "w", "add", '{"a":1}', "gone")],
         "conv_id long, turn long, call_id string, tool string, arguments string, needs string",
     )
-    results = spark.createDataFrame([(1, 2, "a", "one"), (1, 8, "a", "late"), (1, 4, "b", "two"), (1, 6, "c", None), (2, 3, "x", "1"), (2, 4, "y", "2")], "conv_id long, turn long, call_id string, content string")
+    results = spark.createDataFrame([(1, 2, "a", "one"), (1, 8, "a", "late"), (1, 4, "b", "two"), (1, 6, "c", None), (2, 3, "x", "1"), (2, 4, "y", "2"), (6, 1, "lost", "3"), (1, 7, "w", "other conversation"), (6, 2, None, None)], "conv_id long, turn long, call_id string, content string")
     schemas = spark.createDataFrame([("add", "a", "number", True), ("add", "b", "integer", False)], "tool string, field string, type string, required boolean")
     rows = tool_calls.link(calls, results, schemas).collect()
+    assert [(r.conv_id, r.turn, r.call_id, r.record) for r in rows if r.status == "no_call"] == [
+        (1, 7, "w", '{"id":"w","result":"other conversation"}'), (6, 1, "lost", '{"id":"lost","result":"3"}'), (6, 2, None, "{}"),
+    ]
+    rows = [r for r in rows if r.status != "no_call"]
     assert len(rows) == calls.count()
     assert [(r.call_id, r.depth, r.status) for r in rows if r.conv_id == 1] == [("a", 0, "ok"), ("a", 0, "ok"), ("b", 1, "ok"), ("c", 2, "ok")]
     assert {r.call_id: r.status for r in rows if r.conv_id != 1} == {
         "x": "circular", "y": "circular", "n": "unanswered", None: "no_identifier", "p": "unknown_tool", "q": "malformed_arguments",
-        "r": "missing_field", "s": "wrong_type", "t": "unknown_field", "u": "malformed_arguments", "v": "malformed_arguments",
+        "r": "missing_field", "s": "wrong_type", "t": "unknown_field", "u": "malformed_arguments", "v": "malformed_arguments", "w": "unknown_dependency",
     }
     assert next(r.record for r in rows if r.call_id == "c") == '{"arguments":{"a":1.5,"b":2},"id":"c","name":"add","needs":"b"}'
     assert next(r.record for r in rows if r.turn == 1) in '{"arguments":{"a":1},"id":"a","name":"add","result":"one"}'
