@@ -2,7 +2,10 @@
 
 Each stage takes (spark, docs, root) and returns a DataFrame that is written
 and read again as the next one's input. All but the last keep the columns of
-``documents`` and drop or clean rows.
+``documents``, extra ones too, and drop or clean rows.
+
+Documents with null or empty texts fall to the quality rules. Repeated rows are
+one document to exact deduplication. Empty tables pass through every stage.
 """
 
 from __future__ import annotations
@@ -35,8 +38,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The pieces of all documents with their places in training sequences."""
-    return packing.pack(packing.cut(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0))
+    """The token ids of all documents, piece by piece, with their places in training sequences (``packing.sequences`` joins them)."""
+    return packing.pack(packing.cut(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, keep_ids=True))
 
 
 STAGES = [
