@@ -11,8 +11,9 @@ cuts. Tokens that end inside a character (parts of a multi-byte character,
 bytes that the vocabulary lacks a piece for) are placed by the bytes they
 stand for.
 
-Neither tokenizer merges across a space that follows a visible character, so a
-text is cut there and workers keep what they found for each stretch.
+Neither tokenizer merges across a space that follows a visible character, nor
+across most signs that follow a letter, so a text is cut there and workers keep
+what they found for each stretch.
 
 Null and empty texts have no tokens, and neither have texts that the tokens of
 either side don't spell out exactly. Repeated rows get equal results. Extra
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +40,11 @@ from dabbalake.llm.tokens import AT_ONCE, gather
 #: Stretches, and links within them, that a worker keeps; beyond either it starts afresh.
 KEPT_STRETCHES, KEPT_LINKS = 300_000, 3_000_000
 SPACE = "▁"  # what sentencepiece writes for a space
+LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where each stretch begins: at each text, and at a space between a visible character and more text."""
+def stretches(data: np.ndarray, offsets: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Where each stretch begins: at each text, at a space between a visible character and more text, and at any of ``signs`` after a letter."""
     begins = data == 32
     begins[1:] &= data[:-1] > 32
     at = np.flatnonzero(begins)
@@ -50,6 +52,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     two, three = data[np.maximum(at - 2, 0)], data[np.maximum(at - 3, 0)]
     begins[at[(two == 0xC2) | (three >= 0xE1) & (three <= 0xE3)]] = False
     begins[offsets[1:][offsets[1:] > 0] - 1] = False  # a last space stays with what is before it
+    begins[1:] |= signs[data[1:]] & LETTER[data[:-1]]
     begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
     return np.flatnonzero(begins)
 
@@ -98,6 +101,9 @@ class Aligner:
         every = range(self.b.get_piece_size())
         self.is_byte = np.array([self.b.is_byte(i) for i in every])
         self.spelt_b = Tokens([bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.is_byte[i] else self.b.id_to_piece(i).replace(SPACE, " ").encode() for i in every])
+        # signs that follow a letter in no piece; an apostrophe may begin a contraction
+        joined = {after for i in every if not self.b.is_control(i) and not self.b.is_unknown(i) for before, after in pairwise(self.b.id_to_piece(i).encode()) if LETTER[before]}
+        self.signs = np.isin(np.arange(256), [i for i in range(33, 127) if not chr(i).isalnum() and chr(i) != "'" and i not in joined])
         self.written = Tokens([b"%d," % i for i in range(max(len(self.spelt_a.sizes), len(every)))])
         self.clear()
 
@@ -108,7 +114,7 @@ class Aligner:
         self.links = np.zeros(0, np.int64)
 
     def learn(self, texts: Sequence[str]) -> None:
-        """Adds what is found for new stretches, each of which begins with a space."""
+        """Adds what is found for new stretches."""
         for i in range(0, len(texts), AT_ONCE):
             self._learn(texts[i : i + AT_ONCE])
 
@@ -126,11 +132,14 @@ class Aligner:
         inside = np.append(spans[1:, 0] < spans[:-1, 1], False)
         ends_a = token_ends(places[spans[:, 1]], inside, self.spelt_a.sizes[a])
 
-        pieces = [x.pieces for x in self.b.encode([text[1:] for text in texts], return_type="proto", num_threads=1)]
-        n_b = np.array([len(x) for x in pieces])
+        # the piece model puts a space before a text; where a stretch has none, a letter takes it
+        spaced = np.array([text[0] == " " for text in texts])
+        sent = [text[1:] if text[0] == " " else "a" + text for text in texts]
+        pieces = [x.pieces for x in self.b.encode(sent, return_type="proto", num_threads=1)]
+        pieces = [x if own else x[1:] for x, own in zip(pieces, spaced.tolist(), strict=True)]
+        n_b = np.array(list(map(len, pieces)))
         b, in_b = flat(([piece.id for piece in x] for x in pieces), n_b), np.repeat(every, n_b)
-        # the spans don't count the space that begins a stretch
-        coarse = flat(([piece.end for piece in x] for x in pieces), n_b) + edges[in_b] + 1
+        coarse = flat(([piece.end for piece in x] for x in pieces), n_b) + edges[in_b] + np.where(spaced, 1, -1)[in_b]
         ends_b = token_ends(coarse, self.is_byte[b], self.spelt_b.sizes[b])
 
         spelt = self.spelt_a.spell(a, in_a, data, edges) & self.spelt_b.spell(b, in_b, data, edges)
@@ -158,7 +167,7 @@ class Aligner:
         empty = np.diff(offsets) == 0
         data = np.insert(data, offsets[:-1], 32)
         offsets = offsets + np.arange(len(offsets))
-        begins = stretches(data, offsets)
+        begins = stretches(data, offsets, self.signs)
         closes = np.append(begins[1:], len(data))
         keys, first, inverse = np.unique(words.span_hashes(data, begins, closes), return_index=True, return_inverse=True)
         at = np.searchsorted(self.keys, keys)
