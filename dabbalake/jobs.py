@@ -66,29 +66,28 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 # Processed tables.
 
 
-def _stored_processed(spark: SparkSession, table: str) -> DataFrame | None:
-    """The processed table in the session's lake; None without a lake, or before its first refresh."""
-    lake = spark.conf.get(LAKE_CONF, None)
-    return read_if_stored(spark, zone_path(lake, "processed", table)) if lake else None
-
-
 def processed(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A processed table: as stored in the session's lake, else cleaned now from its raw table under ``root``."""
-    stored = _stored_processed(spark, table)
-    return cleaning.CLEANERS[table](read_raw(spark, root, table)) if stored is None else stored
+    """A processed table of the raw rows under ``root``.
+
+    Read from the session's lake if it was made there from exactly the files
+    that ``root`` holds now, else cleaned on the fly.
+    """
+    raw, lake = read_raw(spark, root, table), spark.conf.get(LAKE_CONF, None)
+    stored = refresh.stored_processed(raw, table, lake) if lake else None
+    return cleaning.CLEANERS[table](raw) if stored is None else stored
 
 
 def _store_processed(spark: SparkSession, root: str, table: str, lake: str) -> None:
-    """Stores a processed table in ``lake``, unless it is the stored table there that reports read."""
-    configured = (spark.conf.get(LAKE_CONF, None) or "").rstrip("/").removeprefix("file:")
-    if configured != lake.rstrip("/").removeprefix("file:") or _stored_processed(spark, table) is None:
-        write_parquet(processed(spark, root, table), zone_path(lake, "processed", table))
+    """Stores a processed table in ``lake``, unless it is there already, made from the same raw files."""
+    raw = read_raw(spark, root, table)
+    if refresh.stored_processed(raw, table, lake) is None:
+        refresh.store_processed(raw, table, lake)
 
 
 def _clean_and_store(spark: SparkSession, root: str, table: str, out: str | None) -> DataFrame:
-    path = zone_path(_out(spark, out, f"clean_{table}"), "processed", table)
-    write_parquet(cleaning.CLEANERS[table](read_raw(spark, root, table)), path)
-    return read_parquet(spark, path)
+    lake = _out(spark, out, f"clean_{table}")
+    refresh.store_processed(read_raw(spark, root, table), table, lake)
+    return read_parquet(spark, zone_path(lake, "processed", table))
 
 
 def clean_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -582,7 +581,7 @@ def stage_row_counts(spark: SparkSession, root: str, out: str | None = None) ->
     lake = _out(spark, out, "stage_row_counts")
     raws = _raws(spark, root)
     for t in refresh.TABLES:
-        write_parquet(cleaning.CLEANERS[t](raws[t]), zone_path(lake, "processed", t))
+        refresh.store_processed(raws[t], t, lake)
     stored = {t: read_parquet(spark, zone_path(lake, "processed", t)) for t in refresh.TABLES}
     curated = {n: refresh.build_curated(n, stored) for n in refresh.CURATED}
     return refresh.stage_row_counts(raws, stored, curated)

@@ -8,12 +8,27 @@ from pyspark.sql import functions as F
 from dabbalake.operators import keep_first
 from dabbalake.plans import cleaning, kpis
 from dabbalake.schemas import KEYS, RAW_TABLES
-from dabbalake.sources.lake import read_if_stored, read_parquet, write_parquet, zone_path
+from dabbalake.sources.lake import files_state, read_if_stored, read_parquet, source_path, write_parquet, zone_path
 
 TABLES = ("orders", "customers", "restaurants", "riders", "payments")
 CURATED = ("daily_revenue", "top_restaurants", "rider_performance", "cancellation_analysis", "payment_analysis")
 
 
+def store_processed(raw: DataFrame, table: str, out: str) -> None:
+    """Cleans a raw table, replaces the processed one in the lake ``out``, and notes the raw files it stems from."""
+    write_parquet(cleaning.CLEANERS[table](raw), zone_path(out, "processed", table))
+    state = raw.sparkSession.createDataFrame([(files_state(raw),)], "files string")
+    write_parquet(state.coalesce(1), source_path(out, table))
+
+
+def stored_processed(raw: DataFrame, table: str, out: str) -> DataFrame | None:
+    """The processed table in the lake ``out`` if it stems from exactly the files of ``raw``, else None."""
+    noted = read_if_stored(raw.sparkSession, source_path(out, table))
+    if noted is None or noted.first()["files"] != files_state(raw):
+        return None
+    return read_if_stored(raw.sparkSession, zone_path(out, "processed", table))
+
+
 def build_curated(name: str, processed: dict[str, DataFrame]) -> DataFrame:
     """One curated KPI table from the processed tables."""
     orders = processed["orders"]
@@ -111,7 +126,7 @@ def full_refresh(spark: SparkSession, raws: dict[str, DataFrame], out: str, db:
     writes the same rows.
     """
     for t in TABLES:
-        write_parquet(cleaning.CLEANERS[t](raws[t]), zone_path(out, "processed", t))
+        store_processed(raws[t], t, out)
     processed = {t: read_parquet(spark, zone_path(out, "processed", t)) for t in TABLES}
     for n in CURATED:
         write_parquet(build_curated(n, processed), zone_path(out, "curated", kpis.CURATED_NAMES[n]))

@@ -7,14 +7,16 @@ trim and the reader must allow quoted line breaks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dabbalake.functions import null_tokens
-from dabbalake.sources.lake import require_columns, write_batch
+from dabbalake.sources.lake import MissingColumnError, require_columns, write_batch
 
 _ROW_BITS = 33  # monotonically_increasing_id() keeps the row index in the low 33 bits
 
@@ -33,6 +35,35 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def files_by_header(spark: SparkSession, paths: Sequence[str], glob: str = "*") -> dict[str, list[str]]:
+    """The files at ``paths`` (files or folders) by their header line; one job reads the headers of all of them.
+
+    Spark names the columns of all files that it reads together by one header,
+    so files are only read together if their headers are equal. Empty files
+    have none and are left out. One short row per file reaches Spark's driver.
+    """
+    lines = spark.read.option("pathGlobFilter", glob).text(list(paths)).where("_metadata.file_block_start = 0")
+    placed = lines.select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("at"))
+    groups: dict[str, list[str]] = {}
+    for row in placed.groupBy("path").agg(F.min_by("value", "at").alias("header")).orderBy("path").collect():
+        groups.setdefault(row["header"], []).append(unquote(row["path"]))
+    return groups
+
+
+def _read_text(spark: SparkSession, paths: Sequence[str], multiline: bool = True) -> DataFrame:
+    """Files of one header line as text columns."""
+    return (
+        spark.read.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", multiline)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("inferSchema", False)
+        .csv(list(paths))
+    )
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -40,31 +71,24 @@ def read_csv(
     multiline: bool = True,
     glob: str = "*.csv",
 ) -> DataFrame:
-    """Reads header CSV files and binds columns by header name to a declared schema.
+    """Reads header CSV files and binds columns by each file's own header to a declared schema.
 
-    Every field is read as text first; a declared column missing from the
+    Every field is read as text first; a declared column missing from any
     header is an error, extra columns are dropped. Values that are empty or a
     missing-value token become NULL in text columns, and typed columns are
     cast with ``try_cast``. ``multiline`` allows line breaks inside quoted
     fields, which stops Spark splitting a file across tasks.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("pathGlobFilter", glob)
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    require_columns(raw, schema.names, f"CSV at {path}")
     cols = []
     for f in schema.fields:
         c = null_tokens(F.col(f.name))
         cols.append((c if isinstance(f.dataType, T.StringType) else c.try_cast(f.dataType)).alias(f.name))
-    return raw.select(*cols)
+    rows = None
+    for paths in files_by_header(spark, [path], glob).values():
+        found = _read_text(spark, paths, multiline)
+        require_columns(found, schema.names, f"CSV at {paths[0]}")
+        rows = found.select(*cols) if rows is None else rows.union(found.select(*cols))
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 def with_line_numbers(df: DataFrame, file_col: str = "file_name", name: str = "line_no") -> DataFrame:
@@ -89,13 +113,29 @@ def with_line_numbers(df: DataFrame, file_col: str = "file_name", name: str = "l
     )
 
 
-def _by_header(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
-    """The files in groups of equal header lines, since Spark names the columns of all files it reads by one header."""
-    groups: dict[str, list[str]] = {}
-    for path in paths:
-        first = spark.read.text(path).limit(1).collect()
-        groups.setdefault(first[0][0] if first else "", []).append(path)
-    return [found for header, found in groups.items() if header]
+def plain_path(path: str) -> str:
+    """A path without the scheme that Spark puts before local ones."""
+    return re.sub("^file:/+", "/", path)
+
+
+def _decoded(path: Column | str) -> Column:
+    """``_metadata.file_path`` as the path itself; only percent signs are codes in it."""
+    return F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "^file:/+", "/")
+
+
+def bound_rows(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The rows of CSV files, as ``path`` and ``columns``, and the files that lack columns with the names of those."""
+    rows = spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in ("path", *columns)]))
+    given = {plain_path(path): path for path in paths}
+    lacking = {}
+    for group in files_by_header(spark, paths).values() if paths else ():
+        found = _read_text(spark, group)
+        missing = [c for c in columns if c not in found.columns]
+        if missing:
+            lacking.update({given.get(plain_path(path), path): missing for path in group})
+            continue
+        rows = rows.unionByName(found.select(_decoded(F.col("_metadata.file_path")).alias("path"), *[F.col(c) for c in columns]))
+    return rows, lacking
 
 
 def land_csv(
@@ -109,36 +149,32 @@ def land_csv(
 
     Columns are bound by each file's own header, in whatever order it has
     them. A file that lacks declared columns is left out and returned with
-    their names; an empty file has no rows. Rows get ``batch``, ``file_name`` and ``line_no`` and are appended to
-    ``dest`` partitioned by batch, so earlier batches are never overwritten;
-    a rerun of the same batch replaces only that batch's partition.
+    their names; an empty file has no rows. Rows get ``batch``, ``file_name``
+    and ``line_no`` and are appended to ``dest`` partitioned by batch, so
+    earlier batches are never overwritten; a rerun of the same batch replaces
+    only that batch's partition.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("batch", "file_name", *columns)])
-    rows = spark.createDataFrame([], schema)
-    lacking = {}
-    for group in _by_header(spark, paths):
-        found = (
-            spark.read.option("header", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(group)
-        )
-        missing = [c for c in columns if c not in found.columns]
-        if missing:
-            lacking.update(dict.fromkeys(group, missing))
-            continue
-        rows = rows.unionByName(
-            found.select(
-                F.lit(batch).alias("batch"), F.col("_metadata.file_name").alias("file_name"), *[F.col(c) for c in columns]
-            )
-        )
-    write_batch(with_line_numbers(rows).select("batch", "file_name", "line_no", *columns), dest)
+    rows, lacking = bound_rows(spark, paths, columns)
+    named = with_line_numbers(rows, "path").select(F.lit(batch).alias("batch"), F.regexp_extract("path", "[^/]*$", 0).alias("file_name"), "line_no", *columns)
+    write_batch(named, dest)
     return lacking
 
 
+def land_exports(exports: DataFrame, columns: Sequence[str], dest: str) -> None:
+    """Lands many files of one table, each under its own stamp and name: ``exports`` has path, batch and file_name.
+
+    Batches that land again are replaced, all others stay. A file that lacks a
+    declared column is an error, and then nothing lands.
+    """
+    spark = exports.sparkSession
+    rows, lacking = bound_rows(spark, [row["path"] for row in exports.select("path").collect()], columns)
+    if lacking:
+        path, missing = next(iter(lacking.items()))
+        raise MissingColumnError(f"{len(lacking)} file(s) lack declared columns, such as {path}: {', '.join(missing)}")
+    named = exports.select(F.regexp_replace("path", "^file:/+", "/").alias("path"), "batch", "file_name")
+    write_batch(with_line_numbers(rows, "path").join(named, "path").select("batch", "file_name", "line_no", *columns), dest)
+
+
 def _roundtrip_sql() -> str:
     from dabbalake.plans import sqlparts as q
     from dabbalake.schemas import RAW_COLUMNS

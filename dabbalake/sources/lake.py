@@ -74,6 +74,18 @@ def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def files_state(df: DataFrame) -> str:
+    """A digest of the files a table is read from: their paths, sizes and times. Only file metadata is read."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    n, digest = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{n}-{digest}"
+
+
+def source_path(out: str, table: str) -> str:
+    """Where a lake notes which raw files a processed table was made from."""
+    return zone_path(out, "processed", f"_{table}_source")
+
+
 PARQUET_SCAN_SQL = "SELECT order_id, total_amount FROM order_rows WHERE status = 'delivered'"
 
 

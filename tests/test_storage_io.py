@@ -234,3 +234,34 @@ def test_restaurant_history_takes_up_new_batches(spark, data_dir, tmp_path):
     resumed = jobs.restaurant_change_history(spark, str(tmp_path / "all"), out=str(tmp_path / "lake"))
     fresh = jobs.restaurant_change_history(spark, str(tmp_path / "all"), out=str(tmp_path / "other"))
     assert sorted(map(str, resumed.collect())) == sorted(map(str, fresh.collect()))
+
+
+def test_csv_scan_binds_each_file_by_its_own_header(spark, tmp_path):
+    # file names and rows made up for the test
+    (tmp_path / "a b+%.csv").write_text('id,name\n1,"x\ny"\n')
+    (tmp_path / "b.csv").write_text("name,extra,id\ny,?,2\n")
+    (tmp_path / "c.csv").write_text("")
+    schema = spark.createDataFrame([], "id long, name string").schema
+    assert sorted(map(tuple, csv.read_csv(spark, str(tmp_path), schema).collect())) == [(1, "x\ny"), (2, "y")]
+    (tmp_path / "d.csv").write_text("name\nz\n")
+    with pytest.raises(MissingColumnError, match="d.csv"):
+        csv.read_csv(spark, str(tmp_path), schema)
+
+
+def test_reports_never_read_a_table_of_other_raw_rows(spark, data_dir, tmp_path):
+    small, large, lake = f"{data_dir}/sf0.001", f"{data_dir}/sf0.01", str(tmp_path / "lake")
+    expected = {root: jobs.filter_equal(spark, root).count() for root in (small, large)}
+    spark.conf.set(jobs.LAKE_CONF, lake)
+    try:
+        jobs.clean_orders(spark, small)
+        assert {root: jobs.filter_equal(spark, root).count() for root in (small, large)} == expected
+        # new rows land beside the ones that the stored table was made from
+        landing = str(tmp_path / "raw" / "order_rows.parquet")
+        rows = jobs.read_raw(spark, small, "orders")
+        rows.where("batch < '20250701'").write.parquet(landing)
+        jobs.clean_orders(spark, str(tmp_path / "raw"))
+        before = jobs.filter_equal(spark, str(tmp_path / "raw")).count()
+        rows.where("batch >= '20250701'").write.mode("append").parquet(landing)
+        assert before < jobs.filter_equal(spark, str(tmp_path / "raw")).count() == expected[small]
+    finally:
+        spark.conf.unset(jobs.LAKE_CONF)
