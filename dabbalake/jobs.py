@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dabbalake.functions import format_utc
 from dabbalake.plans import (
     accounts,
+    baskets,
     building_blocks,
     cleaning,
     customers,
@@ -29,9 +30,11 @@ from dabbalake.plans import (
     kpis,
     live_orders,
     models,
+    over_time,
     payments,
     quality,
     refresh,
+    related,
     reports,
     restaurants,
     riders,
@@ -303,6 +306,33 @@ def stratified_order_sample(spark: SparkSession, root: str, fraction: float = 0.
     return distribution.stratified_order_sample(processed(spark, root, "orders"), fraction, seed)
 
 
+def active_customers_28_days(spark: SparkSession, root: str) -> DataFrame:
+    """Customers active on each day and in the 28 days up to it, per city."""
+    return over_time.active_customers_28_days(processed(spark, root, "orders"))
+
+
+def items_ordered_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs and triples of menu items that customers often order on the same day."""
+    return baskets.items_ordered_together(processed(spark, root, "orders"))
+
+
+def related_restaurants(spark: SparkSession, root: str) -> DataFrame:
+    """For each restaurant the five others whose customers overlap most with its own."""
+    return related.related_restaurants(related.known_restaurants(processed(spark, root, "orders")))
+
+
+def home_screen_restaurants(spark: SparkSession, root: str) -> DataFrame:
+    """For each customer five active restaurants to try, related to those they know."""
+    known = related.known_restaurants(processed(spark, root, "orders"))
+    return related.home_screen_restaurants(known, related.related_restaurants(known), processed(spark, root, "restaurants"))
+
+
+def orders_with_restaurant_then(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with its restaurant's name, city and cuisine at the time."""
+    history = quality.restaurant_change_history(read_raw(spark, root, "restaurants"))
+    return over_time.orders_with_restaurant_then(processed(spark, root, "orders"), history)
+
+
 def derive_payments(spark: SparkSession, root: str) -> DataFrame:
     """The one expected payment of each order not cancelled (a NULL status is kept)."""
     return payments.derive_payments(processed(spark, root, "orders"))
@@ -356,6 +386,11 @@ def combined_orders(spark: SparkSession, root: str, out: str | None = None) -> D
     return read_parquet(spark, path)
 
 
+def peak_open_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Most live orders open at the same moment, per city and UTC hour."""
+    return over_time.peak_open_orders(order_events(spark, root))
+
+
 def restaurant_prep_times(spark: SparkSession, root: str) -> DataFrame:
     """Minutes from confirmed to out for delivery, per restaurant and UTC hour of day."""
     return live_orders.restaurant_prep_times(order_events(spark, root))
@@ -481,6 +516,11 @@ def land_raw_batch(
     return stored.select("path", "file_name", "table_name", "size_kb", "batch", "landed_key")
 
 
+def refresh_from_exports(spark: SparkSession, exports: DataFrame, out: str | None = None, db: str = "delivery_db") -> DataFrame:
+    """Lands uploaded CSV exports, refreshes the lake from them and accounts for every file."""
+    return refresh.refresh_from_exports(spark, exports, _out(spark, out, "exports_refresh"), db)
+
+
 def refresh_landed(spark: SparkSession, lake: str, db: str = "delivery_db") -> DataFrame:
     """Full refresh of a lake from the exports landed in it by ``land_raw_batch``."""
     raws = {t: read_parquet(spark, f"{lake}/raw/{t}") for t in refresh.TABLES}
@@ -618,6 +658,11 @@ def incremental_clean_payments(
     )
 
 
+def revenue_restatements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Keeps daily revenue current batch by batch and returns the log of published days that changed."""
+    return refresh.restate_revenue(spark, read_raw(spark, root, "orders"), _out(spark, out, "restatements"))
+
+
 # --------------------------------------------------------------------------
 # Storage monitoring.
 

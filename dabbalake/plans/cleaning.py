@@ -24,7 +24,10 @@ from dabbalake.functions import (
 )
 from dabbalake.operators import filter_range, keep_first
 from dabbalake.plans import sqlparts as q
-from dabbalake.schemas import LINEAGE, RAW_COLUMNS
+from dabbalake.schemas import KEYS, LINEAGE, RAW_COLUMNS
+
+#: Ratings that a restaurant can have.
+RATINGS = (1.0, 5.0)
 
 
 def blank_missing(raw: DataFrame, table: str) -> DataFrame:
@@ -32,13 +35,26 @@ def blank_missing(raw: DataFrame, table: str) -> DataFrame:
     return raw.select(*LINEAGE, *[null_tokens(c).alias(c) for c in RAW_COLUMNS[table]])
 
 
+def first_rows(raw: DataFrame, table: str) -> DataFrame:
+    """The first usable row per key, as text and with its lineage."""
+    rows = blank_missing(raw, table)
+    if table == "orders":
+        rows = rows.where(F.col("order_id").isNotNull() & F.col("total_amount").isNotNull())
+    return keep_first(rows, [KEYS[table]])
+
+
+def kept_rows(raw: DataFrame, table: str) -> DataFrame:
+    """Lineage of each row of the processed table: where the row that cleaning keeps comes from."""
+    rows = first_rows(raw, table)
+    if table == "restaurants":
+        rows = filter_range(rows.withColumn("rating", to_number("rating")), "rating", *RATINGS)
+    return rows.select(*LINEAGE)
+
+
 def clean_orders(raw: DataFrame) -> DataFrame:
     """Processed orders: drop rows lacking id or amount, keep the first row per
     order_id, coerce numbers (junk amount → 0) and normalise the city."""
-    rows = blank_missing(raw, "orders").where(
-        F.col("order_id").isNotNull() & F.col("total_amount").isNotNull()
-    )
-    return clean_orders_typed(keep_first(rows, ["order_id"])).drop("_batch")
+    return clean_orders_typed(first_rows(raw, "orders")).drop("_batch")
 
 
 def clean_orders_typed(first: DataFrame) -> DataFrame:
@@ -59,7 +75,7 @@ def clean_orders_typed(first: DataFrame) -> DataFrame:
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Processed customers: first row per customer_id; counts as whole numbers."""
-    first = keep_first(blank_missing(raw, "customers"), ["customer_id"])
+    first = first_rows(raw, "customers")
     return first.select(
         "customer_id", "name", "phone", "city", "signup_date",
         to_whole("total_orders").alias("total_orders"),
@@ -74,7 +90,7 @@ def clean_restaurants(raw: DataFrame) -> DataFrame:
     A restaurant whose first row has a bad rating is dropped even when a
     later row is valid, because the range check runs after de-duplication.
     """
-    first = keep_first(blank_missing(raw, "restaurants"), ["restaurant_id"])
+    first = first_rows(raw, "restaurants")
     typed = first.select(
         "restaurant_id", "name", "city", "cuisine",
         to_number("rating").alias("rating"),
@@ -82,12 +98,12 @@ def clean_restaurants(raw: DataFrame) -> DataFrame:
         to_flag("is_active").alias("is_active"),
         "joined_date",
     )
-    return filter_range(typed, "rating", 1.0, 5.0)
+    return filter_range(typed, "rating", *RATINGS)
 
 
 def clean_riders(raw: DataFrame) -> DataFrame:
     """Processed riders: first row per rider_id; the rating is not range-checked."""
-    first = keep_first(blank_missing(raw, "riders"), ["rider_id"])
+    first = first_rows(raw, "riders")
     return first.select(
         "rider_id", "name", "city", "vehicle_type",
         to_number("rating").alias("rating"),
@@ -99,7 +115,7 @@ def clean_riders(raw: DataFrame) -> DataFrame:
 
 def clean_payments(raw: DataFrame) -> DataFrame:
     """Processed payments: first row per payment_id; failed and refunded stay."""
-    return clean_payments_typed(keep_first(blank_missing(raw, "payments"), ["payment_id"])).drop("_batch")
+    return clean_payments_typed(first_rows(raw, "payments")).drop("_batch")
 
 
 def clean_payments_typed(first: DataFrame) -> DataFrame:

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dabbalake.operators import keep_first
+from dabbalake.functions import wall_clock_date
 from dabbalake.plans import cleaning, kpis
-from dabbalake.schemas import KEYS, RAW_TABLES
-from dabbalake.sources.lake import files_state, read_if_stored, read_parquet, source_path, write_parquet, zone_path
+from dabbalake.plans import sqlparts as q
+from dabbalake.plans.common import delivered
+from dabbalake.schemas import KEYS, RAW_COLUMNS, RAW_TABLES, raw_schema
+from dabbalake.sources import csv
+from dabbalake.sources.lake import (
+    files_state,
+    read_if_stored,
+    read_parquet,
+    source_path,
+    write_batch,
+    write_parquet,
+    zone_path,
+)
 
 TABLES = ("orders", "customers", "restaurants", "riders", "payments")
 CURATED = ("daily_revenue", "top_restaurants", "rider_performance", "cancellation_analysis", "payment_analysis")
@@ -135,6 +146,46 @@ def full_refresh(spark: SparkSession, raws: dict[str, DataFrame], out: str, db:
     return stage_row_counts(raws, processed, curated)
 
 
+def refresh_from_exports(spark: SparkSession, exports: DataFrame, lake: str, db: str = "delivery_db") -> DataFrame:
+    """Lands uploaded CSV exports, refreshes the lake from all that has landed, and accounts for every file.
+
+    ``exports`` has a row per file: path, table_name, batch (the landing stamp)
+    and file_name. All files must have every declared column, in any order.
+    Returns, for each file ever landed, its data rows (repeats included) and the
+    rows of the processed table that stem from it. A rerun stores the same rows.
+    """
+    for t in TABLES:
+        csv.land_exports(exports.where(F.col("table_name") == t), RAW_COLUMNS[t], f"{lake}/raw/{t}")
+    raws = {t: spark.read.schema(raw_schema(t)).parquet(f"{lake}/raw/{t}") for t in TABLES}
+    full_refresh(spark, raws, lake, db)
+    one, none = F.lit(1).alias("landed"), F.lit(0).alias("landed")
+    rows = exports.select("table_name", "batch", "file_name", none, F.lit(0).alias("processed"))  # a file may have no rows
+    for t in TABLES:
+        rows = rows.union(raws[t].select(F.lit(t), "batch", "file_name", one, F.lit(0)))
+        rows = rows.union(cleaning.kept_rows(raws[t], t).select(F.lit(t), "batch", "file_name", none, F.lit(1)))
+    return rows.groupBy("table_name", "batch", "file_name").agg(F.sum("landed").alias("rows_landed"), F.sum("processed").alias("rows_processed"))
+
+
+def _refresh_from_exports_sql() -> str:
+    from dabbalake.plans import sqlparts as q
+
+    parts = []
+    for t in TABLES:
+        usable = f"NOT {q.is_miss('order_id')} AND NOT {q.is_miss('total_amount')}" if t == "orders" else "TRUE"
+        valid = f"coalesce({q.num('rating')} BETWEEN 1 AND 5, FALSE)" if t == "restaurants" else "TRUE"
+        parts.append(f"""
+SELECT '{t}' AS table_name, batch, file_name, count(*) AS rows_landed,
+       count(*) FILTER (WHERE usable AND nth = 1 AND {valid}) AS rows_processed
+FROM (SELECT *, row_number() OVER (PARTITION BY usable, {q.miss(KEYS[t])} ORDER BY batch, file_name, line_no) AS nth
+      FROM (SELECT *, {usable} AS usable FROM {RAW_TABLES[t]}))
+GROUP BY ALL""")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Rows of each raw file, and those that the processed table keeps.
+REFRESH_FROM_EXPORTS_SQL = _refresh_from_exports_sql()
+
+
 # --------------------------------------------------------------------------
 # Incremental cleaning of orders and payments, one landing batch at a time.
 
@@ -169,10 +220,7 @@ def apply_batches(spark: SparkSession, raw: DataFrame, out: str, table: str, bat
     overwrite, so replaying a merge rewrites the same rows.
     """
     key = KEYS[table]
-    rows = cleaning.blank_missing(raw.where(F.col("batch").isin(*batches)), table)
-    if table == "orders":
-        rows = rows.where(F.col("order_id").isNotNull() & F.col("total_amount").isNotNull())
-    first = keep_first(rows, [key])
+    first = cleaning.first_rows(raw.where(F.col("batch").isin(*batches)), table)
     stored = read_if_stored(spark, incremental_path(out, table))
     if stored is not None:
         present = stored.where(~F.col("is_marker") & ~F.col("batch").isin(*batches)).select(F.col(key).alias("_present"))
@@ -203,3 +251,68 @@ def incremental_clean(
     for i in range(0, len(pending), batches_per_step):
         apply_batches(spark, raw, out, table, pending[i : i + batches_per_step])
     return read_parquet(spark, incremental_path(out, table)).where(~F.col("is_marker")).drop("batch", "is_marker")
+
+
+# --------------------------------------------------------------------------
+# Daily revenue kept up to date, with a log of days that changed afterwards.
+
+
+def restate_revenue(spark: SparkSession, raw: DataFrame, lake: str) -> DataFrame:
+    """Takes up new order batches in the stored daily revenue table and returns the log of restated days.
+
+    ``<lake>/curated/daily_revenue_current`` is partitioned by day, and only
+    days with new delivered orders are written again. The log has a row for
+    each batch, city and day whose published figures the batch changed. Its
+    partitions also hold a marker per applied batch, written last and in one
+    commit, so a run that failed half-way is repeated and a finished one is not.
+    """
+    incremental_clean(spark, raw, lake, "orders", batches_per_step=1000)
+    orders = read_parquet(spark, incremental_path(lake, "orders"))
+    log, table = zone_path(lake, "curated", "revenue_restatements"), zone_path(lake, "curated", "daily_revenue_current")
+    logged = read_if_stored(spark, log)
+    done = set() if logged is None else {r["batch"] for r in logged.select("batch").distinct().collect()}
+    pending = sorted({r["batch"] for r in orders.select("batch").distinct().collect()} - done)
+    if pending:
+        day = F.date_format(wall_clock_date("placed_at"), "yyyy-MM-dd")
+        sold = orders.where(~F.col("is_marker") & delivered() & F.col("city").isNotNull()).withColumn("order_date", day).where("order_date is not null")
+        fresh = F.col("batch").isin(*pending)
+        touched = sold.where(fresh).select("order_date").distinct()
+        affected = sold.join(touched, "order_date", "left_semi")
+        write_days(kpis.daily_revenue(affected.drop("order_date")), table)
+        added = affected.groupBy("city", "order_date", "batch").agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
+        so_far = Window.partitionBy("city", "order_date").orderBy("batch")
+        running = added.select("batch", "city", "order_date", F.sum("orders").over(so_far).alias("orders_after"), F.sum("revenue").over(so_far).alias("revenue_after"))
+        before = running.select(
+            "batch", "city", "order_date", F.lag("orders_after").over(so_far).alias("orders_before"), "orders_after",
+            F.lag("revenue_after").over(so_far).alias("revenue_before"), "revenue_after",
+        )
+        restated = before.where(fresh & F.col("orders_before").isNotNull()).withColumn("is_marker", F.lit(False))
+        markers = spark.createDataFrame([(b, True) for b in pending], "batch string, is_marker boolean")
+        write_batch(restated.unionByName(markers, allowMissingColumns=True), log)
+    found = read_parquet(spark, log).where(~F.col("is_marker"))
+    return found.select("batch", "city", "order_date", "orders_before", "orders_after", "revenue_before", "revenue_after")
+
+
+def write_days(days: DataFrame, path: str) -> None:
+    """Replaces the days that ``days`` holds in a table partitioned by order_date."""
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(path)
+
+
+REVENUE_RESTATEMENTS_SQL = q.with_tables(
+    f"""
+SELECT b.batch, b.city, b.order_date, sum(a.n)::BIGINT AS orders_before, (sum(a.n) + b.n)::BIGINT AS orders_after,
+       sum(a.revenue) AS revenue_before, sum(a.revenue) + b.revenue AS revenue_after
+FROM added b JOIN added a ON a.city = b.city AND a.order_date = b.order_date AND a.batch < b.batch
+GROUP BY b.batch, b.city, b.order_date, b.n, b.revenue
+""",
+    first=f"""
+SELECT batch, {q.norm(f"({q.miss('city')})")} AS city, {q.wall_ts(f"({q.miss('placed_at')})")} AS placed, {q.miss('status')} AS status,
+       coalesce({q.num('total_amount')}, 0.0) AS amount
+FROM order_rows WHERE NOT {q.is_miss('order_id')} AND NOT {q.is_miss('total_amount')}
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch, file_name, line_no) = 1
+""",
+    added="""
+SELECT batch, city, strftime(CAST(placed AS DATE), '%Y-%m-%d') AS order_date, count(*) AS n, sum(amount) AS revenue
+FROM first WHERE status = 'delivered' AND city IS NOT NULL AND placed IS NOT NULL GROUP BY ALL
+""",
+)
