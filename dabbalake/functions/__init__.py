@@ -26,6 +26,7 @@ from dabbalake.functions.times import (
     iso_weekday,
     parse_event_time,
     parse_lenient,
+    parse_strict,
     parse_wall_clock_utc,
     seconds_between,
     utc_date,
@@ -47,6 +48,7 @@ __all__ = [
     "null_tokens",
     "parse_event_time",
     "parse_lenient",
+    "parse_strict",
     "parse_wall_clock_utc",
     "percentage",
     "round_half_even",

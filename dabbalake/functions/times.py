@@ -54,8 +54,15 @@ def iso_weekday(d: Column | str) -> Column:
 
 
 def parse_lenient(c: Column | str, fmt: str = WALL_CLOCK_FORMAT) -> Column:
-    """Parses time text with a format; junk becomes NULL (session time zone)."""
-    return F.try_to_timestamp(_col(c), F.lit(fmt))
+    """Parses time text with a format that names no zone, as UTC; junk becomes NULL."""
+    return F.try_to_timestamp(F.concat(_col(c), F.lit("Z")), F.lit(fmt + "X"))
+
+
+def parse_strict(c: Column | str) -> Column:
+    """``parse_wall_clock_utc`` for text that must be valid: anything but NULL and a valid time is an error."""
+    c, parsed = _col(c), parse_wall_clock_utc(c)
+    junk = F.raise_error(F.concat(F.lit("not a time: "), c)).cast("timestamp")
+    return F.when(c.isNull() | parsed.isNotNull(), parsed).otherwise(junk)
 
 
 def parse_event_time(c: Column | str) -> Column:

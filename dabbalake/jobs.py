@@ -27,6 +27,7 @@ from dabbalake.plans import (
     customers,
     distribution,
     feed,
+    forecast,
     kpis,
     live_orders,
     models,
@@ -306,6 +307,11 @@ def stratified_order_sample(spark: SparkSession, root: str, fraction: float = 0.
     return distribution.stratified_order_sample(processed(spark, root, "orders"), fraction, seed)
 
 
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Orders expected per city and hour in the coming week, and how the last week would have been forecast."""
+    return forecast.demand_forecast(processed(spark, root, "orders"))
+
+
 def active_customers_28_days(spark: SparkSession, root: str) -> DataFrame:
     """Customers active on each day and in the 28 days up to it, per city."""
     return over_time.active_customers_28_days(processed(spark, root, "orders"))
@@ -911,7 +917,7 @@ def case_when(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_timestamp_strict(spark: SparkSession, root: str) -> DataFrame:
-    """placed_at parsed strictly as yyyy-MM-ddTHH:mm:ss (UTC); anything else NULL."""
+    """placed_at of dated orders as a UTC instant, by a parser that junk makes fail."""
     return building_blocks.parse_placed_strict(_orders(spark, root))
 
 

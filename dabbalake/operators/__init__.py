@@ -8,6 +8,7 @@ from dabbalake.operators.aggregate import (
     top_k,
     with_share_of_total,
 )
+from dabbalake.operators.joins import small_side
 from dabbalake.operators.rows import (
     drop_missing,
     filter_distinct_from,
@@ -31,6 +32,7 @@ __all__ = [
     "keep_first",
     "ordered",
     "rank_desc_within",
+    "small_side",
     "sum_if",
     "top_k",
     "with_share_of_total",

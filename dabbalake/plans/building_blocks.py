@@ -18,6 +18,7 @@ from dabbalake.functions import (
     normalize_text,
     null_tokens,
     parse_lenient,
+    parse_strict,
     parse_wall_clock_utc,
     percentage,
     round_half_even,
@@ -27,6 +28,7 @@ from dabbalake.functions import (
     wall_clock_date,
 )
 from dabbalake.operators import (
+    small_side,
     drop_missing,
     filter_distinct_from,
     filter_equal,
@@ -152,7 +154,7 @@ QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY batch, file_name, l
 
 def join_inner_restaurants(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Delivered orders joined to their restaurant; orders of unknown restaurants vanish."""
-    dims = restaurants.select("restaurant_id", "name", "cuisine")
+    dims = small_side(restaurants.select("restaurant_id", "name", "cuisine"))
     return orders.where(delivered()).join(dims, "restaurant_id", "inner").select(
         "order_id", "restaurant_id", "name", "cuisine"
     )
@@ -427,11 +429,14 @@ CASE_WHEN_SQL = _sql(
 
 
 def parse_placed_strict(orders: DataFrame) -> DataFrame:
-    """placed_at parsed strictly as yyyy-MM-ddTHH:mm:ss (UTC); anything else NULL."""
-    return orders.select("order_id", "placed_at", parse_wall_clock_utc("placed_at").alias("placed_ts"))
+    """placed_at of the orders dated yyyy-MM-ddTHH:mm:ss, as a UTC instant; junk among them would be an error."""
+    dated = orders.where(wall_clock_date("placed_at").isNotNull())
+    return dated.select("order_id", "placed_at", parse_strict("placed_at").alias("placed_ts"))
 
 
-PARSE_TIMESTAMP_STRICT_SQL = _sql(f"SELECT order_id, placed_at, {q.wall_ts('placed_at')} AS placed_ts FROM orders")
+PARSE_TIMESTAMP_STRICT_SQL = _sql(
+    f"SELECT order_id, placed_at, {q.wall_ts('placed_at')} AS placed_ts FROM orders WHERE {q.wall_ts('placed_at')} IS NOT NULL"
+)
 
 
 def parse_placed_lenient(orders: DataFrame) -> DataFrame:

@@ -128,6 +128,16 @@ def register_processed(
     return result
 
 
+def store_tables(spark: SparkSession, raws: dict[str, DataFrame], out: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Stores the processed tables of ``raws`` and the curated ones built from them, and reads both back."""
+    for t in TABLES:
+        store_processed(raws[t], t, out)
+    processed = {t: read_parquet(spark, zone_path(out, "processed", t)) for t in TABLES}
+    for n in CURATED:
+        write_parquet(build_curated(n, processed), zone_path(out, "curated", kpis.CURATED_NAMES[n]))
+    return processed, {n: read_parquet(spark, zone_path(out, "curated", kpis.CURATED_NAMES[n])) for n in CURATED}
+
+
 def full_refresh(spark: SparkSession, raws: dict[str, DataFrame], out: str, db: str = "delivery_db") -> DataFrame:
     """Replaces the processed and curated zones from the raw tables and registers them.
 
@@ -136,12 +146,7 @@ def full_refresh(spark: SparkSession, raws: dict[str, DataFrame], out: str, db:
     from Parquet, not from the cleaning lineage. A rerun on the same inputs
     writes the same rows.
     """
-    for t in TABLES:
-        store_processed(raws[t], t, out)
-    processed = {t: read_parquet(spark, zone_path(out, "processed", t)) for t in TABLES}
-    for n in CURATED:
-        write_parquet(build_curated(n, processed), zone_path(out, "curated", kpis.CURATED_NAMES[n]))
-    curated = {n: read_parquet(spark, zone_path(out, "curated", kpis.CURATED_NAMES[n])) for n in CURATED}
+    processed, curated = store_tables(spark, raws, out)
     register_processed(spark, out, db)
     return stage_row_counts(raws, processed, curated)
 

@@ -25,18 +25,16 @@ def threshold_monitor(
     """One verdict per (bucket, storage_type) and every day of the table's range.
 
     A day breaches when its mean is at or above the threshold; a day without
-    data has no mean and never breaches. The day range is a one-row
-    aggregate expanded with ``sequence`` and joined to the distinct pairs on a
-    constant key, so neither is collected to the driver.
+    data has no mean and never breaches. The day range is a one-row aggregate
+    that each pair expands for itself, so no calendar is sent around, however
+    long a wrongly dated sample makes it.
     """
     daily = daily_metric(samples, metric_name)
     kept = samples.where(F.col("metric_name") == metric_name)
-    days = kept.agg(F.min(utc_date("ts")).alias("lo"), F.max(utc_date("ts")).alias("hi")).select(
-        F.lit(1).alias("_k"), F.explode(F.sequence("lo", "hi")).alias("day")
-    )
-    pairs = kept.select("bucket", "storage_type").distinct().withColumn("_k", F.lit(1))
-    # The calendar has one row per day of the range, so broadcasting it is bounded.
-    grid = pairs.join(F.broadcast(days), "_k").drop("_k")
+    span = kept.agg(F.min(utc_date("ts")).alias("lo"), F.max(utc_date("ts")).alias("hi"))
+    pairs = kept.select("bucket", "storage_type").distinct()
+    one_row = pairs.join(F.broadcast(span), F.col("lo") <= F.col("hi"))
+    grid = one_row.select("bucket", "storage_type", F.explode(F.sequence("lo", "hi")).alias("day"))
     joined = grid.join(daily, ["bucket", "storage_type", "day"], "left")
     avg = F.col("avg_value")
     return joined.select(
