@@ -35,10 +35,14 @@ from tokenizers import Tokenizer
 
 from dabbalake.llm import words
 from dabbalake.llm.bpe import Vocabulary
-from dabbalake.llm.tokens import AT_ONCE, gather
+from dabbalake.llm.tokens import gather
 
 #: Stretches, and links within them, that a worker keeps; beyond either it starts afresh.
-KEPT_STRETCHES, KEPT_LINKS = 300_000, 3_000_000
+KEPT_STRETCHES, KEPT_LINKS = 200_000, 3_000_000
+#: Stretches that the libraries encode in one call.
+AT_ONCE = 4_000
+#: Documents whose links are counted at once.
+ROWS_AT_ONCE = 500
 SPACE = "▁"  # what sentencepiece writes for a space
 LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 
@@ -233,9 +237,11 @@ def translations(aligned: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            found, n = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64), return_counts=True)
-            pairs, inverse = np.unique(np.concatenate([pairs, found]), return_inverse=True)
-            counts = np.bincount(inverse, weights=np.concatenate([counts, n]), minlength=len(pairs)).astype(np.int64)
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                links = b"".join(batch.column(0).slice(first, ROWS_AT_ONCE).to_pylist())
+                found, n = np.unique(np.frombuffer(links, np.int64), return_counts=True)
+                pairs, inverse = np.unique(np.concatenate([pairs, found]), return_inverse=True)
+                counts = np.bincount(inverse, weights=np.concatenate([counts, n]), minlength=len(pairs)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
 
     total = aligned.select("links").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -244,7 +250,10 @@ def translations(aligned: DataFrame) -> DataFrame:
 
 
 def score(aligned: DataFrame, known: DataFrame) -> DataFrame:
-    """Adds to the rows of ``align`` n_best, the links whose pair is the most frequent of its b, and count_sum, the sum of n over all links."""
+    """The rows of ``align`` with sums in place of their links.
+
+    n_best: links whose pair is the most frequent of its b; count_sum: n, added up over all links.
+    """
     table = known.toPandas()  # bounded by the vocabularies
     pairs = table["a"].to_numpy(np.int64) << 32 | table["b"].to_numpy(np.int64)
     order = np.argsort(pairs)
@@ -257,7 +266,8 @@ def score(aligned: DataFrame, known: DataFrame) -> DataFrame:
         for batch in batches:
             found = [np.searchsorted(pairs, np.frombuffer(links.as_buffer(), np.int64)) for links in batch.column(at)]
             sums = pa.array([int(n[x].sum()) for x in found], pa.int64()), pa.array([int(best[x].sum()) for x in found], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, *sums], [*batch.schema.names, "count_sum", "n_best"])
+            kept = batch.drop_columns(["links"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, *sums], [*kept.schema.names, "count_sum", "n_best"])
 
-    schema = aligned.withColumns({"count_sum": F.lit(0).cast("long"), "n_best": F.lit(0).cast("long")}).schema
+    schema = aligned.drop("links").withColumns({"count_sum": F.lit(0).cast("long"), "n_best": F.lit(0).cast("long")}).schema
     return aligned.mapInArrow(run, schema)
