@@ -22,8 +22,8 @@ from dabbalake.llm import words
 
 #: Pieces that a worker keeps; beyond that it starts afresh.
 KEPT_PIECES = 500_000
-#: Pieces that the tokenizers library encodes in one call; each takes it about a kilobyte meanwhile.
-AT_ONCE = 4_000
+#: Pieces that the tokenizers library encodes in one call; few fit the processor's cache.
+AT_ONCE = 100
 
 
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
