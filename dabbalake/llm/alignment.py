@@ -37,8 +37,8 @@ from dabbalake.llm import words
 from dabbalake.llm.bpe import Vocabulary
 from dabbalake.llm.tokens import gather
 
-#: Stretches, and links within them, that a worker keeps; beyond either it starts afresh.
-KEPT_STRETCHES, KEPT_LINKS = 200_000, 3_000_000
+#: Stretches, and links within them, that a worker keeps; beyond either it forgets those met only once.
+KEPT_STRETCHES, KEPT_LINKS = 300_000, 3_000_000
 #: Stretches that the libraries encode in one call.
 AT_ONCE = 4_000
 #: Documents whose links are counted at once.
@@ -116,6 +116,25 @@ class Aligner:
         self.groups: list[bytes] = []
         self.sizes = np.zeros((0, 3), np.int64)  # tokens of either side and links; none if the tokens don't spell the stretch
         self.links = np.zeros(0, np.int64)
+        self.again = np.zeros(0, bool)  # met in a later chunk too
+
+    def forget(self) -> None:
+        """Drops the stretches not met again since the last time, or all if that leaves too many."""
+        kept = self.again
+        if np.count_nonzero(kept) > KEPT_STRETCHES // 2 or self.sizes[kept, 2].sum() > KEPT_LINKS // 2:
+            self.clear()
+            return
+        begin, place = np.cumsum(self.sizes[:, 2]) - self.sizes[:, 2], np.cumsum(kept) - 1
+        self.links = gather(self.links, begin[kept], self.sizes[kept, 2])
+        self.sizes, self.groups = self.sizes[kept], [self.groups[i] for i in np.flatnonzero(kept).tolist()]
+        alive = kept[self.slots]
+        self.keys, self.slots, self.again = self.keys[alive], place[self.slots[alive]], np.zeros(len(self.sizes), bool)
+
+    def known(self, keys: np.ndarray) -> np.ndarray:
+        """Marks the stretches that are kept."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] == keys
 
     def learn(self, texts: Sequence[str]) -> None:
         """Adds what is found for new stretches."""
@@ -174,17 +193,17 @@ class Aligner:
         begins = stretches(data, offsets, self.signs)
         closes = np.append(begins[1:], len(data))
         keys, first, inverse = np.unique(words.span_hashes(data, begins, closes), return_index=True, return_inverse=True)
-        at = np.searchsorted(self.keys, keys)
-        fresh = np.ones(len(keys), bool)
-        fresh[at < len(self.keys)] = self.keys[at[at < len(self.keys)]] != keys[at < len(self.keys)]
+        fresh = ~self.known(keys)
         if len(self.keys) + np.count_nonzero(fresh) > KEPT_STRETCHES or len(self.links) > KEPT_LINKS:
-            self.clear()
-            fresh[:] = True
+            self.forget()
+            fresh = ~self.known(keys)
+        self.again[self.slots[np.searchsorted(self.keys, keys[~fresh])]] = True
         if fresh.any():
             raw, new = data.tobytes(), first[fresh]
             place = np.searchsorted(self.keys, keys[fresh])
             self.slots = np.insert(self.slots, place, len(self.groups) + np.arange(len(new)))
             self.keys = np.insert(self.keys, place, keys[fresh])
+            self.again = np.append(self.again, np.zeros(len(new), bool))
             self.learn([raw[a:b].decode() for a, b in zip(begins[new].tolist(), closes[new].tolist(), strict=True)])
         which = self.slots[np.searchsorted(self.keys, keys)][inverse]
         edges = np.searchsorted(begins, offsets)

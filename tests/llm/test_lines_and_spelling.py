@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 
-from dabbalake.llm import alignment, line_duplicates, spelling
+import pyarrow as pa
+
+from dabbalake.llm import alignment, line_duplicates, spelling, words
 
 BYTE_BPE, PIECES = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 
@@ -61,6 +64,20 @@ def test_long_chain_of_forms_ends_at_one_root(spark):
     assert {r.n_near for r in found if r.word not in (words[0], words[-1])} == {2}
 
 
+def test_forgotten_stretches_are_learned_again(monkeypatch):
+    rng = random.Random(6)
+    texts = [" ".join(f"{rng.choice('abcde')}w{min(rng.randrange(900), rng.randrange(900))}" for _ in range(100)) for _ in range(60)]
+    data, offsets = words.text_bytes(pa.array(texts))
+    files = open(BYTE_BPE, encoding="utf-8").read(), open(PIECES, "rb").read()
+    _, groups, links = alignment.Aligner(*files).of(data, offsets)
+    monkeypatch.setattr(alignment, "KEPT_STRETCHES", 700)
+    aligner = alignment.Aligner(*files)
+    for first, _, part, edges in words.chunks(pa.array(texts), 2500):
+        _, found, linked = aligner.of(part, edges)
+        assert found == groups[first : first + len(found)] and linked == links[first : first + len(found)]
+    assert 0 < len(aligner.keys) <= 1000
+
+
 def test_groups_cover_the_same_bytes(spark):
     texts = ["The  cat", "日本𓀀 x", "a ", " ", "▁", "x\r\n y<|endoftext|>", "é  　 é"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
