@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from dabbalake import functions as fn
 from dabbalake.functions import (
     is_blank,
     normalize_text,
@@ -131,3 +133,20 @@ def test_bucketed_rank_equals_window_rank(spark):
     )
     pairs = got.join(want.select("id", "w"), "id", "left").select("r", "w").collect()
     assert len(pairs) == len(rows) and all(p.r == p.w for p in pairs)
+
+
+def test_strict_times_fail_on_junk_and_lenient_ones_keep_their_instant(spark):
+    times = spark.createDataFrame([("2025-05-01T10:00:00",), (None,)], "t string")
+    expected = [1746093600, None]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            for parse in (fn.parse_strict, fn.parse_lenient):
+                assert [r.s for r in times.select(F.unix_seconds(parse("t")).alias("s")).collect()] == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    junk = spark.createDataFrame([("01/05/2025",)], "t string")
+    assert junk.select(fn.parse_lenient("t").alias("t")).first().t is None
+    with pytest.raises(Exception, match="not a time: 01/05/2025"):
+        junk.select(fn.parse_strict("t")).collect()
