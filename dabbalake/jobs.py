@@ -402,6 +402,11 @@ def restaurant_prep_times(spark: SparkSession, root: str) -> DataFrame:
     return live_orders.restaurant_prep_times(order_events(spark, root))
 
 
+def customer_feed_sessions(spark: SparkSession, root: str, gap_minutes: int = 60) -> DataFrame:
+    """Each customer's live orders grouped into sessions, with their number, restaurants and value."""
+    return live_orders.customer_sessions(order_events(spark, root), gap_minutes)
+
+
 def expand_order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """Each delivered order as its five status steps, placed to delivered."""
     return feed.expand_order_lifecycle(processed(spark, root, "orders"))
@@ -586,31 +591,31 @@ def restaurant_change_history(
 ) -> DataFrame:
     """Merges new raw restaurant batches, in ascending order, into a stored version history.
 
-    Each step merges the next batches, closing versions that changed, into a
-    new table ``<out>/curated/restaurant_history/step=<n>``, so no step
-    overwrites what it reads. ``restaurant_history_batches`` beside it lists the
-    batches of each finished step; a later run goes on from the last one.
+    Each step writes all versions of the restaurants that its batches hold, and
+    of no others, to ``<out>/curated/restaurant_history/step=<n>``; a
+    restaurant's history is what the newest finished step with it says.
+    ``restaurant_history_batches`` beside it lists the batches of each finished
+    step; a later run goes on from the last one.
     """
     raw = read_raw(spark, root, "restaurants")
     lake = _out(spark, out, "restaurant_history")
-    log = zone_path(lake, "curated", "restaurant_history_batches")
+    path, log = zone_path(lake, "curated", "restaurant_history"), zone_path(lake, "curated", "restaurant_history_batches")
     merged = read_if_stored(spark, log)
     done = {} if merged is None else {r["batch"]: r["step"] for r in merged.collect()}
     pending = sorted(r["batch"] for r in raw.select("batch").distinct().collect() if r["batch"] not in done)
     last = max(done.values(), default=-1)
-    history = read_parquet(spark, zone_path(lake, "curated", f"restaurant_history/step={last}")) if done else None
-    for step, i in enumerate(range(0, len(pending), batches_per_step), start=last + 1):
+    for i in range(0, len(pending), batches_per_step):
         batches = pending[i : i + batches_per_step]
         rows = raw.where(F.col("batch").isin(*batches))
-        path = zone_path(lake, "curated", f"restaurant_history/step={step}")
-        write_parquet(
-            quality.restaurant_change_history(rows) if history is None
-            else quality.merge_restaurant_history(history, rows),
-            path,
-        )
-        spark.createDataFrame([(b, step) for b in batches], "batch string, step int").write.mode("append").parquet(log)
-        history = read_parquet(spark, path)
-    return quality.restaurant_change_history(raw) if history is None else history
+        if last < 0:
+            changed = quality.restaurant_change_history(rows)
+        else:
+            known = quality.newest_history(read_parquet(spark, path), last)
+            changed = quality.merge_restaurant_history(known.join(rows.select("restaurant_id").distinct(), "restaurant_id", "left_semi"), rows)
+        last += 1
+        write_parquet(changed, f"{path}/step={last}")
+        spark.createDataFrame([(b, last) for b in batches], "batch string, step int").write.mode("append").parquet(log)
+    return quality.restaurant_change_history(raw) if last < 0 else quality.newest_history(read_parquet(spark, path), last)
 
 
 # --------------------------------------------------------------------------

@@ -112,3 +112,40 @@ SELECT c.restaurant_id, CAST(c.us // 3600000000 % 24 AS INTEGER) AS hour, count(
 FROM confirmed c JOIN pickup p ON p.order_id IS NOT DISTINCT FROM c.order_id
 GROUP BY 1, 2
 """
+
+
+def customer_sessions(events: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Groups each customer's live orders into sessions; orders at most ``gap_minutes`` apart share one.
+
+    An order counts at its earliest event, with that event's customer,
+    restaurant and amount. Orders without a customer or a valid time are left out.
+    """
+    timed = with_event_time(events).where(F.col("event_time").isNotNull() & F.col("order_id").isNotNull())
+    first = F.min_by(F.struct(null_tokens("customer_id").alias("customer_id"), "restaurant_id", "total_amount"), F.struct("event_time", "event_id"))
+    placed = timed.groupBy("order_id").agg(first.alias("o"), F.min("event_time").alias("placed_at")).select("o.*", "placed_at")
+    session = F.session_window("placed_at", f"{gap_minutes} minutes").alias("session")
+    sessions = placed.where(F.col("customer_id").isNotNull()).groupBy("customer_id", session).agg(
+        F.max("placed_at").alias("last_order_at"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("restaurant_id").alias("restaurants"),
+        F.sum("total_amount").alias("amount"),
+    )
+    return sessions.select("customer_id", F.col("session.start").alias("first_order_at"), "last_order_at", "orders", "restaurants", "amount")
+
+
+CUSTOMER_FEED_SESSIONS_SQL = f"""
+WITH timed AS (
+  SELECT *, TRY_CAST(timestamp || 'Z' AS TIMESTAMPTZ) AS placed_at FROM order_events WHERE order_id IS NOT NULL
+), placed AS (
+  SELECT {q.miss('customer_id')} AS customer_id, restaurant_id, total_amount, placed_at FROM timed WHERE placed_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY placed_at, event_id) = 1
+), gaps AS (
+  SELECT *, coalesce(placed_at - lag(placed_at) OVER w > INTERVAL 60 MINUTE, TRUE) AS opens FROM placed WHERE customer_id IS NOT NULL
+  WINDOW w AS (PARTITION BY customer_id ORDER BY placed_at)
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY customer_id ORDER BY placed_at) AS session FROM gaps
+)
+SELECT customer_id, min(placed_at) AS first_order_at, max(placed_at) AS last_order_at, count(*) AS orders,
+       count(DISTINCT restaurant_id) AS restaurants, sum(total_amount) AS amount
+FROM numbered GROUP BY customer_id, session
+"""

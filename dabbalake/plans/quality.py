@@ -351,6 +351,13 @@ def restaurant_change_history(raw: DataFrame) -> DataFrame:
 HISTORY_ATTRS = tuple(c for c in RAW_COLUMNS["restaurants"] if c != "restaurant_id")
 
 
+def newest_history(stored: DataFrame, last: int) -> DataFrame:
+    """Each restaurant's versions from the newest step, up to ``last``, that wrote it."""
+    w = Window.partitionBy("restaurant_id")
+    steps = stored.where(F.col("step") <= last).withColumn("_newest", F.max("step").over(w))
+    return steps.where(F.col("step") == F.col("_newest")).drop("step", "_newest")
+
+
 def merge_restaurant_history(history: DataFrame, raw_new: DataFrame) -> DataFrame:
     """Merges raw restaurant rows from later batches into a stored history.
 

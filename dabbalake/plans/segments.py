@@ -67,22 +67,18 @@ def customer_segments(orders: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
     Spark ML's k-means (k-means|| start) finds the clusters; Lloyd rounds then
     continue with the k cluster means (k small rows, the only data brought to
     the driver) until no customer changes segment, so every customer is
-    nearest to the mean of its own segment.
+    nearest to the mean of its own segment. Customers are stored once: their
+    segment follows from the means alone.
     """
     points = standardise(rfm_features(orders)).checkpoint()
     assembled = VectorAssembler(inputCols=list(_Z), outputCol="z").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-12, featuresCol="z", predictionCol="segment").fit(assembled)
-    seg = model.transform(assembled).drop("z").withColumn("segment", F.col("segment").cast("int")).checkpoint()
+    segment = _nearest([tuple(float(x) for x in c) for c in model.clusterCenters()])
     while True:
-        means = seg.groupBy("segment").agg(*[F.avg(zc).alias(zc) for zc in _Z]).orderBy("segment").collect()
+        means = points.groupBy(segment.alias("segment")).agg(*[F.avg(zc).alias(zc) for zc in _Z]).orderBy("segment").collect()
         if len(means) < k:
             raise RuntimeError("a k-means segment became empty; try another seed")
-        centers = [tuple(r[zc] for zc in _Z) for r in means]
-        labels = [r["segment"] for r in means]
-        nearest = _nearest(centers)
-        mapped = F.element_at(F.array(*[F.lit(v) for v in labels]), nearest + 1)
-        nxt = seg.withColumn("_next", mapped).checkpoint()
-        if nxt.where(F.col("_next") != F.col("segment")).limit(1).count() == 0:
-            break
-        seg = nxt.withColumn("segment", F.col("_next")).drop("_next")
-    return seg.select("customer_id", *FEATURES, "segment")
+        moved = _nearest([tuple(r[zc] for zc in _Z) for r in means])
+        if points.where(moved != segment).isEmpty():
+            return points.select("customer_id", *FEATURES, segment.alias("segment"))
+        segment = moved

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from dabbalake.plans import feed
 from dabbalake.sources import events_json
+from dabbalake.schemas import FEED_ROWS, raw_schema
+from dabbalake.streaming import compaction, storage_alarm, unpaid_orders, upsert
 from dabbalake.streaming import feed_streams as fs
-from dabbalake.streaming import storage_alarm, upsert
 
 UTC = dt.timezone.utc
 
@@ -64,8 +65,6 @@ def test_ingest_reads_indented_arrays_and_resumes(spark, tmp_path):
 def test_single_line_arrays_need_multiline_off(spark, tmp_path):
     rows = [("f", dt.datetime(2025, 1, 1), f"e{i}", f"o{i // 2}", "c", "r", "", "Dosa", 1, 100, 100.0, "UPI",
              "Pune", "placed" if i % 2 == 0 else "confirmed", f"2025-01-01T10:0{i}:00") for i in range(4)]
-    from dabbalake.schemas import FEED_ROWS
-
     events = spark.createDataFrame(rows, FEED_ROWS)
     path = str(tmp_path / "arrays")
     events_json.write_event_arrays(events_json.pack_event_arrays(events).coalesce(1), path)
@@ -76,8 +75,6 @@ def test_single_line_arrays_need_multiline_off(spark, tmp_path):
 
 
 def _landed_rows(spark, rows):
-    from dabbalake.schemas import FEED_ROWS
-
     full = [(f, landed, *_event(eid, oid, status, ts).values()) for f, landed, eid, oid, status, ts in rows]
     return spark.createDataFrame(full, FEED_ROWS)
 
@@ -178,3 +175,85 @@ def test_state_table_merges_and_outlives_its_checkpoint(spark, tmp_path):
     write("second", 0, [("b", 10)])
     assert current() == [("", 1), ("a", 3), ("b", 10)]
     assert spark.read.parquet(f"{table}/periods").count() == 4
+
+
+def test_unpaid_orders_are_withdrawn_when_a_timely_payment_lands(spark, tmp_path):
+    src = {t: str(tmp_path / t) for t in ("orders", "payments")}
+
+    def land(table, batch, found):
+        schema = raw_schema(table)
+        lines = [{"batch": batch, "file_name": "f.csv", "line_no": n} | r for n, r in enumerate(found)]
+        spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in lines], schema).write.mode("append").parquet(src[table])
+
+    def order(key, at, **more):
+        return {"order_id": key, "customer_id": "c", "total_amount": "100", "status": "placed", "placed_at": f"2025-01-01T{at}"} | more
+
+    def payment(key, at, status="success"):
+        return {"payment_id": f"p{key}{at}", "order_id": key, "status": status, "time": f"2025-01-01T{at}"}
+
+    def listed():
+        query = unpaid_orders.start_unpaid_orders(spark, src["orders"], src["payments"], str(tmp_path / "state"), str(tmp_path / "ck"))
+        _run(query)
+        return {r.order_id: r.paid_at for r in unpaid_orders.unpaid_orders(spark, str(tmp_path / "state")).collect()}
+
+    land("orders", "1", [
+        order("paid", "10:00:00"), order("late", "10:00:00"), order("slow", "10:00:00"), order("never", "10:45:00"),
+        order("cancelled", "10:00:00", status="cancelled"), order("no status", "10:00:00", status=None), order("odd time", "10 o'clock"),
+        order("unclear", "10:00:00"), order(None, "10:00:00"), order("waiting", "10:45:01"), order("newest", "11:00:00"),
+        order("no amount", "10:00:00", total_amount="N/A"), order("cancelled", "10:00:00"),
+    ])
+    land("payments", "1", [
+        payment("paid", "10:15:00", "refunded"), payment("late", "10:15:01"), payment("late", "10:20:00"), payment("never", "10:46:00", "failed"),
+        payment("unclear", "soon"), payment("early bird", "09:00:00"), payment(None, "10:00:00"),
+    ])
+    late = dt.datetime(2025, 1, 1, 10, 15, 1)
+    assert listed() == {"late": late, "slow": None, "never": None, "no status": None}
+    land("payments", "2", [payment("slow", "10:01:00"), payment("slow", "10:30:00")])
+    land("orders", "2", [order("early bird", "09:00:00"), order("never", "12:00:00")])  # a later row of a known order changes nothing
+    assert listed() == {"late": late, "never": None, "no status": None}
+    assert listed() == {"late": late, "never": None, "no status": None}
+
+
+def _files_under(folder):
+    return {os.path.join(at, n) for at, _, names in os.walk(folder) for n in names if n.endswith(".parquet")}
+
+
+def test_compaction_keeps_every_event_once(spark, tmp_path):
+    src, table, small = str(tmp_path / "in"), str(tmp_path / "large"), str(tmp_path / "events")
+
+    def arrive(name, events):
+        _write_file(src, name, events, dt.datetime(2025, 1, 5, tzinfo=UTC))
+        _run(fs.start_event_ingest(spark, src, small, str(tmp_path / "ck")))
+
+    def stored():
+        return sorted(r.event_id for r in compaction.read_events(spark, small, table).collect())
+
+    def compacted(**how):
+        return sorted((tuple(r) for r in compaction.compact(spark, small, table, **how).collect()), key=str)
+
+    day1, day2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    arrive("a.json", [_event("a1", "a", "placed", "2025-01-01T23:59:59"), _event("a2", "a", "confirmed", "2025-01-02T00:00:00")])
+    arrive("b.json", [_event("b1", "b", "placed", "2025-01-01T10:00:00"), _event("b1", "b", "placed", "2025-01-01T10:00:00")])
+    assert stored() == ["a1", "a2", "b1", "b1"]
+    assert compacted() == [(day1, 3, 2, 1), (day2, 1, 1, 1)]
+    assert stored() == ["a1", "a2", "b1", "b1"]
+    arrive("c.json", [_event("c1", "c", "placed", "2025-01-02T09:00:00"), _event("c2", "c", "placed", "junk")])
+    assert stored() == ["a1", "a2", "b1", "b1", "c1", "c2"]  # not compacted yet, but there
+    before = _files_under(table)
+    assert compacted() == [(None, 1, 1, 1), (day1, 3, 2, 1), (day2, 2, 2, 1)]
+    assert not any("day=2025-01-01" in path for path in _files_under(table) - before)
+    before = _files_under(table)
+    assert compacted() == [(None, 1, 1, 1), (day1, 3, 2, 1), (day2, 2, 2, 1)]
+    assert _files_under(table) == before
+    assert stored() == ["a1", "a2", "b1", "b1", "c1", "c2"]
+
+
+def test_compaction_splits_large_days(spark, tmp_path):
+    src, table, small = str(tmp_path / "in"), str(tmp_path / "large"), str(tmp_path / "events")
+    events = [_event(f"e{n}", f"o{n}", "placed", "2025-01-01T10:00:00") for n in range(2000)]
+    _write_file(src, "a.json", events, dt.datetime(2025, 1, 5, tzinfo=UTC))
+    _run(fs.start_event_ingest(spark, src, small, str(tmp_path / "ck")))
+    size = max(os.path.getsize(path) for path in _files_under(small))
+    (day,) = compaction.compact(spark, small, table, file_bytes=size // 4).collect()
+    assert day.events == 2000 and 4 <= day.data_files <= 6
+    assert compaction.read_events(spark, small, table).select("event_id").distinct().count() == 2000
