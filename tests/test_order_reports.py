@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from dabbalake.plans import customers, distribution, feed, live_orders, payments, quality, restaurants, riders, trends
+from dabbalake.plans import building_blocks, customers, distribution, feed, live_orders, payments, quality, refresh, restaurants, riders, trends
 from dabbalake.schemas import FEED_ROWS, PROCESSED
 from dabbalake.sources import files
 from test_small_reports import raw, rows, table
@@ -202,3 +202,25 @@ def test_sessions_end_after_an_hour_without_orders(spark):
         ("c1", day[12].replace(second=1), day[12].replace(second=1), 2, 1, 20.0),
         ("c2", day[11].replace(minute=30), day[11].replace(minute=30), 1, 1, 10.0),
     ]
+
+
+def test_payments_keep_their_first_row_batch_by_batch(spark, tmp_path):
+    def payment(batch, key, status, amount):
+        return {"batch": batch, "payment_id": key, "status": status, "amount": amount}
+    found = raw(spark, "payments", [
+        payment("3", "p2", "refunded", "9"), payment("1", "p1", "failed", "x"), payment("1", "p1", "success", "5"), payment("2", "p1", "success", "5"),
+        payment("2", "p2", "success", "7"), payment("2", "N/A", "success", "1"), payment("3", None, "success", "2"),
+    ])
+
+    def applied(upto):
+        table = refresh.incremental_clean(spark, found.where(f"batch <= '{upto}'"), str(tmp_path), "payments")
+        return rows(table.select("payment_id", "status", "amount"))
+
+    assert applied("1") == [("p1", "failed", None)]
+    everything = [("p1", "failed", None), ("p2", "success", 7), (None, "success", 1)]
+    assert applied("3") == everything and applied("3") == everything
+
+
+def test_valid_times_are_written_as_day_and_stamp(orders):
+    found = building_blocks.format_placed(orders.where("order_id in ('2', '5')"))
+    assert rows(found.select("order_id", "day_text", "stamp")) == [("2", "2025-01-06", "20250106_105959"), ("5", None, None)]

@@ -97,6 +97,7 @@ def test_dedup_latest_state_and_revenue_over_restarts(spark, tmp_path):
         _run(fs.start_event_dedup(spark, src, dedup, str(tmp_path / "ck_d")))
         _run(fs.start_latest_state(spark, dedup, state, str(tmp_path / "ck_s")))
         _run(fs.start_city_revenue(spark, dedup, revenue, str(tmp_path / "ck_r")))
+        _run(fs.start_city_hourly(spark, dedup, str(tmp_path / "hourly"), str(tmp_path / "ck_h")))
     deduped = fs.deduped_events(spark, dedup)
     assert deduped.count() == 5
     assert deduped.where(F.col("event_id") == "e2").first().file_name == "f1"
@@ -105,6 +106,10 @@ def test_dedup_latest_state_and_revenue_over_restarts(spark, tmp_path):
     # Equal timestamps: the later lifecycle step wins.
     assert cur["o2"].status == "delivered"
     assert [tuple(r) for r in fs.current_city_revenue(spark, revenue).collect()] == [("Pune", 2, 200.0)]
+    # The late confirmed event counts in its own hour, the repeated delivered one not at all.
+    hourly = sorted((r.window_start.hour, r.window_end.hour, r.city, r.status, r.events) for r in fs.current_city_hourly(spark, str(tmp_path / "hourly")).collect())
+    assert hourly == [(10, 11, "Pune", "confirmed", 1), (10, 11, "Pune", "delivered", 1), (10, 11, "Pune", "placed", 1),
+                      (11, 12, "Pune", "delivered", 1), (11, 12, "Pune", "out_for_delivery", 1)]
     batch = {r.order_id: (r.event_id, r.events_seen) for r in feed.latest_order_state(_landed_rows(spark, first + late)).collect()}
     assert batch == {k: (v.event_id, v.events_seen) for k, v in cur.items()}
 
