@@ -114,6 +114,26 @@ def test_dedup_latest_state_and_revenue_over_restarts(spark, tmp_path):
     assert batch == {k: (v.event_id, v.events_seen) for k, v in cur.items()}
 
 
+def _copies_in_one_batch(spark, tmp_path):
+    """The folder of 2000 de-duplicated events, each landed three times at once, and the stream's last progress."""
+    t = dt.datetime(2025, 1, 1, 12, tzinfo=UTC)
+    copies = [(name, t + dt.timedelta(hours=late)) for name, late in (("f3", 1), ("f2", 0), ("f1", 2))]
+    rows = [(f"{name}_{n}", landed, f"e{n}", f"o{n // 2}", ("placed", "delivered")[n % 2], f"2025-01-01T1{n % 2}:00:00")
+            for name, landed in copies for n in range(2000)]
+    _landed_rows(spark, rows).write.parquet(str(tmp_path / "landed"))
+    query = fs.start_event_dedup(spark, str(tmp_path / "landed"), str(tmp_path / "once"), str(tmp_path / "ck"))
+    _run(query)
+    return str(tmp_path / "once"), query.recentProgress[0]
+
+
+def test_dedup_compares_the_copies_of_many_events_together(spark, tmp_path):
+    once, progress = _copies_in_one_batch(spark, tmp_path)
+    got = fs.deduped_events(spark, once)
+    assert sorted((r.event_id, r.file_name) for r in got.collect()) == sorted((f"e{n}", f"f2_{n}") for n in range(2000))
+    # Spark itself remembers the ids; no Python function is called for each of them.
+    assert [s.operatorName for s in progress.stateOperators] == ["dedupe"]
+
+
 def test_storage_alarm_stream_counts_late_samples(spark, tmp_path):
     src, alerts = str(tmp_path / "samples"), str(tmp_path / "alerts")
     schema = storage_alarm.SAMPLES
