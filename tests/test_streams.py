@@ -134,6 +134,13 @@ def test_dedup_compares_the_copies_of_many_events_together(spark, tmp_path):
     assert [s.operatorName for s in progress.stateOperators] == ["dedupe"]
 
 
+def test_hourly_counts_take_one_copy_of_each_event(spark, tmp_path):
+    once, _ = _copies_in_one_batch(spark, tmp_path)
+    _run(fs.start_city_hourly(spark, once, str(tmp_path / "hourly"), str(tmp_path / "ck_h")))
+    got = fs.current_city_hourly(spark, str(tmp_path / "hourly")).collect()
+    assert sorted((r.window_start.hour, r.status, r.events) for r in got) == [(10, "placed", 1000), (11, "delivered", 1000)]
+
+
 def test_storage_alarm_stream_counts_late_samples(spark, tmp_path):
     src, alerts = str(tmp_path / "samples"), str(tmp_path / "alerts")
     schema = storage_alarm.SAMPLES
