@@ -141,6 +141,13 @@ def test_hourly_counts_take_one_copy_of_each_event(spark, tmp_path):
     assert sorted((r.window_start.hour, r.status, r.events) for r in got) == [(10, "placed", 1000), (11, "delivered", 1000)]
 
 
+def test_order_states_take_one_copy_of_each_event(spark, tmp_path):
+    once, _ = _copies_in_one_batch(spark, tmp_path)
+    _run(fs.start_latest_state(spark, once, str(tmp_path / "state"), str(tmp_path / "ck_s")))
+    got = fs.current_order_state(spark, str(tmp_path / "state")).groupBy("status", "events_seen").count().collect()
+    assert [tuple(r) for r in got] == [("delivered", 2, 1000)]
+
+
 def test_storage_alarm_stream_counts_late_samples(spark, tmp_path):
     src, alerts = str(tmp_path / "samples"), str(tmp_path / "alerts")
     schema = storage_alarm.SAMPLES
