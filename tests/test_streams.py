@@ -148,6 +148,12 @@ def test_order_states_take_one_copy_of_each_event(spark, tmp_path):
     assert [tuple(r) for r in got] == [("delivered", 2, 1000)]
 
 
+def test_city_revenue_takes_one_copy_of_each_event(spark, tmp_path):
+    once, _ = _copies_in_one_batch(spark, tmp_path)
+    _run(fs.start_city_revenue(spark, once, str(tmp_path / "revenue"), str(tmp_path / "ck_r")))
+    assert [tuple(r) for r in fs.current_city_revenue(spark, str(tmp_path / "revenue")).collect()] == [("Pune", 1000, 100_000.0)]
+
+
 def test_storage_alarm_stream_counts_late_samples(spark, tmp_path):
     src, alerts = str(tmp_path / "samples"), str(tmp_path / "alerts")
     schema = storage_alarm.SAMPLES
