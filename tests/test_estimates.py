@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from dabbalake import jobs
+from dabbalake.plans import models
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +73,11 @@ def test_sample_is_repeatable_and_within_bounds(spark, root, orders):
     for city, n in orders.city.fillna("\0").value_counts().items():
         k = int((a.city.fillna("\0") == city).sum())
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99) + 2
+
+
+def test_categories_carry_the_mean_label_of_training_rows(spark):
+    """Made-up rows: held-out labels are not looked at, and rare categories stay near the overall mean of 20."""
+    rows = [("a", 10.0, False)] * 30 + [("b", 30.0, False)] * 30 + [("a", 99.0, True), ("new", 99.0, True)]
+    got = models._with_means(spark.createDataFrame(rows, "city string, label double, is_holdout boolean"), ["city"])
+    assert got.count() == len(rows)
+    assert {r.city: r.city_mean for r in got.collect()} == {"a": 12.5, "b": 27.5, "new": 20.0}
