@@ -195,6 +195,17 @@ def test_ingest_takes_files_much_older_than_the_newest(spark, tmp_path):
     assert sorted(r.event_id for r in spark.read.parquet(str(tmp_path / "t")).collect()) == ["e0", "e1", "e2"]
 
 
+def test_ingest_takes_many_tiny_files_at_once(spark, tmp_path):
+    """Events made up for the test."""
+    (tmp_path / "live").mkdir()
+    for n in range(1001):
+        (tmp_path / "live" / f"o{n}.json").write_text(f'[{{"event_id": "e{n}", "timestamp": "2025-05-01T10:00:00"}}]')
+    query = fs.start_event_ingest(spark, str(tmp_path / "live"), str(tmp_path / "t"), str(tmp_path / "c"))
+    _run(query)
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [1001]
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 1001
+
+
 def test_state_table_merges_and_outlives_its_checkpoint(spark, tmp_path):
     """Made-up rows: changes merge into the next period, and a new checkpoint does not revive old rows."""
     table = str(tmp_path / "state")
