@@ -313,3 +313,13 @@ def test_compaction_splits_large_days(spark, tmp_path):
     (day,) = compaction.compact(spark, small, table, file_bytes=size // 4).collect()
     assert day.events == 2000 and 4 <= day.data_files <= 6
     assert compaction.read_events(spark, small, table).select("event_id").distinct().count() == 2000
+
+
+def test_tiny_files_are_read_by_few_tasks(spark, tmp_path):
+    """Events made up for the test: 400 files of one event each."""
+    (tmp_path / "live").mkdir()
+    for n in range(400):
+        (tmp_path / "live" / f"o{n}.json").write_text(f'[{{"event_id": "e{n}", "timestamp": "2025-05-01T10:00:00"}}]')
+    _run(fs.start_event_ingest(spark, str(tmp_path / "live"), str(tmp_path / "t"), str(tmp_path / "c")))
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 400
+    assert len(_files_under(tmp_path / "t")) <= spark.sparkContext.defaultParallelism
