@@ -323,3 +323,11 @@ def test_tiny_files_are_read_by_few_tasks(spark, tmp_path):
     _run(fs.start_event_ingest(spark, str(tmp_path / "live"), str(tmp_path / "t"), str(tmp_path / "c")))
     assert spark.read.parquet(str(tmp_path / "t")).count() == 400
     assert len(_files_under(tmp_path / "t")) <= spark.sparkContext.defaultParallelism
+
+
+def test_feed_scan_reads_tiny_files_in_few_tasks(spark, tmp_path):
+    """Events made up for the test: 400 files of one event each."""
+    for n in range(400):
+        (tmp_path / f"o{n}.json").write_text(f'[{{"event_id": "e{n}", "timestamp": "2025-05-01T10:00:00"}}]')
+    events = events_json.read_event_files(spark, str(tmp_path))
+    assert events.count() == 400 and events.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
