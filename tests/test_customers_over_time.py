@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -104,3 +105,19 @@ def test_item_sets_against_all_combinations(spark):
     found = {tuple(r)[:3]: (r.baskets, r.lift) for r in baskets.items_ordered_together(orders(spark, rows), one_in=20).collect()}
     assert found.keys() == expected.keys() and {len([i for i in k if i]) for k in found} == {2, 3}
     assert all(found[k] == pytest.approx(expected[k]) for k in found)
+
+
+def test_tasks_that_list_pairs_follow_their_number(spark, monkeypatch):
+    known = spark.createDataFrame([(f"c{c}", f"r{r}") for c in range(10) for r in range(c, c + 5)], "customer_id string, restaurant_id string")
+    whole = sorted(map(tuple, related.related_restaurants(known).collect()))
+    monkeypatch.setattr(related, "PAIRS_A_TASK", 10)
+    found = related.related_restaurants(known)
+    assert re.search(r"hashpartitioning\(customer_id#\d+, 11\), REPARTITION_BY_NUM", found._jdf.queryExecution().toString())  # 10 customers of 10 pairs
+    assert sorted(map(tuple, found.collect())) == whole
+
+
+def test_known_restaurants_are_worked_out_once(spark):
+    placed = orders(spark, [("c", "r", "i", "X", None, None)] * 2).selectExpr("customer_id", "restaurant_id", "'delivered' AS status")
+    known = related.known_restaurants(placed)
+    assert [tuple(r) for r in known.collect()] == [("c", "r")]
+    assert "Aggregate" not in known._jdf.queryExecution().toString()
