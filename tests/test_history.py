@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from dabbalake.plans import quality
+from dabbalake.plans import quality, refresh
 from dabbalake.plans.payments import price_orders
 from dabbalake.schemas import raw_schema
 
@@ -53,3 +53,17 @@ def test_price_orders_floors_at_zero(spark):
     df = spark.createDataFrame([(100, 2, 49, 0), (30, 1, 0, 50), (110, 3, 20, 20)],
                                "item_price long, quantity long, surcharge long, discount long")
     assert [r.total_amount for r in price_orders(df).collect()] == [249, 0, 330]
+
+
+def test_a_backlog_is_cleaned_once(spark, tmp_path, monkeypatch):
+    """Payments made up for the test: p1 comes again in a later batch, and two batches hold a missing id."""
+    fields = raw_schema("payments").names
+    given = [("b1", "p1", "10"), ("b1", None, "11"), ("b2", "p1", "12"), ("b2", "p2", "13"), ("b3", None, "14"), ("b3", "p3", "15")]
+    rows = [{"batch": b, "file_name": "f", "line_no": n, "payment_id": p, "amount": a} for n, (b, p, a) in enumerate(given)]
+    raw = spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], raw_schema("payments"))
+    calls, first_rows = [], refresh.cleaning.first_rows
+    monkeypatch.setattr(refresh.cleaning, "first_rows", lambda *a: calls.append(1) or first_rows(*a))
+    found = refresh.incremental_clean(spark, raw, str(tmp_path), "payments")
+    assert {(r.payment_id, r.amount) for r in found.collect()} == {("p1", 10), (None, 11), ("p2", 13), ("p3", 15)}
+    assert found.count() == 4 and len(calls) == 1
+    assert refresh.applied_batches(spark, str(tmp_path), "payments") == {"b1", "b2", "b3"}
