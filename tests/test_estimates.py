@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from dabbalake import jobs
 from dabbalake.plans import models
@@ -81,3 +82,9 @@ def test_categories_carry_the_mean_label_of_training_rows(spark):
     got = models._with_means(spark.createDataFrame(rows, "city string, label double, is_holdout boolean"), ["city"])
     assert got.count() == len(rows)
     assert {r.city: r.city_mean for r in got.collect()} == {"a": 12.5, "b": 27.5, "new": 20.0}
+
+
+def test_no_task_reads_very_many_training_rows(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_A_TASK", 100)
+    rows = models._checkpointed(spark.range(2000).select(F.col("id").cast("string").alias("order_id")).coalesce(1))
+    assert rows.count() == 2000 and max(rows.groupBy(F.spark_partition_id()).count().toPandas()["count"]) < 200
