@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dabbalake.functions import utc_date
+from dabbalake.session import stateful_session
 from dabbalake.streaming.upsert import read_current, write_changes
 
 #: Key of the alert table.
@@ -39,7 +40,7 @@ def start_threshold_monitor(
     changed into the alert table, with ``breach`` where the mean reaches the
     threshold. Repeated samples each count.
     """
-    rows = spark.readStream.schema(SAMPLES).option("maxFileAge", "36500d").parquet(source)
+    rows = stateful_session(spark).readStream.schema(SAMPLES).option("maxFileAge", "36500d").parquet(source)
     kept = rows.where((F.col("metric_name") == metric_name) & F.col("value").isNotNull())
     agg = kept.groupBy("bucket", "storage_type", F.window("ts", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("samples"), F.avg("value").alias("avg_value")

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dabbalake.functions import fill_zero, parse_wall_clock_utc, to_number
 from dabbalake.plans.cleaning import blank_missing
 from dabbalake.schemas import LINEAGE, raw_schema
+from dabbalake.session import stateful_session
 from dabbalake.streaming.upsert import read_current, write_changes
 
 #: Statuses of payment rows that pay an order; a refund follows a payment.
@@ -37,6 +38,7 @@ def start_unpaid_orders(
     order counts, in whatever order they land. Rows without an order id are
     left out. A restart resumes from the checkpoint.
     """
+    spark = stateful_session(spark)
     placed = _landed(spark, "orders", orders).where(F.col("total_amount").isNotNull()).select(
         "order_id",
         F.struct(*LINEAGE).alias("at"),

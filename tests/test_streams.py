@@ -134,6 +134,20 @@ def test_dedup_compares_the_copies_of_many_events_together(spark, tmp_path):
     assert [s.operatorName for s in progress.stateOperators] == ["dedupe"]
 
 
+def test_stream_state_has_few_partitions(spark, tmp_path):
+    _landed_rows(spark, [("f1", dt.datetime(2025, 4, 1, tzinfo=UTC), "e1", "o1", "placed", "2025-04-01T00:00:00")]).write.parquet(str(tmp_path / "landed"))
+    many = spark.newSession()
+    many.conf.set("spark.sql.shuffle.partitions", "200")
+    few = max(24, 2 * spark.sparkContext.defaultParallelism)
+    for name, chosen, partitions in (("usual", None, few), ("chosen", "30", 30)):
+        if chosen:
+            many.conf.set("dabbalake.state_partitions", chosen)
+        _run(fs.start_event_dedup(many, str(tmp_path / "landed"), str(tmp_path / name), str(tmp_path / f"ck_{name}")))
+        stored = [p for p in (tmp_path / f"ck_{name}" / "state" / "0").iterdir() if p.name.isdigit()]
+        assert len(stored) == partitions
+        assert fs.deduped_events(spark, str(tmp_path / name)).count() == 1
+
+
 def test_hourly_counts_take_one_copy_of_each_event(spark, tmp_path):
     once, _ = _copies_in_one_batch(spark, tmp_path)
     _run(fs.start_city_hourly(spark, once, str(tmp_path / "hourly"), str(tmp_path / "ck_h")))
