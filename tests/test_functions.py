@@ -35,6 +35,14 @@ def test_to_number_accepts_only_decimal_syntax(spark):
     assert got == [12.0, 1000.0, None, None, None, -35.0, 240.0, 7.5, None, None, None]
 
 
+def test_plain_values_are_not_stripped_and_read_like_stripped_ones(spark):
+    plain = ["35", "0", "007", "12.50", "999999999999999", "Pune", "new  delhi", "é"]
+    df = spark.createDataFrame([(v, f"\u00a0{v}\n") for v in plain], "v string, padded string")
+    for clean in (fn.to_number, to_whole, fn.normalize_text):
+        assert df.where(~clean("v").eqNullSafe(clean("padded"))).count() == 0
+        assert "trim" not in str(clean("v")).lower().split(" then ")[0]  # told apart before any stripping
+
+
 def test_to_whole_needs_zero_fraction(spark):
     df = _one_col(spark, ["35", "35.0", "35.5", "1e3", " 4 ", "x", None])
     assert [r[0] for r in df.select(to_whole("v")).collect()] == [35, 35, None, 1000, 4, None, None]
