@@ -97,7 +97,8 @@ def with_line_numbers(df: DataFrame, file_col: str = "file_name", name: str = "l
     Splits of one file are read by consecutive tasks, and each task numbers
     its rows in read order (the low bits of monotonically_increasing_id). A
     small table of rows per (file, task) gives each task's offset within its
-    file, so no window has to hold a whole file in one task.
+    file, so no window has to hold a whole file in one task. That table goes to
+    every task, and the rows stay where they were read.
     """
     ids = df.withColumn("_mid", F.monotonically_increasing_id()).select(
         "*",
@@ -107,7 +108,7 @@ def with_line_numbers(df: DataFrame, file_col: str = "file_name", name: str = "l
     stats = ids.groupBy(file_col, "_part").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(file_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = ids.join(offsets.select(file_col, "_part", "_first", "_offset"), [file_col, "_part"])
+    numbered = ids.join(F.broadcast(offsets.select(file_col, "_part", "_first", "_offset")), [file_col, "_part"])
     return numbered.withColumn(name, F.col("_offset") + F.col("_row") - F.col("_first") + 1).drop(
         "_mid", "_part", "_row", "_first", "_offset"
     )
@@ -124,7 +125,7 @@ def _decoded(path: Column | str) -> Column:
 
 
 def bound_rows(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> tuple[DataFrame, dict[str, list[str]]]:
-    """The rows of CSV files, as ``path`` and ``columns``, and the files that lack columns with the names of those."""
+    """The rows of CSV files, as ``path`` (coded as in ``_metadata.file_path``) and ``columns``, and the files that lack columns with the names of those."""
     rows = spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in ("path", *columns)]))
     given = {plain_path(path): path for path in paths}
     lacking = {}
@@ -134,7 +135,7 @@ def bound_rows(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]
         if missing:
             lacking.update({given.get(plain_path(path), path): missing for path in group})
             continue
-        rows = rows.unionByName(found.select(_decoded(F.col("_metadata.file_path")).alias("path"), *[F.col(c) for c in columns]))
+        rows = rows.unionByName(found.select(F.col("_metadata.file_path").alias("path"), *[F.col(c) for c in columns]))
     return rows, lacking
 
 
@@ -155,7 +156,7 @@ def land_csv(
     only that batch's partition.
     """
     rows, lacking = bound_rows(spark, paths, columns)
-    named = with_line_numbers(rows, "path").select(F.lit(batch).alias("batch"), F.regexp_extract("path", "[^/]*$", 0).alias("file_name"), "line_no", *columns)
+    named = with_line_numbers(rows, "path").select(F.lit(batch).alias("batch"), F.regexp_extract(_decoded("path"), "[^/]*$", 0).alias("file_name"), "line_no", *columns)
     write_batch(named, dest)
     return lacking
 
@@ -172,7 +173,8 @@ def land_exports(exports: DataFrame, columns: Sequence[str], dest: str) -> None:
         path, missing = next(iter(lacking.items()))
         raise MissingColumnError(f"{len(lacking)} file(s) lack declared columns, such as {path}: {', '.join(missing)}")
     named = exports.select(F.regexp_replace("path", "^file:/+", "/").alias("path"), "batch", "file_name")
-    write_batch(with_line_numbers(rows, "path").join(named, "path").select("batch", "file_name", "line_no", *columns), dest)
+    numbered = with_line_numbers(rows, "path").withColumn("path", _decoded("path"))
+    write_batch(numbered.join(F.broadcast(named), "path").select("batch", "file_name", "line_no", *columns), dest)
 
 
 def _roundtrip_sql() -> str:

@@ -53,6 +53,16 @@ def test_line_numbers_follow_file_order_across_splits(spark):
     assert all(r.line_no == r.pos + 1 for r in got)
 
 
+def test_line_numbers_leave_rows_where_they_were_read(spark):
+    few = spark.newSession()
+    few.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    df = few.range(0, 1000, 1, numPartitions=7).select(F.when(F.col("id") < 500, "a.csv").otherwise("b.csv").alias("file_name"), "id")
+    got = csv.with_line_numbers(df)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert all(r.line_no == r.id % 500 + 1 for r in got.collect())
+
+
 def test_land_csv_numbers_lines_per_file(spark, tmp_path):
     src = tmp_path / "incoming"
     src.mkdir()
